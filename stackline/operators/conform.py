@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stackline.functions.values import NUMERIC_TYPES, blank_to_null, is_bad, parse_as, spark_type
+from stackline.functions.values import NUMERIC_TYPES, blank_to_null, parse_as, spark_type
 from stackline.sources.specs import SpecColumn
 
 MISSING_ID = "missing_id"
@@ -53,33 +53,34 @@ def conform(
     """Typed columns for ``columns`` plus ``reject`` and ``reject_detail``.
 
     ``names`` renames output columns; ``keep`` lists input columns to carry.
+    The work is split into three projections (raw text, typed values, the
+    first failure) so that each compiles to small generated code however
+    wide the spec is.
     """
     names = names or {}
     keep = keep if keep is not None else []
-    texts = {c.name: source_text(c, params, values) for c in columns}
-    checks: list[tuple[Column, str, Column]] = []
-    typed = []
-    for c in columns:
-        text = texts[c.name]
-        out = names.get(c.name, c.name)
-        if strict and c.source_kind == "field_id":
-            checks.append((text.isNull(), MISSING_ID, F.lit(c.source)))
-        if strict:
-            value = parse_as(text, c.data_type)
-            if c.data_type in NUMERIC_TYPES or c.data_type == "timestamp":
-                checks.append((text.isNotNull() & value.isNull(), BAD_NUMBER, F.lit(c.name)))
-        else:
-            value = parse_as(blank_to_null(text), c.data_type)
-            checks.append((is_bad(text, c.data_type), BAD_NUMBER, F.lit(c.name)))
-        typed.append(value.cast(spark_type(c.data_type)).alias(out))
-    # Missing ids are reported before bad numbers.
-    ordered = [ch for ch in checks if ch[1] == MISSING_ID] + [ch for ch in checks if ch[1] != MISSING_ID]
-    reason = F.lit(None).cast("string")
-    detail = F.lit(None).cast("string")
-    for cond, why, what in reversed(ordered):
-        reason = F.when(cond, F.lit(why)).otherwise(reason)
-        detail = F.when(cond, what).otherwise(detail)
-    return df.select(*keep, *typed, reason.alias("reject"), detail.alias("reject_detail"))
+    text = [f"_t{i}" for i in range(len(columns))]
+    typed = [names.get(c.name, c.name) for c in columns]
+    staged = df.select(*keep, *[source_text(c, params, values).alias(t) for c, t in zip(columns, text)])
+    parsed = []
+    for c, t, out in zip(columns, text, typed):
+        raw = F.col(t) if strict else blank_to_null(F.col(t))
+        parsed.append(parse_as(raw, c.data_type).cast(spark_type(c.data_type)).alias(out))
+    staged = staged.select(*keep, *text, *parsed)
+    failures = []
+    if strict:
+        for c, t in zip(columns, text):
+            if c.source_kind == "field_id":
+                failures.append(F.when(F.col(t).isNull(), F.struct(F.lit(MISSING_ID).alias("r"), F.lit(c.source).alias("d"))))
+    for c, t, out in zip(columns, text, typed):
+        if c.data_type in NUMERIC_TYPES or c.data_type == "timestamp":
+            present = F.col(t).isNotNull() if strict else (F.col(t) != "")
+            failures.append(F.when(present & F.col(out).isNull(), F.struct(F.lit(BAD_NUMBER).alias("r"), F.lit(c.name).alias("d"))))
+    if failures:
+        first = F.get(F.filter(F.array(*failures), lambda x: x.isNotNull()), 0)
+    else:
+        first = F.lit(None).cast("struct<r:string,d:string>")
+    return staged.select(*keep, *typed, first["r"].alias("reject"), first["d"].alias("reject_detail"))
 
 
 def not_null_violation(columns: list[SpecColumn], names: dict[str, str] | None = None) -> Column:
