@@ -34,6 +34,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # Ship this module's Python code with the tasks, so executors need not have the package installed.
@@ -190,7 +191,10 @@ def decode_expr(value: Column, dialect: Dialect | DialectColumns) -> Column:
     return F.struct(status.alias("status"), fields.alias("fields"))
 
 
-FRAME_TYPE = "struct<status:string,fields:map<string,string>>"
+FRAME_TYPE = T.StructType([
+    T.StructField("status", T.StringType()),
+    T.StructField("fields", T.MapType(T.StringType(), T.StringType())),
+])
 
 
 def walk_record(line: str | None, id_width: int, length_width: int, start: str, end: str):

@@ -60,13 +60,17 @@ def conform(
     names = names or {}
     keep = keep if keep is not None else []
     text = [f"_t{i}" for i in range(len(columns))]
+
+    def ref(name: str) -> Column:
+        return F.col(f"`{name}`")
+
     typed = [names.get(c.name, c.name) for c in columns]
     staged = df.select(*keep, *[source_text(c, params, values).alias(t) for c, t in zip(columns, text)])
     parsed = []
     for c, t, out in zip(columns, text, typed):
         raw = F.col(t) if strict else blank_to_null(F.col(t))
         parsed.append(parse_as(raw, c.data_type).cast(spark_type(c.data_type)).alias(out))
-    staged = staged.select(*keep, *text, *parsed)
+    staged = staged.select(*[ref(k) for k in keep], *text, *parsed)
     failures = []
     if strict:
         for c, t in zip(columns, text):
@@ -75,12 +79,12 @@ def conform(
     for c, t, out in zip(columns, text, typed):
         if c.data_type in NUMERIC_TYPES or c.data_type == "timestamp":
             present = F.col(t).isNotNull() if strict else (F.col(t) != "")
-            failures.append(F.when(present & F.col(out).isNull(), F.struct(F.lit(BAD_NUMBER).alias("r"), F.lit(c.name).alias("d"))))
+            failures.append(F.when(present & ref(out).isNull(), F.struct(F.lit(BAD_NUMBER).alias("r"), F.lit(c.name).alias("d"))))
     if failures:
         first = F.get(F.filter(F.array(*failures), lambda x: x.isNotNull()), 0)
     else:
         first = F.lit(None).cast("struct<r:string,d:string>")
-    return staged.select(*keep, *typed, first["r"].alias("reject"), first["d"].alias("reject_detail"))
+    return staged.select(*[ref(k) for k in keep], *[ref(t) for t in typed], first["r"].alias("reject"), first["d"].alias("reject_detail"))
 
 
 def not_null_violation(columns: list[SpecColumn], names: dict[str, str] | None = None) -> Column:

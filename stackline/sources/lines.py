@@ -41,8 +41,7 @@ def text_line_scan(spark: SparkSession, folder: str) -> DataFrame:
     root = _root_uri(spark, folder)
     df = (
         spark.read.option("recursiveFileLookup", "true")
-        .option("lineSep", "\n")
-        .text(folder)
+        .text(folder, lineSep="\n")
         .select(F.col("_metadata.file_path").alias("_uri"), "value")
     )
     return df.select(_relative(F.col("_uri"), root).alias("file_path"), "value")
@@ -53,8 +52,7 @@ def whole_file_scan(spark: SparkSession, folder: str) -> DataFrame:
     root = _root_uri(spark, folder)
     df = (
         spark.read.option("recursiveFileLookup", "true")
-        .option("wholetext", "true")
-        .text(folder)
+        .text(folder, wholetext=True)
         .select(F.col("_metadata.file_path").alias("_uri"), F.col("value").alias("content"))
     )
     return df.select(_relative(F.col("_uri"), root).alias("file_path"), "content")
@@ -64,10 +62,10 @@ def _root_uri(spark: SparkSession, folder: str) -> str:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(folder)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return str(fs.makeQualified(hpath).toUri().toString()).rstrip("/") + "/"
+    return str(fs.makeQualified(hpath).toUri().getRawPath()).rstrip("/") + "/"
 
 
 def _relative(uri, root: str):
-    """Path below ``root``, percent-decoded (a literal ``+`` stays a plus)."""
-    rel = F.substring(uri, len(root) + 1, 1 << 30)
+    """Path below the folder ``root`` (a raw URI path), percent-decoded (a literal ``+`` stays a plus)."""
+    rel = uri.substr(F.locate(root, uri) + len(root), F.lit(1 << 30))
     return F.url_decode(F.replace(rel, F.lit("+"), F.lit("%2B")))
