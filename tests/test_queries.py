@@ -152,3 +152,11 @@ def test_skater_invariants(spark, odd):
         if v["shots"] is not None and ((f.get("011") in (None, "")) != (v["shots"] == 0)):
             want.add((r.file_path, r.line_no, "shot_pct_presence"))
     assert got == want
+
+
+@pytest.mark.parametrize("threshold", [0, 20])
+def test_best_season_job_through_bounded_summaries(spark, odd, regular, threshold):
+    got = {r["key"]: (r["season"], r["team"], r["goals"], r["assists"], r["player"])
+           for r in skaters.best_season_job(spark, odd, hot_key_records=threshold).collect()}
+    want = {k: (w["season"], w["team"], w["goals"], w["assists"], w["player"]) for k, w in brute.fold(regular).items()}
+    assert got == want
