@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stackline.functions.framing import OK
 from stackline.operators.records import with_frame
 from stackline.session import new_work_dir
-from stackline.sources.lines import DELIVERY, distinct_lines
+from stackline.sources.lines import distinct_lines
 from stackline.sources.tables import read_table
 
 STACKED_TABLES = ("season_lines", "section_lines")
@@ -54,11 +54,7 @@ def merge_deliveries(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     key = ["table_name", "file_path"]
     candidates = batch if current is None else batch.unionByName(current)
     newest = candidates.groupBy(*key).agg(F.max("file_mtime").alias("file_mtime"))
-    return distinct_lines_by_table(candidates.join(newest, [*key, "file_mtime"], "left_semi"))
-
-
-def distinct_lines_by_table(lines: DataFrame) -> DataFrame:
-    return lines.dropDuplicates(["table_name", *DELIVERY])
+    return distinct_lines(candidates.join(newest, [*key, "file_mtime"], "left_semi"))
 
 
 def latest_delivery_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -138,7 +138,7 @@ def judged_section(decoded_all: DataFrame, columns: list[tuple[str, str, str]])
     )
 
 
-def write_section_tables(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def write_section_tables(spark: SparkSession, folder: str, out: str) -> None:
     """Write one Parquet table per section under ``out``, partitioned by season, plus a quarantine.
 
     The tables are rebuilt from each file's newest delivery, so a later
@@ -146,29 +146,19 @@ def write_section_tables(spark: SparkSession, folder: str, out: str) -> DataFram
     present in the input is overwritten (dynamic partition overwrite).
     """
     layouts = section_table_columns(spark, folder)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     lines = section_lines_of(read_table(spark, folder, "section_lines"), SECTIONS)
-    framed = with_frame(lines).withColumn("fields", F.col("frame.fields"))
-    summaries = []
+    # Decode every section's current lines once, then type each section from the checkpoint.
+    framed = with_frame(lines).withColumn("fields", F.col("frame.fields")).checkpoint()
     for section in SECTIONS:
         judged = judged_section(framed.where(F.col("section") == section), layouts[section])
-        judged = judged.checkpoint()
         accepted = judged.where(F.col("reject").isNull()).drop("reject")
-        accepted.write.mode("overwrite").partitionBy("season").parquet(f"{out}/{section}")
+        accepted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(
+            f"{out}/{section}"
+        )
         rejected = judged.where(F.col("reject").isNotNull()).select(
             "file_path", "line_no", "file_mtime", "season", "reject"
         )
         write_quarantine(rejected.withColumn("section", F.lit(section)), f"{out}/quarantine")
-        summaries.append(
-            judged.groupBy("season").agg(
-                F.count_if(F.col("reject").isNull()).alias("rows_written"),
-                F.count_if(F.col("reject").isNotNull()).alias("lines_quarantined"),
-            ).withColumn("section", F.lit(section))
-        )
-    out_df = summaries[0]
-    for s in summaries[1:]:
-        out_df = out_df.unionByName(s)
-    return out_df.select("section", "season", "rows_written", "lines_quarantined")
 
 
 def section_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:

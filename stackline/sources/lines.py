@@ -15,8 +15,14 @@ DELIVERY = ["file_path", "file_mtime", "line_no"]
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Exact repeated rows once: rows equal in file, delivery time and line number are copies."""
-    return lines.dropDuplicates(DELIVERY)
+    """Exact repeated rows once.
+
+    Rows equal in file, delivery time and line number are whole copies, so a
+    plain ``distinct`` removes them; it runs as a hash aggregate with a
+    map-side combine (``dropDuplicates`` on the key would need a sort-based
+    ``first`` over the text).
+    """
+    return lines.distinct()
 
 
 def latest_deliveries(lines: DataFrame) -> DataFrame:

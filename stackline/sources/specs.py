@@ -141,8 +141,22 @@ class TableSpec:
         return [c.source for c in self.columns if c.source_kind == "param"]
 
 
+_LOADED: dict[tuple[str, str], TableSpec] = {}
+
+
 def load_spec(spark: SparkSession, folder: str, spec_path: str) -> TableSpec:
-    """Read one spec from the ``layout_specs`` table of ``folder`` as job configuration."""
+    """Read one spec from the ``layout_specs`` table of ``folder`` as job configuration.
+
+    A spec is configuration: it is read once per folder and kept for the
+    rest of the session.
+    """
+    key = (folder, spec_path)
+    if key not in _LOADED:
+        _LOADED[key] = _read_spec(spark, folder, spec_path)
+    return _LOADED[key]
+
+
+def _read_spec(spark: SparkSession, folder: str, spec_path: str) -> TableSpec:
     specs = read_table(spark, folder, "layout_specs").where(F.col("spec_path") == spec_path)
     parser = spec_parsers(specs).collect()
     if not parser:
