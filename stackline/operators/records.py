@@ -11,10 +11,15 @@ from stackline.sources.lines import latest_deliveries
 
 
 def with_frame(lines: DataFrame, dialect: Dialect | DialectColumns | None = None) -> DataFrame:
-    """Add ``frame`` = ``struct<status, fields>``; the dialect defaults to the file extension's."""
+    """Add ``frame`` = ``struct<status, fields>``; the dialect defaults to the file extension's.
+
+    The decoded struct leaves through a one-row generator.  Without it the
+    optimizer would copy a later filter on ``frame`` below the delivery
+    selection and decode every line twice.
+    """
     if dialect is None:
         dialect = dialect_by_extension(F.col("file_path"))
-    return lines.withColumn("frame", decode(F.col("value"), dialect))
+    return lines.select("*", F.explode(F.array(decode(F.col("value"), dialect))).alias("frame"))
 
 
 def well_formed(lines: DataFrame, dialect: Dialect | DialectColumns | None = None) -> DataFrame:

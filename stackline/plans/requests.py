@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stackline.functions.framing import MPAC, OK, Dialect
+from stackline.functions.framing import MPAC, OK, Dialect, DialectColumns
 from stackline.functions.paths import directory_of, glob_directory, glob_regex, slash_count
+from stackline.functions.values import spark_type
 from stackline.operators.conform import conform
-from stackline.plans.warehouse import append_parquet, create_external_table, write_quarantine
+from stackline.operators.records import well_formed, with_frame
+from stackline.plans.warehouse import append_parquet, write_quarantine
 from stackline.session import new_work_dir
 from stackline.sources.lines import latest_deliveries
 from stackline.sources.specs import TableSpec, load_spec, spec_parsers
@@ -95,13 +97,11 @@ def _with_dialect(df: DataFrame, parsers: DataFrame) -> DataFrame:
 
 def format_dispatch_load(spark: SparkSession, folder: str) -> DataFrame:
     """Every requested input loaded in the format its spec names: stacked field maps or raw lines."""
-    from stackline.functions.framing import DialectColumns, decode
-
     requests = read_table(spark, folder, "load_requests")
     parsers = spec_parsers(read_table(spark, folder, "layout_specs"))
     lines = _with_dialect(requested_lines(spark, folder, requests), parsers)
     d = DialectColumns(F.col("id_width"), F.col("length_width"), F.col("start"), F.col("end"))
-    stacked = lines.where(F.col("format") == "stacked").withColumn("frame", decode(F.col("value"), d))
+    stacked = with_frame(lines.where(F.col("format") == "stacked"), d)
     stacked = stacked.where(F.col("frame.status") == OK).select(
         "request_id", "file_path", "line_no", "format", F.col("frame.fields").alias("fields"),
         F.lit(None).cast("string").alias("value"),
@@ -133,8 +133,6 @@ def _valid_runs(spark: SparkSession, folder: str, output_path: str | None, param
 
 def param_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's ``year`` stamped as ``season`` on every decoded season line it loads."""
-    from stackline.operators.records import well_formed
-
     requests, specs = _valid_runs(spark, folder, None, "year")
     parts = []
     for spec in specs:
@@ -159,10 +157,8 @@ def _union(parts: list[DataFrame], empty_schema: str, spark: SparkSession) -> Da
     return out
 
 
-def judged_runs(spark: SparkSession, folder: str, runs: DataFrame, specs: list[TableSpec]) -> DataFrame:
-    """Each run's lines strictly conformed with its spec and year; ``reject`` says why a line is refused."""
-    from stackline.operators.records import with_frame
-
+def judged_runs(spark: SparkSession, folder: str, runs: DataFrame, specs: list[TableSpec]) -> list[DataFrame]:
+    """Per spec, its runs' lines strictly conformed with the spec and the run's year; ``reject`` says why a line is refused."""
     parts = []
     for spec in specs:
         mine = runs.where(F.col("spec_path") == spec.spec_path)
@@ -207,8 +203,6 @@ def season_ingest_job(spark: SparkSession, folder: str, out: str | None = None)
 
 
 def _sql_type(dt: str) -> str:
-    from stackline.functions.values import spark_type
-
     return spark_type(dt).upper()
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from stackline.functions.framing import MPAC, OK
 from stackline.functions.paths import section_file_parts
-from stackline.functions.values import DECIMAL_PATTERN, INT_PATTERN, blank_to_null, is_bad, parse_int
+from stackline.functions.values import DECIMAL_PATTERN, INT_PATTERN, blank_to_null, is_bad, parse_as, parse_int
 from stackline.operators.conform import BAD_NUMBER
-from stackline.operators.records import season_lines_of, section_lines_of, well_formed, with_frame
+from stackline.operators.records import field, season_lines_of, section_lines_of, well_formed, with_frame
 from stackline.plans.warehouse import write_quarantine
 from stackline.session import new_work_dir
 from stackline.sources.specs import load_spec, spec_columns
@@ -54,8 +54,6 @@ def current_sections(spark: SparkSession, folder: str, sections: list[str]) -> D
 
 
 def _typed(text: Column, data_type: str) -> Column:
-    from stackline.functions.values import parse_as
-
     return parse_as(blank_to_null(text), data_type)
 
 
@@ -65,6 +63,17 @@ def stacked_record_scan(spark: SparkSession, folder: str) -> DataFrame:
     return well_formed(lines, MPAC).select("file_path", "file_mtime", "line_no", "fields")
 
 
+# League, team, season and section of every section file, in DuckDB SQL over the input tables as views.
+FILE_NAME_PARAMS_SQL = r"""
+SELECT file_path,
+       regexp_extract(file_path, '^([^/]*)/(.*)-([0-9]{4})-([^-/]*)\.([A-Za-z]+)$', 1) AS league,
+       regexp_extract(file_path, '^([^/]*)/(.*)-([0-9]{4})-([^-/]*)\.([A-Za-z]+)$', 2) AS team,
+       CAST(regexp_extract(file_path, '^([^/]*)/(.*)-([0-9]{4})-([^-/]*)\.([A-Za-z]+)$', 3) AS INTEGER) AS season,
+       regexp_extract(file_path, '^([^/]*)/(.*)-([0-9]{4})-([^-/]*)\.([A-Za-z]+)$', 4) AS section
+FROM (SELECT DISTINCT file_path FROM section_lines)
+"""
+
+
 def file_name_params(spark: SparkSession, folder: str) -> DataFrame:
     """League, team, season and section of every distinct section file, from its name."""
     paths = read_table(spark, folder, "section_lines").select("file_path").distinct()
@@ -319,8 +328,6 @@ def goalie_invariant_audit(spark: SparkSession, folder: str) -> DataFrame:
 def team_name_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Teams named in a league-season's season file but without section files, and the reverse."""
     seasons = well_formed(season_lines_of(read_table(spark, folder, "season_lines")))
-    from stackline.operators.records import field
-
     season_side = seasons.select("league", "season", field(2).alias("team")).where(F.col("team").isNotNull()).distinct()
     parts = section_file_parts(F.col("file_path"))
     section_side = (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stackline.functions.framing import OK, dialect_by_extension
 from stackline.operators.conform import conform
 from stackline.operators.records import field, season_lines_of, well_formed, with_frame
-from stackline.plans.warehouse import append_parquet, create_external_table, spark_ddl
+from stackline.plans.warehouse import append_parquet, create_external_table, spark_ddl, stage_by
 from stackline.session import new_work_dir
 from stackline.sources.specs import TableSpec, load_spec
 from stackline.sources.tables import read_table
@@ -170,8 +170,11 @@ def parquet_append(spark: SparkSession, folder: str) -> DataFrame:
     earlier ones, so the rerun duplicates that season's rows.
     """
     specs = season_specs(spark, folder)
-    # Decode once: a reliable checkpoint in the shared folder also cuts the lineage.
-    rows = team_seasons(spark, folder).drop("file_path", "line_no").checkpoint()
+    # Decode once into a season-partitioned staging table; each batch reads only its partition.
+    columns = spec_output_columns(specs[".mpac"])
+    staged = stage_by(spark, team_seasons(spark, folder).drop("file_path", "line_no"), "season",
+                      new_work_dir(spark, "team_seasons_staged"))
+    rows = staged.select(*columns)
     out = new_work_dir(spark, "team_seasons_append")
     seasons = _batches_in_order(rows, "season")
     for s in seasons + seasons[-1:]:

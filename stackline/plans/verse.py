@@ -22,6 +22,25 @@ HEAVY_COUNTERS = 2000
 HEAVY_SHARE = 0.0035
 
 
+# Word counts and whole-line Pig Latin, in DuckDB SQL over the input tables as views.
+WORD_COUNT_SQL = r"""
+SELECT word, COUNT(*) AS n
+FROM (SELECT unnest(regexp_extract_all(lower(value), '[\p{L}\p{Nd}]+')) AS word FROM verse_lines)
+GROUP BY word
+"""
+
+PIG_LATIN_SQL = r"""
+SELECT file_path, line_no,
+       CASE WHEN value IS NULL THEN ''
+            WHEN starts_with(t, 'y') THEN t || 'yay'
+            WHEN NOT regexp_matches(t, '[aeiou,]') THEN t || 'ay'
+            WHEN regexp_matches(t, '^[aeiou,]') THEN t || 'yay'
+            ELSE substr(t, length(p) + 1) || p || 'ay' END AS pig
+FROM (SELECT file_path, line_no, value, lower(value) AS t,
+             regexp_extract(lower(value), '^[^aeiou,]*') AS p FROM verse_lines)
+"""
+
+
 def verse_words(lines: DataFrame) -> DataFrame:
     return lines.select("file_path", F.explode(words(F.col("value"))).alias("word"))
 

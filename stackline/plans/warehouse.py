@@ -13,6 +13,16 @@ def spark_ddl(spec: TableSpec, section: str = "") -> str:
     return ", ".join(f"`{c.name}` {spark_type(c.data_type).upper()}" for c in spec.columns if c.section == section)
 
 
+def stage_by(spark: SparkSession, df: DataFrame, column: str, path: str) -> DataFrame:
+    """Write ``df`` once under ``path`` partitioned by ``column`` and read it back.
+
+    Later per-value slices of the result read only their own partition, and
+    the written table cuts the lineage of whatever produced ``df``.
+    """
+    df.write.mode("overwrite").partitionBy(column).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def append_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append ``df`` to the Parquet folder ``path`` (new files only; earlier files stay)."""
     writer = df.write.mode("append")
