@@ -35,19 +35,28 @@ def _trim(counts: pd.Series, k: int) -> pd.Series:
 def _summaries(column: str, k: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
+        total = 0
         for batch in batches:
-            counts = batch[column].value_counts()
-            summary = _trim(summary.add(counts, fill_value=0).astype("int64"), k)
-        yield pd.DataFrame({"item": summary.index.astype(str), "n": summary.values.astype("int64")})
+            items = batch[column].dropna()
+            total += len(items)
+            summary = _trim(summary.add(items.value_counts(), fill_value=0).astype("int64"), k)
+        rows = pd.DataFrame({"item": summary.index.astype(str), "n": summary.values.astype("int64"), "total": 0})
+        # One extra row carries the number of items this partition saw.
+        yield pd.concat([rows, pd.DataFrame({"item": [None], "n": [0], "total": [total]})], ignore_index=True)
 
     return run
 
 
-def heavy_hitters(items: DataFrame, column: str, k: int) -> DataFrame:
-    """``item, n_est`` for the items of ``column`` that survive a merged Misra-Gries summary of ``k`` counters."""
-    partial = items.select(column).mapInPandas(_summaries(column, k), "item string, n long")
-    summed = partial.groupBy("item").agg(F.sum("n").alias("n"))
+def heavy_hitters(items: DataFrame, column: str, k: int) -> tuple[DataFrame, int]:
+    """Items of ``column`` that survive a merged Misra-Gries summary of ``k`` counters, and the item count N.
+
+    Returns ``(item, n_est)`` rows and N, both from one pass over ``items``.
+    """
+    partial = items.select(column).mapInPandas(_summaries(column, k), "item string, n long, total long")
+    partial = partial.checkpoint()
+    total = partial.agg(F.sum("total")).first()[0] or 0
+    summed = partial.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("n").alias("n"))
     # The (k+1)-th largest summed counter: a distributed top-(k+1), so only k+1 rows reach the driver.
     top = summed.orderBy(F.col("n").desc()).limit(k + 1).collect()
     cut = top[k]["n"] if len(top) > k else 0
-    return summed.select("item", (F.col("n") - F.lit(cut)).alias("n_est")).where(F.col("n_est") > 0)
+    return summed.select("item", (F.col("n") - F.lit(cut)).alias("n_est")).where(F.col("n_est") > 0), total

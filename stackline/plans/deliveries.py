@@ -66,5 +66,5 @@ def latest_delivery_merge(spark: SparkSession, folder: str) -> DataFrame:
     store = new_work_dir(spark, "current_lines")
     batch = all_stacked_lines(spark, folder).select("table_name", "file_path", "file_mtime", "line_no", "value")
     merged = merge_deliveries(None, batch)
-    merged.write.mode("overwrite").partitionBy("table_name").parquet(f"{store}/v1")
+    merged.hint("rebalance", "table_name").write.mode("overwrite").partitionBy("table_name").parquet(f"{store}/v1")
     return spark.read.parquet(f"{store}/v1").select("table_name", "file_path", "line_no", "file_mtime", "value")

@@ -80,9 +80,10 @@ def _summary(spec_path: str, source: str, loaded: DataFrame) -> DataFrame:
 
 def generic_spec_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load every line table with each spec that describes it; one summary row per (spec, input)."""
-    seasons = latest_deliveries(read_table(spark, folder, "season_lines"))
+    # Each table's newest deliveries are selected once and shared by every spec that reads them.
+    seasons = latest_deliveries(read_table(spark, folder, "season_lines")).checkpoint()
     season_year = season_file_parts(F.col("file_path"))["season"]
-    sections = latest_deliveries(read_table(spark, folder, "section_lines"))
+    sections = latest_deliveries(read_table(spark, folder, "section_lines")).checkpoint()
     calls = read_table(spark, folder, "call_lines")
     call_parts = call_file_parts(F.col("file_path"))
     verse = read_table(spark, folder, "verse_lines")

@@ -188,11 +188,15 @@ def season_ingest_job(spark: SparkSession, folder: str, out: str | None = None)
     if not specs:
         raise ValueError("no valid team-season request")
     columns = [c.name for c in specs[0].columns]
-    parts = [p.checkpoint() for p in judged_runs(spark, folder, runs, specs)]
-    for p in parts:
-        append_parquet(p.where(F.col("reject").isNull()).select("request_id", "file_path", "line_no", *columns), table)
-        write_quarantine(p.where(F.col("reject").isNotNull()).select(
-            "request_id", "file_path", "line_no", "reject", "reject_detail"), quarantine)
+    parts = judged_runs(spark, folder, runs, specs)
+    judged = parts[0]
+    for p in parts[1:]:
+        judged = judged.unionByName(p)
+    # Decode and judge every run once; the append and the quarantine then read the checkpoint.
+    judged = judged.checkpoint()
+    append_parquet(judged.where(F.col("reject").isNull()).select("request_id", "file_path", "line_no", *columns), table)
+    write_quarantine(judged.where(F.col("reject").isNotNull()).select(
+        "request_id", "file_path", "line_no", "reject", "reject_detail"), quarantine)
     name = "team_seasons_" + out.rsplit("-", 1)[-1].replace("/", "_")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS `{name}` (request_id BIGINT, file_path STRING, line_no INT, "

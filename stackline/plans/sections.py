@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from stackline.functions.framing import MPAC, OK
 from stackline.functions.paths import section_file_parts
 from stackline.functions.values import DECIMAL_PATTERN, INT_PATTERN, blank_to_null, is_bad, parse_as, parse_int
-from stackline.operators.conform import BAD_NUMBER
+from stackline.operators.conform import conform
 from stackline.operators.records import field, season_lines_of, section_lines_of, well_formed, with_frame
-from stackline.plans.warehouse import write_quarantine
+from stackline.plans.warehouse import rebalanced, write_quarantine
 from stackline.session import new_work_dir
-from stackline.sources.specs import load_spec, spec_columns
+from stackline.sources.specs import SpecColumn, load_spec, spec_columns
 from stackline.sources.tables import read_table
 
 SECTION_MAP = "specs/team_file_formatting.json"
@@ -137,14 +137,13 @@ def section_table_columns(spark: SparkSession, folder: str) -> dict[str, list[tu
 
 def judged_section(decoded_all: DataFrame, columns: list[tuple[str, str, str]]) -> DataFrame:
     """Typed section rows plus ``reject`` (``malformed`` or ``bad_number``) for every current line."""
-    typed = [_typed(F.col("fields")[fid], t).alias(name) for fid, name, t in columns]
-    bad = F.lit(False)
-    for fid, _name, t in columns:
-        bad = bad | is_bad(F.col("fields")[fid], t)
-    reject = F.when(F.col("frame.status") != OK, F.lit("malformed")).when(bad, F.lit(BAD_NUMBER))
-    return decoded_all.select(
-        "file_path", "line_no", "file_mtime", "league", "team", "season", *typed, reject.alias("reject")
-    )
+    spec_cols = [SpecColumn(section="", position=i, name=name, data_type=t, nullable=True,
+                            source_kind="field_id", source=fid)
+                 for i, (fid, name, t) in enumerate(columns, 1)]
+    keep = ["file_path", "line_no", "file_mtime", "league", "team", "season", "frame"]
+    judged = conform(decoded_all, spec_cols, strict=False, keep=keep)
+    reject = F.when(F.col("frame.status") != OK, F.lit("malformed")).otherwise(F.col("reject"))
+    return judged.select(*keep[:-1], *[name for _fid, name, _t in columns], reject.alias("reject"))
 
 
 def write_section_tables(spark: SparkSession, folder: str, out: str) -> None:
@@ -158,16 +157,23 @@ def write_section_tables(spark: SparkSession, folder: str, out: str) -> None:
     lines = section_lines_of(read_table(spark, folder, "section_lines"), SECTIONS)
     # Decode every section's current lines once, then type each section from the checkpoint.
     framed = with_frame(lines).withColumn("fields", F.col("frame.fields")).checkpoint()
+    rejected = []
     for section in SECTIONS:
         judged = judged_section(framed.where(F.col("section") == section), layouts[section])
         accepted = judged.where(F.col("reject").isNull()).drop("reject")
-        accepted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(
+        rebalanced(accepted, ["season"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(
             f"{out}/{section}"
         )
-        rejected = judged.where(F.col("reject").isNotNull()).select(
-            "file_path", "line_no", "file_mtime", "season", "reject"
+        rejected.append(
+            judged.where(F.col("reject").isNotNull())
+            .select("file_path", "line_no", "file_mtime", "season", "reject")
+            .withColumn("section", F.lit(section))
         )
-        write_quarantine(rejected.withColumn("section", F.lit(section)), f"{out}/quarantine")
+    # One quarantine write for every section.
+    quarantine = rejected[0]
+    for r in rejected[1:]:
+        quarantine = quarantine.unionByName(r)
+    write_quarantine(quarantine, f"{out}/quarantine")
 
 
 def section_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:

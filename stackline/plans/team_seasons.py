@@ -191,3 +191,14 @@ def external_parquet_table(spark: SparkSession, folder: str) -> DataFrame:
     name = "team_seasons_" + out.rsplit("-", 1)[-1]
     create_external_table(spark, name, specs[".mpac"], out)
     return spark.table(name)
+
+
+def season_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Teams of each league and season ranked by points, then wins (ties share a rank)."""
+    from pyspark.sql import Window
+
+    rows = team_seasons(spark, folder).withColumn("league", F.regexp_extract("file_path", r"^([^/]*)/", 1))
+    order = Window.partitionBy("league", "season").orderBy(F.col("points").desc(), F.col("wins").desc())
+    return rows.select(
+        "league", "season", "team_name", "points", "wins", "losses_ot", F.rank().over(order).alias("standing")
+    )

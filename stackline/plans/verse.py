@@ -70,8 +70,7 @@ def pig_latin_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def approx_heavy_words(spark: SparkSession, folder: str) -> DataFrame:
     """The most frequent words with estimated counts, from one bounded-memory pass."""
     w = verse_words(read_table(spark, folder, "verse_lines"))
-    total = w.count()
-    est = heavy_hitters(w, "word", HEAVY_COUNTERS)
+    est, total = heavy_hitters(w, "word", HEAVY_COUNTERS)
     return est.where(F.col("n_est") >= F.lit(HEAVY_SHARE * total)).select(
         F.col("item").alias("word"), F.col("n_est").cast("bigint").alias("n_est")
     )

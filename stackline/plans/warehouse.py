@@ -13,19 +13,29 @@ def spark_ddl(spec: TableSpec, section: str = "") -> str:
     return ", ".join(f"`{c.name}` {spark_type(c.data_type).upper()}" for c in spec.columns if c.section == section)
 
 
+def rebalanced(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Let AQE size the write tasks: small ones are merged and a skewed partition value is split.
+
+    Without it every task writes a file into every partition value it holds
+    (tasks x values small files); a plain ``repartition`` on the partition
+    column would instead put a hot value into one task.
+    """
+    return df.hint("rebalance", *(columns or []))
+
+
 def stage_by(spark: SparkSession, df: DataFrame, column: str, path: str) -> DataFrame:
     """Write ``df`` once under ``path`` partitioned by ``column`` and read it back.
 
     Later per-value slices of the result read only their own partition, and
     the written table cuts the lineage of whatever produced ``df``.
     """
-    df.write.mode("overwrite").partitionBy(column).parquet(path)
+    rebalanced(df, [column]).write.mode("overwrite").partitionBy(column).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 def append_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append ``df`` to the Parquet folder ``path`` (new files only; earlier files stay)."""
-    writer = df.write.mode("append")
+    writer = rebalanced(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -38,4 +48,4 @@ def create_external_table(spark: SparkSession, name: str, spec: TableSpec, locat
 
 def write_quarantine(rejects: DataFrame, path: str) -> None:
     """Append rejected lines with their reason to a quarantine folder."""
-    rejects.write.mode("append").parquet(path)
+    rebalanced(rejects).write.mode("append").parquet(path)

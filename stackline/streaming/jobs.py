@@ -23,7 +23,7 @@ def _stream(spark: SparkSession, landing: str, files_per_batch: int) -> DataFram
 def _batch_writer(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # Overwriting this batch's own partition makes a replayed batch idempotent.
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+        batch.withColumn("batch_id", F.lit(batch_id)).hint("rebalance").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id").parquet(out)
 
