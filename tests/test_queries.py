@@ -160,3 +160,32 @@ def test_best_season_job_through_bounded_summaries(spark, odd, regular, threshol
            for r in skaters.best_season_job(spark, odd, hot_key_records=threshold).collect()}
     want = {k: (w["season"], w["team"], w["goals"], w["assists"], w["player"]) for k, w in brute.fold(regular).items()}
     assert got == want
+
+
+def test_approx_distinct_players_per_season(spark, odd):
+    lines = brute.table(odd, "section_lines")
+    truth: dict[int, set] = {}
+    for r in lines.itertuples():
+        m = brute.SECTION.match(r.file_path)
+        if not m or m.group(4) != "all_skaters":
+            continue
+        reason, f = brute.scan(r.value, *brute.dialect(r.file_path))
+        if reason:
+            continue
+        players = truth.setdefault(int(m.group(3)), set())
+        if f.get("001") is not None:
+            players.add(f["001"])
+    got = {r["season"]: r["players_est"] for r in skaters.approx_distinct_players_per_season(spark, odd).collect()}
+    assert set(got) == set(truth)
+    for season, players in truth.items():
+        assert abs(got[season] - len(players)) <= 0.02 * max(len(players), 1)
+
+
+def test_added_queries_run(spark, odd, regular):
+    totals = {r["key"]: r["goals"] for r in skaters.skater_career_totals(spark, odd).collect()}
+    want = {}
+    for r in regular:
+        want[r["key"]] = want.get(r["key"], 0) + (r["goals"] or 0)
+    assert {k: v or 0 for k, v in totals.items()} == want
+    standings = team_seasons.season_standings(spark, odd).collect()
+    assert all(r["standing"] >= 1 for r in standings)
