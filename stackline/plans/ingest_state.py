@@ -1,25 +1,28 @@
 """A restartable, idempotent team-season ingest driven by the request log.
 
-State lives in a folder shared by the cluster:
+State lives in a folder shared by the cluster, as append-only tables:
 
-* ``v<n>/table`` - the team-season rows after version ``n`` (file_path, line_no,
-  file_mtime, request_id and the spec's columns);
-* ``v<n>/done`` - ids of the requests that version has applied;
-* ``v<n>/quarantine`` - lines refused while building it, with the reason;
+* ``loads`` - accepted rows of every load, partitioned by ``version``;
+* ``files`` - per version, every file it (re)loaded with that delivery's ``file_mtime``
+  (a file whose new load accepts no line still replaces its old rows);
+* ``done`` - per version, the ids of the requests it applied;
+* ``quarantine`` - per version, refused lines with the reason;
 * ``commits`` - one row per committed version, appended last.
 
-A run reads the newest committed version, works out which files need
-(re)loading - files matched by requests not yet done, and stored files whose
-newest delivery is newer than the stored one - and writes the next version
-as a whole (copy on write) before committing it.  A run stopped at any point
-leaves an uncommitted folder that the next run overwrites, so restarting or
-rerunning never loses or duplicates rows.  Each file is loaded from its
-newest delivery with the latest valid request that matches it.
+A run reads only committed versions.  It works out which files need
+(re)loading - files matched by requests not yet done, and loaded files whose
+newest delivery is newer than the loaded one - and writes the next version's
+partitions with overwrite before committing it.  A run stopped at any point
+leaves only an uncommitted partition that the next run overwrites, so
+restarting or rerunning never loses or duplicates rows.  Nothing is ever
+rewritten: the current table keeps, per file, the rows of its newest
+committed load (merge on read).  Each file is loaded from its newest
+delivery with the latest valid request that matches it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stackline.functions.framing import OK
@@ -31,53 +34,75 @@ from stackline.sources.tables import read_table
 
 
 class RestartableSeasonIngest:
-    def __init__(self, spark: SparkSession, folder: str, state: str):
+    def __init__(self, spark: SparkSession, folder: str, state: str, requests: Column | None = None):
+        """``requests`` optionally restricts the log (for example, to what had arrived by some time)."""
         self.spark, self.folder, self.state = spark, folder, state.rstrip("/")
+        self.requests = requests
 
-    def _path_exists(self, path: str) -> bool:
+    def _exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
-    def committed_version(self) -> int:
-        commits = f"{self.state}/commits"
-        if not self._path_exists(commits):
-            return 0
-        return self.spark.read.parquet(commits).agg(F.max("version")).first()[0] or 0
+    def _committed(self) -> list[int]:
+        if not self._exists(f"{self.state}/commits"):
+            return []
+        return [r[0] for r in self.spark.read.parquet(f"{self.state}/commits").select("version").distinct().collect()]
+
+    def _read(self, name: str, committed: list[int]) -> DataFrame:
+        return self.spark.read.parquet(f"{self.state}/{name}").where(F.col("version").isin(committed))
+
+    def _write(self, df: DataFrame, name: str, version: int) -> None:
+        # Overwriting only this version's partition makes a retried run replace its own leftovers.
+        df.withColumn("version", F.lit(version)).hint("rebalance").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("version").parquet(f"{self.state}/{name}")
+
+    def _current_files(self, committed: list[int]) -> DataFrame:
+        """Per file: the newest committed version that loaded it, and that load's delivery time."""
+        newest_first = Window.partitionBy("file_path").orderBy(F.col("version").desc())
+        return (
+            self._read("files", committed)
+            .withColumn("_r", F.row_number().over(newest_first))
+            .where(F.col("_r") == 1)
+            .select("file_path", "version", "file_mtime")
+        )
 
     def current(self) -> DataFrame:
-        """The committed table, without bookkeeping columns."""
-        v = self.committed_version()
-        if v == 0:
+        """The committed table: each file's rows from its newest committed load."""
+        committed = self._committed()
+        if not committed:
             raise RuntimeError("nothing has been ingested yet")
-        return self.spark.read.parquet(f"{self.state}/v{v}/table").drop("file_mtime", "request_id")
+        latest = self._current_files(committed).select("file_path", "version")
+        return (
+            self._read("loads", committed)
+            .join(latest, ["file_path", "version"], "left_semi")
+            .drop("version", "file_mtime", "request_id")
+        )
 
     def run(self) -> bool:
         """Apply pending requests and newer deliveries; return whether a version was committed."""
         spark, folder = self.spark, self.folder
-        version = self.committed_version()
+        committed = self._committed()
         runs, specs = _valid_runs(spark, folder, TEAM_SEASONS, None)
+        if self.requests is not None:
+            runs = runs.where(self.requests)
         if not specs:
             return False
         columns = [c.name for c in specs[0].columns]
-        if version:
-            stored = spark.read.parquet(f"{self.state}/v{version}/table")
-            done = spark.read.parquet(f"{self.state}/v{version}/done")
+        if committed:
+            done = self._read("done", committed).select("request_id")
+            loaded = self._current_files(committed).select("file_path", F.col("file_mtime").alias("loaded"))
         else:
-            stored = None
             done = spark.createDataFrame([], "request_id bigint")
+            loaded = None
         pending = runs.join(done, "request_id", "left_anti")
         files = known_files(spark, folder, ("season_lines",))
         newest = latest_deliveries(read_table(spark, folder, "season_lines"))
         newest_mtime = newest.groupBy("file_path").agg(F.max("file_mtime").alias("newest"))
         touched = match_inputs(pending, files).select("file_path")
-        if stored is not None:
-            stale = (
-                stored.groupBy("file_path").agg(F.max("file_mtime").alias("stored"))
-                .join(newest_mtime, "file_path")
-                .where(F.col("newest") > F.col("stored"))
-                .select("file_path")
-            )
+        if loaded is not None:
+            stale = loaded.join(newest_mtime, "file_path").where(F.col("newest") > F.col("loaded")).select("file_path")
             touched = touched.unionByName(stale)
         touched = touched.distinct().checkpoint()
         if touched.isEmpty() and pending.isEmpty():
@@ -91,32 +116,27 @@ class RestartableSeasonIngest:
             .where(F.col("_r") == 1)
             .select("file_path", "request_id", "spec_path", "year")
         )
-        loaded = []
+        loaded_parts = []
         for spec in specs:
             mine = assigned.where(F.col("spec_path") == spec.spec_path)
             lines = mine.join(newest, "file_path")
             framed = with_frame(lines, spec_dialect(spec)).withColumn("fields", F.col("frame.fields"))
             keep = ["file_path", "line_no", "file_mtime", "request_id", "frame"]
             judged = conform(framed, spec.columns, strict=True, params={"year": F.col("year")}, keep=keep)
-            loaded.append(judged.withColumn(
+            loaded_parts.append(judged.withColumn(
                 "reject", F.when(F.col("frame.status") != OK, F.lit("malformed")).otherwise(F.col("reject"))
             ).drop("frame"))
-        judged_all = loaded[0]
-        for p in loaded[1:]:
+        judged_all = loaded_parts[0]
+        for p in loaded_parts[1:]:
             judged_all = judged_all.unionByName(p)
         judged_all = judged_all.checkpoint()
-        accepted = judged_all.where(F.col("reject").isNull()).select(
-            "file_path", "line_no", "file_mtime", "request_id", *columns
-        )
-        table = accepted
-        if stored is not None:
-            table = stored.join(touched, "file_path", "left_anti").unionByName(accepted)
-        nxt = version + 1
-        base = f"{self.state}/v{nxt}"
-        table.write.mode("overwrite").parquet(f"{base}/table")
-        judged_all.where(F.col("reject").isNotNull()).select(
-            "file_path", "line_no", "reject", "reject_detail"
-        ).write.mode("overwrite").parquet(f"{base}/quarantine")
-        done.unionByName(runs.select("request_id")).distinct().write.mode("overwrite").parquet(f"{base}/done")
-        spark.createDataFrame([(nxt,)], "version int").write.mode("append").parquet(f"{self.state}/commits")
+        version = max(committed, default=0) + 1
+        self._write(judged_all.where(F.col("reject").isNull()).select(
+            "file_path", "line_no", "file_mtime", "request_id", *columns), "loads", version)
+        self._write(touched.join(newest_mtime, "file_path").select("file_path", F.col("newest").alias("file_mtime")),
+                    "files", version)
+        self._write(judged_all.where(F.col("reject").isNotNull()).select(
+            "file_path", "line_no", "reject", "reject_detail"), "quarantine", version)
+        self._write(pending.select("request_id"), "done", version)
+        spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(f"{self.state}/commits")
         return True
