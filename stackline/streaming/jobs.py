@@ -31,10 +31,13 @@ def _batch_writer(out: str):
 
 
 def run_word_count(spark: SparkSession, landing: str, checkpoint: str, out: str, files_per_batch: int = 1) -> None:
-    """Keep running word counts over landing verse lines; each batch writes the complete counts.
+    """Keep running word counts over landing verse lines.
 
     The counts live in the stream's state store under ``checkpoint``, so a
-    restart resumes them without dropping or double-counting lines.
+    restart resumes them without dropping or double-counting lines.  In
+    update mode each batch writes only the words whose count changed, under
+    its own ``batch_id`` partition; :func:`latest_word_counts` reads each
+    word's newest row.
     """
     counts = (
         _stream(spark, landing, files_per_batch)
@@ -42,14 +45,10 @@ def run_word_count(spark: SparkSession, landing: str, checkpoint: str, out: str,
         .groupBy("word")
         .agg(F.count("*").alias("n"))
     )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-
     q = (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
+        .foreachBatch(_batch_writer(out))
         .trigger(availableNow=True)
         .start()
     )
@@ -57,10 +56,10 @@ def run_word_count(spark: SparkSession, landing: str, checkpoint: str, out: str,
 
 
 def latest_word_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The counts written by the newest batch (complete mode rewrites them all each batch)."""
-    df = spark.read.parquet(out)
-    newest = df.agg(F.max("batch_id")).first()[0]
-    return df.where(F.col("batch_id") == newest).select("word", "n")
+    """Each word's count from the newest batch that changed it."""
+    rows = spark.read.parquet(out)
+    newest = rows.groupBy("word").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, ["word", "batch_id"], "left_semi").select("word", "n")
 
 
 def run_call_ingest(
