@@ -114,3 +114,15 @@ def test_section_type_inference(spark, odd):
             assert kind == "float"
         else:
             assert kind == "string"
+
+
+def test_merging_deliveries_in_batches_equals_one_merge(spark, odd):
+    from pyspark.sql import functions as F
+
+    lines = deliveries.all_stacked_lines(spark, odd).select("table_name", "file_path", "file_mtime", "line_no", "value")
+    cut = lines.agg(F.percentile_approx("file_mtime", 0.5)).first()[0]
+    first = deliveries.merge_deliveries(None, lines.where(F.col("file_mtime") <= F.lit(cut)))
+    both = deliveries.merge_deliveries(first, lines.where(F.col("file_mtime") > F.lit(cut)))
+    once = deliveries.merge_deliveries(None, lines)
+    assert sorted(map(tuple, both.collect())) == sorted(map(tuple, once.collect()))
+    assert once.count() == deliveries.latest_delivery_merge(spark, odd).count()
