@@ -212,6 +212,7 @@ def _sql_type(dt: str) -> str:
 
 def season_ingest_rerun_safe(spark: SparkSession, folder: str) -> DataFrame:
     """The restartable ingest, run twice over the same log: the second run adds nothing."""
+    # Imported here: the restartable ingest builds on this module's request matching.
     from stackline.plans.ingest_state import RestartableSeasonIngest
 
     job = RestartableSeasonIngest(spark, folder, new_work_dir(spark, "season_ingest_state"))
