@@ -16,6 +16,7 @@ def _cols():
 
 
 def _df(spark):
+    # Made-up decoded records: one clean, one with bad numbers, two with missing ids.
     rows = [
         (1, {"001": "a", "002": "3", "003": ".5"}),
         (2, {"001": "b", "002": "", "003": "1f"}),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stackline.functions.framing import LEGACY, MPAC, Dialect, decode, decode_expr, walk_record
 
+# Made-up stacked lines, several deliberately broken, with the expected decoding.
 VECTORS = [
     ("{0010002ab00200017}", "ok", {"001": "ab", "002": "7"}),
     ("{002000170010002ab}", "ok", {"001": "ab", "002": "7"}),
@@ -56,6 +57,7 @@ def _encode(fields, d: Dialect) -> str:
 
 
 def test_seeded_round_trip(spark):
+    # Random records, made up for the test, encoded in three dialects.
     rng = random.Random(7)
     alphabet = "ab}{<>0123456789 .-éø"
     rows = []

@@ -25,7 +25,8 @@ def test_restart_and_rerun_give_the_same_rows(spark, odd):
     cutoff = requests.agg(F.percentile_approx("requested_at", 0.5)).first()[0]
     early = RestartableSeasonIngest(spark, odd, state, requests=F.col("requested_at") < F.lit(cutoff))
     assert early.run()
-    # A run that stopped before committing leaves a partition of the next version behind.
+    # A run that stopped before committing leaves a partition of the next version behind;
+    # this junk row is made up for the test.
     spark.createDataFrame([("junk", 1, 1999)], "file_path string, line_no int, season int").withColumn(
         "version", F.lit(2)
     ).write.mode("append").partitionBy("version").parquet(f"{state}/loads")

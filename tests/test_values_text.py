@@ -37,6 +37,7 @@ def test_parse_timestamp(spark, text, ok):
     assert (_one(spark, parse_timestamp, text) is not None) == ok
 
 
+# Made-up words and phrases with their Pig Latin.
 PIG = [("hello", "ellohay"), ("string", "ingstray"), ("queen", "ueenqay"), ("Apple", "appleyay"),
        ("yes", "yesyay"), ("rhythm", "rhythmay"), ("hello world", "ello worldhay"), ("hm, ok", ", okhmay"),
        ("", "ay"), (None, ""), ("Ärger", "erärgay"), ("  ", "  ay")]
