@@ -57,14 +57,87 @@ def merge_deliveries(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return distinct_lines(candidates.join(newest, [*key, "file_mtime"], "left_semi"))
 
 
+class CurrentLinesStore:
+    """A stored table of current lines, keyed by table, file and line number.
+
+    Each :meth:`merge` appends, under a new committed version, only the
+    deliveries of the batch that are newer than what the store holds; a read
+    keeps, per file, the lines of its newest delivery, so a newer delivery
+    replaces the lines at its line numbers and removes the ones it lacks.
+    :meth:`compact` writes the current lines as a new base version, after
+    which superseded lines are no longer read.  Versions are written with
+    overwrite of their own partition and committed last, so a merge that
+    stops halfway is redone cleanly.
+    """
+
+    KEY = ["table_name", "file_path"]
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+    def _commits(self) -> list[tuple[int, bool]]:
+        if not self._exists(f"{self.root}/commits"):
+            return []
+        return [(r["version"], r["base"]) for r in self.spark.read.parquet(f"{self.root}/commits").collect()]
+
+    def _visible(self) -> list[int]:
+        commits = self._commits()
+        base = max((v for v, b in commits if b), default=0)
+        return [v for v, _b in commits if v >= base]
+
+    def _stored(self) -> DataFrame | None:
+        visible = self._visible()
+        if not visible:
+            return None
+        return self.spark.read.parquet(f"{self.root}/lines").where(F.col("version").isin(visible)).drop("version")
+
+    def _write(self, rows: DataFrame, base: bool) -> int:
+        version = max((v for v, _b in self._commits()), default=0) + 1
+        rows.withColumn("version", F.lit(version)).hint("rebalance").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("version").parquet(f"{self.root}/lines")
+        self.spark.createDataFrame([(version, base)], "version int, base boolean").write.mode("append").parquet(
+            f"{self.root}/commits"
+        )
+        return version
+
+    def current(self) -> DataFrame:
+        stored = self._stored()
+        if stored is None:
+            raise RuntimeError("the store is empty")
+        return merge_deliveries(None, stored)
+
+    def merge(self, batch: DataFrame) -> int:
+        """Upsert a batch of deliveries; returns the committed version."""
+        incoming = merge_deliveries(None, batch)
+        stored = self._stored()
+        if stored is not None:
+            held = stored.groupBy(*self.KEY).agg(F.max("file_mtime").alias("_held"))
+            incoming = incoming.join(held, self.KEY, "left").where(
+                F.col("_held").isNull() | (F.col("file_mtime") > F.col("_held"))
+            ).drop("_held")
+        return self._write(incoming, base=False)
+
+    def compact(self) -> int:
+        """Rewrite the current lines as a new base; superseded lines are dropped."""
+        return self._write(self.current().checkpoint(), base=True)
+
+
 def latest_delivery_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The stored table of current lines after every delivery of both tables has been merged in.
 
-    Each merge writes a new version of the store (copy on write) in the
-    shared folder, so a failed merge leaves the previous version intact.
+    Deliveries arrive in two batches (older and newer by ``file_mtime``), each
+    merged as an upsert; the store is then compacted and read back.
     """
-    store = new_work_dir(spark, "current_lines")
-    batch = all_stacked_lines(spark, folder).select("table_name", "file_path", "file_mtime", "line_no", "value")
-    merged = merge_deliveries(None, batch)
-    merged.hint("rebalance", "table_name").write.mode("overwrite").partitionBy("table_name").parquet(f"{store}/v1")
-    return spark.read.parquet(f"{store}/v1").select("table_name", "file_path", "line_no", "file_mtime", "value")
+    store = CurrentLinesStore(spark, new_work_dir(spark, "current_lines"))
+    lines = all_stacked_lines(spark, folder).select("table_name", "file_path", "file_mtime", "line_no", "value")
+    cut = lines.agg(F.percentile_approx("file_mtime", 0.5)).first()[0]
+    store.merge(lines.where(F.col("file_mtime") <= F.lit(cut)))
+    store.merge(lines.where(F.col("file_mtime") > F.lit(cut)))
+    store.compact()
+    return store.current().select("table_name", "file_path", "line_no", "file_mtime", "value")

@@ -126,3 +126,22 @@ def test_merging_deliveries_in_batches_equals_one_merge(spark, odd):
     once = deliveries.merge_deliveries(None, lines)
     assert sorted(map(tuple, both.collect())) == sorted(map(tuple, once.collect()))
     assert once.count() == deliveries.latest_delivery_merge(spark, odd).count()
+
+
+def test_current_lines_store_upserts_and_compacts(spark, odd):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    lines = deliveries.all_stacked_lines(spark, odd).select("table_name", "file_path", "file_mtime", "line_no", "value")
+    want = sorted(map(tuple, deliveries.merge_deliveries(None, lines).collect()))
+    store = deliveries.CurrentLinesStore(spark, tempfile.mkdtemp(prefix="store-"))
+    cut = lines.agg(F.percentile_approx("file_mtime", 0.5)).first()[0]
+    store.merge(lines.where(F.col("file_mtime") > F.lit(cut)))
+    # Older deliveries arriving late change nothing.
+    store.merge(lines.where(F.col("file_mtime") <= F.lit(cut)))
+    assert sorted(map(tuple, store.current().select(*lines.columns).collect())) == want
+    store.compact()
+    assert sorted(map(tuple, store.current().select(*lines.columns).collect())) == want
+    got = deliveries.latest_delivery_merge(spark, odd)
+    assert sorted(map(tuple, got.select(*lines.columns).collect())) == want
