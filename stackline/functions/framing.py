@@ -234,7 +234,34 @@ def _decode_batch(
     return pd.DataFrame({"status": statuses, "fields": maps})
 
 
-def decode(value: Column, dialect: Dialect | DialectColumns) -> Column:
-    """Decode one stacked record per row into ``struct<status, fields>``."""
+_KEEPING: dict[frozenset, object] = {}
+
+
+def _decoder_keeping(ids: frozenset):
+    """A decoder whose maps hold only ``ids``; the whole line is still walked and checked."""
+    if ids not in _KEEPING:
+
+        @pandas_udf(FRAME_TYPE)
+        def decode_keeping(
+            value: pd.Series, id_width: pd.Series, length_width: pd.Series, start: pd.Series, end: pd.Series
+        ) -> pd.DataFrame:
+            statuses, maps = [], []
+            for line, iw, lw, s, e in zip(value, id_width, length_width, start, end):
+                status, fields = walk_record(line, int(iw), int(lw), s, e)
+                statuses.append(status)
+                maps.append(None if fields is None else {k: v for k, v in fields.items() if k in ids})
+            return pd.DataFrame({"status": statuses, "fields": maps})
+
+        _KEEPING[ids] = decode_keeping
+    return _KEEPING[ids]
+
+
+def decode(value: Column, dialect: Dialect | DialectColumns, ids: list[str] | None = None) -> Column:
+    """Decode one stacked record per row into ``struct<status, fields>``.
+
+    With ``ids``, the field maps keep only those ids (framing is still checked
+    over the whole line), which shrinks what crosses from Python to the JVM.
+    """
     d = as_columns(dialect)
-    return _decode_batch(value, d.id_width, d.length_width, d.start, d.end)
+    udf = _decode_batch if ids is None else _decoder_keeping(frozenset(ids))
+    return udf(value, d.id_width, d.length_width, d.start, d.end)

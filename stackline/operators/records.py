@@ -10,7 +10,9 @@ from stackline.functions.paths import season_file_parts, section_file_parts
 from stackline.sources.lines import latest_deliveries
 
 
-def with_frame(lines: DataFrame, dialect: Dialect | DialectColumns | None = None) -> DataFrame:
+def with_frame(
+    lines: DataFrame, dialect: Dialect | DialectColumns | None = None, ids: list[str] | None = None
+) -> DataFrame:
     """Add ``frame`` = ``struct<status, fields>``; the dialect defaults to the file extension's.
 
     The decoded struct leaves through a one-row generator.  Without it the
@@ -19,12 +21,14 @@ def with_frame(lines: DataFrame, dialect: Dialect | DialectColumns | None = None
     """
     if dialect is None:
         dialect = dialect_by_extension(F.col("file_path"))
-    return lines.select("*", F.explode(F.array(decode(F.col("value"), dialect))).alias("frame"))
+    return lines.select("*", F.explode(F.array(decode(F.col("value"), dialect, ids))).alias("frame"))
 
 
-def well_formed(lines: DataFrame, dialect: Dialect | DialectColumns | None = None) -> DataFrame:
-    """Decoded lines whose framing is sound, with their ``fields`` map."""
-    framed = with_frame(lines, dialect)
+def well_formed(
+    lines: DataFrame, dialect: Dialect | DialectColumns | None = None, ids: list[str] | None = None
+) -> DataFrame:
+    """Decoded lines whose framing is sound, with their ``fields`` map (only ``ids``, when given)."""
+    framed = with_frame(lines, dialect, ids)
     return framed.where(F.col("frame.status") == OK).withColumn("fields", F.col("frame.fields")).drop("frame")
 
 

@@ -79,3 +79,11 @@ def test_seeded_round_trip(spark):
         assert g["a"]["status"] == "ok" and g["b"]["status"] == "ok"
         assert dict(g["a"]["fields"]) == r[5]
         assert dict(g["b"]["fields"]) == r[5]
+
+
+def test_decoder_keeping_ids_checks_the_whole_line(spark):
+    df = spark.createDataFrame([(v[0],) for v in VECTORS], "value string")
+    rows = df.select(decode(F.col("value"), MPAC, ["001"]).alias("a")).collect()
+    for (line, status, fields), row in zip(VECTORS, rows):
+        assert row["a"]["status"] == status, line
+        assert dict(row["a"]["fields"] or {}) == {k: v for k, v in (fields or {}).items() if k == "001"}
