@@ -48,9 +48,9 @@ def column_type(name: str) -> str:
     return "int"
 
 
-def current_sections(spark: SparkSession, folder: str, sections: list[str]) -> DataFrame:
-    """Well-formed lines of the newest delivery of each file of ``sections``."""
-    return well_formed(section_lines_of(read_table(spark, folder, "section_lines"), sections))
+def current_sections(spark: SparkSession, folder: str, sections: list[str], ids: list[str] | None = None) -> DataFrame:
+    """Well-formed lines of the newest delivery of each file of ``sections`` (field maps hold only ``ids``)."""
+    return well_formed(section_lines_of(read_table(spark, folder, "section_lines"), sections), ids=ids)
 
 
 def _typed(text: Column, data_type: str) -> Column:
@@ -227,7 +227,7 @@ def roster_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def roster_profile_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Roster birth dates, heights, experience and handedness parsed from their text forms."""
-    decoded = current_sections(spark, folder, ["all_roster"])
+    decoded = current_sections(spark, folder, ["all_roster"], ids=["002", "003", "006", "010", "011"])
     f = F.col("fields")
     birth, height, hand, exp = f["003"], f["006"], f["010"], f["011"]
     date_ok = birth.rlike(r"^[A-Z][a-z]+ [0-9]{1,2}, [0-9]{4}$")
@@ -257,7 +257,7 @@ def skater_roster_join(spark: SparkSession, folder: str) -> DataFrame:
     A link repeated on both sides (the ``unlisted01`` placeholder) gives every
     pair, as an equi-join does; AQE splits a skewed join key across tasks.
     """
-    decoded = current_sections(spark, folder, ["all_skaters"])
+    decoded = current_sections(spark, folder, ["all_skaters"], ids=["001", "012", "017"])
     f = F.col("fields")
     goals_bad = is_bad(f["012"], "int") | is_bad(f["017"], "int")
     skaters = decoded.where(~goals_bad).select(
@@ -276,11 +276,11 @@ def skater_roster_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmatched_stats_report(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics lines whose player has no roster line for the same league, team and season."""
-    stats = current_sections(spark, folder, STAT_SECTIONS).select(
+    stats = current_sections(spark, folder, STAT_SECTIONS, ids=["001"]).select(
         "file_path", "line_no", "section", *PATH_COLUMNS, F.col("fields")["001"].alias("player_link")
     )
     roster = (
-        current_sections(spark, folder, ["all_roster"])
+        current_sections(spark, folder, ["all_roster"], ids=["002"])
         .select(*PATH_COLUMNS, F.col("fields")["002"].alias("player_link"))
         .where(F.col("player_link").isNotNull())
         .distinct()
@@ -298,7 +298,9 @@ SKATER_CHECK_IDS = {
 
 def skater_invariant_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Skater lines that break a scoring identity or the shot-percentage rule, one row per failed check."""
-    decoded = current_sections(spark, folder, ["all_skaters", "all_skaters_playoffs"])
+    decoded = current_sections(
+        spark, folder, ["all_skaters", "all_skaters_playoffs"], ids=[*SKATER_CHECK_IDS.values(), "011"]
+    )
     f = F.col("fields")
     bad = F.lit(False)
     for fid in SKATER_CHECK_IDS.values():
@@ -320,7 +322,7 @@ def skater_invariant_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def goalie_invariant_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Goalie lines whose shots against differ from saves plus goals against."""
-    decoded = current_sections(spark, folder, ["all_goalies", "all_goalies_playoffs"])
+    decoded = current_sections(spark, folder, ["all_goalies", "all_goalies_playoffs"], ids=["011", "014", "015"])
     f = F.col("fields")
     typed = decoded.select(
         "file_path", "line_no",

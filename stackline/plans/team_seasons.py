@@ -145,7 +145,9 @@ def team_points_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Team seasons whose points differ from two per win plus one per overtime loss."""
     lines = season_lines_of(read_table(spark, folder, "season_lines"))
     d = dialect_by_extension(F.col("file_path"))
-    decoded = well_formed(lines, d)
+    # Ids 2, 4, 5 and 10 in either dialect's width.
+    wanted = [f"{n:0{w}d}" for n in (2, 4, 5, 10) for w in (2, 3)]
+    decoded = well_formed(lines, d, ids=wanted)
     typed = decoded.select(
         "file_path", "line_no", "season",
         field(2, d).alias("team_name"),
