@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,7 +13,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write their tables, quarantine and stream checkpoints below it, so
-    that any executor (and a restarted driver) can reach them.
+    that any executor (and a restarted driver) can reach them.  In local mode,
+    where every task runs on this machine, an unset folder becomes a fresh
+    temporary one; on a cluster the job stops instead.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir()
@@ -21,7 +25,10 @@ def shared_dir(spark: SparkSession) -> str:
             sc.setCheckpointDir(configured)
             found = sc.getCheckpointDir()
     if found is None:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if re.fullmatch(r"local(\[.*\])?", sc.master) is None:
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="stackline-"))
+        found = sc.getCheckpointDir()
     return str(found).rstrip("/")
 
 
