@@ -265,3 +265,13 @@ def _tiles(texts: DataFrame, kind: str, rule: Similarity) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 percent of their five-word runs."""
     return near_duplicates(read_table(spark, folder, "documents"), Similarity(percent=85))
+
+
+def keep_one_of_each(docs: DataFrame, rule: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with the row of the smallest id of each group of near-duplicates; rows with one id count as one.
+
+    Rows without an id stay: nothing tells which of them a group has kept.
+    """
+    found = near_duplicates(docs.where(docs[id_col].isNotNull()), rule, id_col, text_col)
+    kept = docs.join(found.where("kept").select(id_col), id_col, "left_semi").dropDuplicates([id_col])
+    return kept.unionByName(docs.where(docs[id_col].isNull()))
