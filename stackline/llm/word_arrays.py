@@ -77,6 +77,7 @@ class Words:
         self.ends = np.flatnonzero(self.inside & ~after) + 1
         self.first = np.searchsorted(self.starts, self.text_at)
         self.counts = np.diff(self.first)
+        self._total: np.ndarray | None = None
 
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(self.n_texts), self.counts)
@@ -87,9 +88,12 @@ class Words:
         return np.diff(total[self.text_at])
 
     def _running(self) -> np.ndarray:
+        if self._total is not None:
+            return self._total
         codes = _CODES[_LOWER] if self.lower else _CODES
         total = np.zeros(len(self.raw) + 1, np.uint64)
         np.cumsum(codes[self.raw] * _power("up", _BASE, len(self.raw)), dtype=np.uint64, out=total[1:])
+        self._total = total
         return total
 
     def hashes(self) -> np.ndarray:
@@ -127,6 +131,23 @@ class Words:
         return mix(out[keep]), places[keep]
 
 
+class HashSet:
+    """Membership of many hashes in a small set, most of them settled by one look-up."""
+
+    def __init__(self, values: np.ndarray | list[int]):
+        self.values = np.unique(np.array(values, np.uint64))
+        self.likely = np.zeros(1 << 16, bool)
+        self.likely[self.values >> np.uint64(48)] = True
+
+    def places(self, hashes: np.ndarray) -> np.ndarray:
+        """Where ``hashes`` holds a member."""
+        found = np.flatnonzero(self.likely[hashes >> np.uint64(48)])
+        if not len(found):
+            return found
+        at = np.minimum(np.searchsorted(self.values, hashes[found]), len(self.values) - 1)
+        return found[self.values[at] == hashes[found]]
+
+
 def word_hash(word: str, length: int | None = None) -> int:
     """The hash that :class:`Words` gives a lower-case word, or its first ``length`` bytes."""
     raw = np.frombuffer(word.encode()[:length], np.uint8)
