@@ -28,7 +28,7 @@ from stackline.llm.word_arrays import slices
 from stackline.sources.tables import read_table
 
 #: Words whose ids a worker keeps; as many again stay from before the last change.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 500_000
 #: Pieces of one length that are numbered together; more are split.
 RANK_ROWS = 50_000
 
@@ -41,6 +41,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.encode = Tokenizer.from_str(definition).encode_batch_fast
+        self.mark = self._each(["\x01"])[0]
         self.new: dict[bytes, bytes] = {}
         self.old: dict[bytes, bytes] = {}
 
@@ -52,14 +53,24 @@ class WordTokenizer:
             self.old, self.new, missing = self.new, {}, set().union(*words)
         known = missing & self.old.keys()
         self.new.update((w, self.old[w]) for w in known)
-        unseen = list(missing - known)
-        for a in range(0, len(unseen), 10_000):
-            part = unseen[a : a + 10_000]
-            found = self.encode([w.decode() for w in part], add_special_tokens=False)
-            self.new.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found, strict=True))
+        unseen = missing - known
+        odd = [w for w in unseen if b"\x01" in w]
+        self.new.update(zip(odd, self._each([w.decode() for w in odd]), strict=True))
+        plain = list(unseen.difference(odd))
+        for a in range(0, len(plain), 1_000):
+            self._learn(plain[a : a + 1_000])
         look = self.new.__getitem__
         return (b"".join(map(look, w)) for w in words)
 
+    def _each(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.encode(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode many words as one text, with a control character between them, which costs less than one by one."""
+        ids = self._each([b" \x01 ".join(words).decode()])[0]
+        cuts = 4 * np.flatnonzero(np.frombuffer(ids, "<u4") == np.frombuffer(self.mark, "<u4")[0])
+        self.new.update((w, ids[a:b]) for w, a, b in zip(words, [0, *(cuts + 4).tolist()], [*cuts.tolist(), len(ids)], strict=True))
+
 
 @lru_cache(1)
 def tokenizer(definition: str) -> WordTokenizer:
