@@ -29,16 +29,16 @@ class CompressionBands:
     """Limits of compressed size over size.
 
     ``bands``: (bytes from which it holds, least ratio, greatest ratio).  Short texts carry the
-    format's own bytes, so their ratios lie higher.  Whole texts shorter than the first band pass.
+    format's own bytes, so their ratios lie higher.  Random text of 64 letters comes to 0.75.  Whole texts shorter than the first band pass.
     """
 
     bands: tuple[tuple[int, float, float], ...] = (
         (100, 0.35, 1.30),
         (200, 0.35, 1.00),
-        (500, 0.30, 0.90),
-        (2_000, 0.25, 0.80),
-        (8_000, 0.20, 0.75),
-        (32_000, 0.15, 0.75),
+        (500, 0.30, 0.85),
+        (2_000, 0.25, 0.72),
+        (8_000, 0.20, 0.70),
+        (32_000, 0.15, 0.70),
     )
     chunk_bytes: int = 4_096
     most_bad_chunks: float = 0.25
