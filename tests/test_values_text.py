@@ -68,3 +68,19 @@ def test_words(spark):
 ])
 def test_split_fields(spark, line, expected):
     assert _one(spark, split_fields, line) == expected
+
+
+def test_long_quoted_field_and_carriage_returns(spark):
+    from pyspark.sql import functions as F
+
+    from stackline.functions import delimited, values
+
+    # Made-up lines: a very long quoted field with doubled quotes, and values that a CRLF file leaves behind.
+    text = 'say ""hi"", ' * 80_000
+    row = spark.createDataFrame([(f'1,"{text}",x', "5\r", ".5\r", "2020-01-02 03:04:05\r")], "line string, i string, d string, t string")
+    got = row.select(
+        delimited.split_fields(F.col("line")).alias("fields"), values.parse_int(F.col("i")).alias("i"),
+        values.parse_double(F.col("d")).alias("d"), values.parse_timestamp(F.col("t")).alias("t"),
+    ).first()
+    assert got["fields"] == ["1", text.replace('""', '"'), "x"]
+    assert (got["i"], got["d"], got["t"]) == (None, None, None)
