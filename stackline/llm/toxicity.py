@@ -146,8 +146,15 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, least: int = 5, odds: float
     """Learn insults that stand in at least ``least`` surroundings, with log odds of at least ``odds``, and the scale."""
     if not toxic.any() or toxic.all():
         return ToxicityModel({}, {})
-    words = Words(texts, WORD_CHARS)
-    hashes, text = words.hashes(), words.text_of_word()
+    # A few megabytes at a time: of the texts, only the hashes of words and stems are held together.
+    parts, rows = [], 0
+    runs = [part.column("text") for part in slices(pa.record_batch([texts], ["text"]), "text")]
+    for run in runs:
+        words = Words(run, WORD_CHARS)
+        parts.append((words.hashes(), words.text_of_word() + rows, *(words.prefix_hashes(n) for n in PREFIXES)))
+        rows += words.n_texts
+    hashes, text, *prefixes = (np.concatenate(x) for x in zip(*parts, strict=True))
+    del parts
     before = np.concatenate([[np.uint64(0)], hashes[:-1]])
     in_toxic = toxic[text]
     names, a, b = _contexts(hashes, before, in_toxic)
@@ -159,8 +166,7 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, least: int = 5, odds: float
 
     stems: dict[int, dict[int, float]] = {}
     taken = np.zeros(len(hashes), bool)
-    for length in PREFIXES:
-        stem = words.prefix_hashes(length)
+    for length, stem in zip(PREFIXES, prefixes, strict=True):
         free = (stem != 0) & ~taken
         if not free.any():
             break
@@ -174,7 +180,7 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, least: int = 5, odds: float
             taken[HashSet(names[good]).places(stem)] = True
     model = ToxicityModel(found, stems)
 
-    x = np.log1p(model.clause_scores(texts))
+    x = np.log1p(np.concatenate([model.clause_scores(run) for run in runs]))
     x, y, w = np.stack([np.ones(len(x)), x], axis=1), toxic.astype(float), np.array([-3.0, 1.0])
     for _ in range(40):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
@@ -183,7 +189,7 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, least: int = 5, odds: float
     return ToxicityModel(found, stems, (float(w[0]), float(w[1])))
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, most_texts: int = 6_000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, most_texts: int = 2_500, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Fit the model on at most ``most_texts`` toxic and as many other labelled texts, chosen by a hash of their id."""
     rated = labels.select(labels[id_col].alias("id"), labels[label_col].alias("toxic")).where("toxic in (0, 1)")
     chosen = [rated.where(F.col("toxic") == k).orderBy(F.xxhash64("id"), "id").limit(most_texts) for k in (0, 1)]
