@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stackline.functions.framing import OK
 from stackline.operators.records import with_frame
 from stackline.session import new_work_dir
+from stackline.sources.committed import CommittedTables
 from stackline.sources.lines import distinct_lines
 from stackline.sources.tables import read_table
 
@@ -60,51 +61,22 @@ def merge_deliveries(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 class CurrentLinesStore:
     """A stored table of current lines, keyed by table, file and line number.
 
-    Each :meth:`merge` appends, under a new committed version, only the
-    deliveries of the batch that are newer than what the store holds; a read
-    keeps, per file, the lines of its newest delivery, so a newer delivery
-    replaces the lines at its line numbers and removes the ones it lacks.
-    :meth:`compact` writes the current lines as a new base version, after
-    which superseded lines are no longer read.  Versions are written with
-    overwrite of their own partition and committed last, so a merge that
-    stops halfway is redone cleanly.
+    Each :meth:`merge` commits only the deliveries of the batch that are newer
+    than what the store holds; a read keeps, per file, the lines of its newest
+    delivery, so a newer delivery replaces the lines at its line numbers and
+    removes the ones it lacks.  :meth:`compact` writes the current lines anew,
+    after which superseded lines are no longer read.  A merge that stops
+    halfway changes nothing.
     """
 
     KEY = ["table_name", "file_path"]
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-    def _commits(self) -> list[tuple[int, bool]]:
-        if not self._exists(f"{self.root}/commits"):
-            return []
-        return [(r["version"], r["base"]) for r in self.spark.read.parquet(f"{self.root}/commits").collect()]
-
-    def _visible(self) -> list[int]:
-        commits = self._commits()
-        base = max((v for v, b in commits if b), default=0)
-        return [v for v, _b in commits if v >= base]
+        self._tables = CommittedTables(spark, root)
 
     def _stored(self) -> DataFrame | None:
-        visible = self._visible()
-        if not visible:
-            return None
-        return self.spark.read.parquet(f"{self.root}/lines").where(F.col("version").isin(visible)).drop("version")
-
-    def _write(self, rows: DataFrame, base: bool) -> int:
-        version = max((v for v, _b in self._commits()), default=0) + 1
-        rows.withColumn("version", F.lit(version)).hint("rebalance").write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("version").parquet(f"{self.root}/lines")
-        self.spark.createDataFrame([(version, base)], "version int, base boolean").write.mode("append").parquet(
-            f"{self.root}/commits"
-        )
-        return version
+        stored = self._tables.read("lines")
+        return None if stored is None else stored.drop("version")
 
     def current(self) -> DataFrame:
         stored = self._stored()
@@ -121,11 +93,11 @@ class CurrentLinesStore:
             incoming = incoming.join(held, self.KEY, "left").where(
                 F.col("_held").isNull() | (F.col("file_mtime") > F.col("_held"))
             ).drop("_held")
-        return self._write(incoming, base=False)
+        return self._tables.commit({"lines": incoming})
 
     def compact(self) -> int:
-        """Rewrite the current lines as a new base; superseded lines are dropped."""
-        return self._write(self.current().checkpoint(), base=True)
+        """Write the current lines as a new base; superseded lines are left behind."""
+        return self._tables.commit({"lines": self.current()}, base=True)
 
 
 def latest_delivery_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,27 +1,26 @@
 """A restartable, idempotent team-season ingest driven by the request log.
 
-State lives in a folder shared by the cluster, as append-only tables:
+State lives in a folder shared by the cluster, as tables to which every run adds in one commit
+(see ``sources.committed``):
 
-* ``loads`` - accepted rows of every load, partitioned by ``version``;
-* ``files`` - per version, every file it (re)loaded with that delivery's ``file_mtime``
+* ``loads`` - accepted rows;
+* ``files`` - every file that the run (re)loaded, with that delivery's ``file_mtime``
   (a file whose new load accepts no line still replaces its old rows);
-* ``done`` - per version, the ids of the requests it applied;
-* ``quarantine`` - per version, refused lines with the reason;
-* ``commits`` - one row per committed version, appended last.
+* ``done`` - the ids of the requests that it applied;
+* ``quarantine`` - refused lines with the reason.
 
-A run reads only committed versions.  It works out which files need
-(re)loading - files matched by requests not yet done, and loaded files whose
-newest delivery is newer than the loaded one - and writes the next version's
-partitions with overwrite before committing it.  A run stopped at any point
-leaves only an uncommitted partition that the next run overwrites, so
-restarting or rerunning never loses or duplicates rows.  Nothing is ever
+A run works out which files need (re)loading: files matched by requests not yet done, and loaded
+files whose newest delivery is newer than the loaded one.  A run stopped at any point has changed
+nothing, so restarting or rerunning never loses, keeps or duplicates rows wrongly.  Nothing is ever
 rewritten: the current table keeps, per file, the rows of its newest
-committed load (merge on read).  Each file is loaded from its newest
+load (merge on read).  Each file is loaded from its newest
 delivery with the latest valid request that matches it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,82 +28,53 @@ from stackline.functions.framing import OK
 from stackline.operators.conform import conform
 from stackline.operators.records import with_frame
 from stackline.plans.requests import TEAM_SEASONS, _valid_runs, known_files, match_inputs, spec_dialect
-from stackline.sources.lines import latest_deliveries
+from stackline.sources.committed import CommittedTables
+from stackline.sources.lines import distinct_lines
 from stackline.sources.tables import read_table
 
 
 class RestartableSeasonIngest:
     def __init__(self, spark: SparkSession, folder: str, state: str, requests: Column | None = None):
         """``requests`` optionally restricts the log (for example, to what had arrived by some time)."""
-        self.spark, self.folder, self.state = spark, folder, state.rstrip("/")
+        self.spark, self.folder = spark, folder
+        self.state = CommittedTables(spark, state)
         self.requests = requests
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-    def _committed(self) -> list[int]:
-        if not self._exists(f"{self.state}/commits"):
-            return []
-        return [r[0] for r in self.spark.read.parquet(f"{self.state}/commits").select("version").distinct().collect()]
-
-    def _read(self, name: str, committed: list[int]) -> DataFrame:
-        return self.spark.read.parquet(f"{self.state}/{name}").where(F.col("version").isin(committed))
-
-    def _write(self, df: DataFrame, name: str, version: int) -> None:
-        # Overwriting only this version's partition makes a retried run replace its own leftovers.
-        df.withColumn("version", F.lit(version)).hint("rebalance").write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("version").parquet(f"{self.state}/{name}")
-
-    def _current_files(self, committed: list[int]) -> DataFrame:
-        """Per file: the newest committed version that loaded it, and that load's delivery time."""
-        newest_first = Window.partitionBy("file_path").orderBy(F.col("version").desc())
-        return (
-            self._read("files", committed)
-            .withColumn("_r", F.row_number().over(newest_first))
-            .where(F.col("_r") == 1)
-            .select("file_path", "version", "file_mtime")
-        )
+    def _loaded_files(self) -> DataFrame | None:
+        """Per file: the newest version that loaded it, and that load's delivery time."""
+        files = self.state.read("files")
+        if files is None:
+            return None
+        newest = F.max(F.struct("version", "file_mtime")).alias("load")
+        return files.groupBy("file_path").agg(newest).select("file_path", "load.version", "load.file_mtime")
 
     def current(self) -> DataFrame:
-        """The committed table: each file's rows from its newest committed load."""
-        committed = self._committed()
-        if not committed:
+        """The committed table: each file's rows from its newest load."""
+        loads, files = self.state.read("loads"), self._loaded_files()
+        if loads is None or files is None:
             raise RuntimeError("nothing has been ingested yet")
-        latest = self._current_files(committed).select("file_path", "version")
-        return (
-            self._read("loads", committed)
-            .join(latest, ["file_path", "version"], "left_semi")
-            .drop("version", "file_mtime", "request_id")
-        )
+        latest = files.select("file_path", "version")
+        return loads.join(latest, ["file_path", "version"], "left_semi").drop("version", "file_mtime", "request_id")
 
     def run(self) -> bool:
-        """Apply pending requests and newer deliveries; return whether a version was committed."""
+        """Apply pending requests and newer deliveries; return whether anything was committed."""
         spark, folder = self.spark, self.folder
-        committed = self._committed()
         runs, specs = _valid_runs(spark, folder, TEAM_SEASONS, None)
         if self.requests is not None:
             runs = runs.where(self.requests)
         if not specs:
             return False
         columns = [c.name for c in specs[0].columns]
-        if committed:
-            done = self._read("done", committed).select("request_id")
-            loaded = self._current_files(committed).select("file_path", F.col("file_mtime").alias("loaded"))
-        else:
-            done = spark.createDataFrame([], "request_id bigint")
-            loaded = None
-        pending = runs.join(done, "request_id", "left_anti")
+        done, loaded = self.state.read("done"), self._loaded_files()
+        pending = runs if done is None else runs.join(done, "request_id", "left_anti")
         files = known_files(spark, folder, ("season_lines",))
-        newest = latest_deliveries(read_table(spark, folder, "season_lines"))
-        newest_mtime = newest.groupBy("file_path").agg(F.max("file_mtime").alias("newest"))
+        lines = read_table(spark, folder, "season_lines")
+        newest = lines.groupBy("file_path").agg(F.max("file_mtime").alias("file_mtime"))
         touched = match_inputs(pending, files).select("file_path")
         if loaded is not None:
-            stale = loaded.join(newest_mtime, "file_path").where(F.col("newest") > F.col("loaded")).select("file_path")
-            touched = touched.unionByName(stale)
-        touched = touched.distinct().checkpoint()
+            before = loaded.select("file_path", F.col("file_mtime").alias("loaded"))
+            touched = touched.unionByName(newest.join(before, "file_path").where("file_mtime > loaded").select("file_path"))
+        touched = newest.join(touched.distinct(), "file_path", "left_semi").checkpoint()
         if touched.isEmpty() and pending.isEmpty():
             return False
         # The latest valid request matching each touched file decides its spec and season.
@@ -116,27 +86,21 @@ class RestartableSeasonIngest:
             .where(F.col("_r") == 1)
             .select("file_path", "request_id", "spec_path", "year")
         )
-        loaded_parts = []
+        # Only the lines that are loaded now are compared for repeats.
+        current = distinct_lines(lines.join(touched, ["file_path", "file_mtime"], "left_semi"))
+        judged = []
         for spec in specs:
             mine = assigned.where(F.col("spec_path") == spec.spec_path)
-            lines = mine.join(newest, "file_path")
-            framed = with_frame(lines, spec_dialect(spec)).withColumn("fields", F.col("frame.fields"))
+            framed = with_frame(mine.join(current, "file_path"), spec_dialect(spec)).withColumn("fields", F.col("frame.fields"))
             keep = ["file_path", "line_no", "file_mtime", "request_id", "frame"]
-            judged = conform(framed, spec.columns, strict=True, params={"year": F.col("year")}, keep=keep)
-            loaded_parts.append(judged.withColumn(
-                "reject", F.when(F.col("frame.status") != OK, F.lit("malformed")).otherwise(F.col("reject"))
-            ).drop("frame"))
-        judged_all = loaded_parts[0]
-        for p in loaded_parts[1:]:
-            judged_all = judged_all.unionByName(p)
-        judged_all = judged_all.checkpoint()
-        version = max(committed, default=0) + 1
-        self._write(judged_all.where(F.col("reject").isNull()).select(
-            "file_path", "line_no", "file_mtime", "request_id", *columns), "loads", version)
-        self._write(touched.join(newest_mtime, "file_path").select("file_path", F.col("newest").alias("file_mtime")),
-                    "files", version)
-        self._write(judged_all.where(F.col("reject").isNotNull()).select(
-            "file_path", "line_no", "reject", "reject_detail"), "quarantine", version)
-        self._write(pending.select("request_id"), "done", version)
-        spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(f"{self.state}/commits")
+            part = conform(framed, spec.columns, strict=True, params={"year": F.col("year")}, keep=keep)
+            malformed = F.when(F.col("frame.status") != OK, F.lit("malformed"))
+            judged.append(part.withColumn("reject", F.coalesce(malformed, "reject")).drop("frame"))
+        lines = reduce(DataFrame.unionByName, judged).checkpoint()
+        self.state.commit({
+            "loads": lines.where("reject is null").select("file_path", "line_no", "file_mtime", "request_id", *columns),
+            "files": touched,
+            "quarantine": lines.where("reject is not null").select("file_path", "line_no", "reject", "reject_detail"),
+            "done": pending.select("request_id"),
+        })
         return True

@@ -40,26 +40,29 @@ def known_files(spark: SparkSession, folder: str, tables=STACKED_TABLES) -> Data
 def match_inputs(requests: DataFrame, files: DataFrame) -> DataFrame:
     """Pairs of request and file whose path its ``input_path`` matches exactly or as a glob.
 
-    Because ``*`` never matches ``/``, a matched file has the glob's directory
-    (when that holds no wildcard) and always its number of slashes; both serve
-    as equi-join keys, so no request is compared with every file.
+    An exact path is joined as such.  A glob is joined on its number of slashes (``*`` never matches one), its
+    directory when that holds no wildcard, and its literal ending from a dash or slash on, such as
+    ``-2004-team.mpac``.  So a pattern is only tried on files that share all this with it.
     """
-    req = requests.withColumn("_rx", glob_regex(F.col("input_path")))
-    fil = files.withColumn("_dir", directory_of(F.col("file_path"))).withColumn(
-        "_slashes", slash_count(F.col("file_path"))
-    )
-    plain = req.withColumn("_dir", glob_directory(F.col("input_path"))).where(F.col("_dir").isNotNull())
-    wild = (
-        req.withColumn("_slashes", slash_count(F.col("input_path")))
-        .where(glob_directory(F.col("input_path")).isNull())
-    )
-    by_dir = plain.join(fil.drop("_slashes"), "_dir")
-    by_depth = wild.join(fil.drop("_dir"), "_slashes")
     cols = requests.columns + ["file_path", "table_name"]
-    matched = by_dir.where(F.regexp_like(F.col("file_path"), F.col("_rx"))).select(*cols).unionByName(
-        by_depth.where(F.regexp_like(F.col("file_path"), F.col("_rx"))).select(*cols)
+    path, pattern = F.col("file_path"), F.col("input_path")
+    exact = requests.where(~F.contains(pattern, F.lit("*"))).join(files, pattern == path)
+
+    parts = F.split(path, "(?=[-/])")
+    ending = lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "")
+    endings = F.array_union(F.array(F.lit("")), F.transform(F.sequence(F.lit(1), F.size(parts)), ending))
+    held = files.select(*files.columns, directory_of(path).alias("_dir"), slash_count(path).alias("_slashes"), F.explode(endings).alias("_ending"))
+    globs = requests.where(F.contains(pattern, F.lit("*"))).select(
+        *requests.columns,
+        glob_regex(pattern).alias("_rx"),
+        glob_directory(pattern).alias("_dir"),
+        slash_count(pattern).alias("_slashes"),
+        F.regexp_extract(F.regexp_extract(pattern, r"[^*]*$", 0), r"(?s)[-/].*$", 0).alias("_ending"),
     )
-    return matched
+    in_dir = globs.where("_dir is not null").join(held, ["_dir", "_slashes", "_ending"])
+    anywhere = globs.where("_dir is null").drop("_dir").join(held.drop("_dir"), ["_slashes", "_ending"])
+    tried = in_dir.select(*cols, "_rx").unionByName(anywhere.select(*cols, "_rx"))
+    return exact.select(*cols).unionByName(tried.where(F.regexp_like("file_path", "_rx")).select(*cols))
 
 
 def load_request_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +89,9 @@ def requested_lines(spark: SparkSession, folder: str, requests: DataFrame, table
     matched = match_inputs(requests, known_files(spark, folder, tables))
     lines = None
     for t in tables:
-        part = latest_deliveries(read_table(spark, folder, t)).withColumn("table_name", F.lit(t))
+        # Files that no request asks for are left out before lines are compared for repeats.
+        wanted = matched.where(F.col("table_name") == t).select("file_path").distinct()
+        part = latest_deliveries(read_table(spark, folder, t).join(wanted, "file_path", "left_semi")).withColumn("table_name", F.lit(t))
         lines = part if lines is None else lines.unionByName(part)
     return matched.join(lines, ["table_name", "file_path"])
 

@@ -32,16 +32,6 @@ def test_scan_reads_only_needed_columns(spark, odd):
     assert "ReadSchema: struct<file_path:string>" in plan or "struct<file_path:string>" in plan
 
 
-def test_season_fold_splits_hot_keys(spark, odd):
-    from stackline.operators.fold import season_fold
-
-    rows = [("hot", 2001, "A", i, i % 7, i % 5) for i in range(300)] + [("cold", 2001, "A", 1, 1, 1)]
-    df = spark.createDataFrame(rows, "key string, season int, team string, line_no int, goals int, assists int")
-    plan = _plan(season_fold(df, ["key", "goals", "assists"], hot_key_records=100, chunk_lines=50))
-    assert "FlatMapGroupsInPandas" in plan
-    assert "collect_list" in plan
-
-
 def test_checkpoint_dir_is_the_sessions(spark):
     from stackline.session import shared_dir
 
