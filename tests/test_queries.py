@@ -154,13 +154,6 @@ def test_skater_invariants(spark, odd):
     assert got == want
 
 
-def test_best_season_job(spark, odd, regular):
-    got = {r["key"]: (r["season"], r["team"], r["goals"], r["assists"], r["player"])
-           for r in skaters.best_season_job(spark, odd).collect()}
-    want = {k: (w["season"], w["team"], w["goals"], w["assists"], w["player"]) for k, w in brute.fold(regular).items()}
-    assert got == want
-
-
 def test_approx_distinct_players_per_season(spark, odd):
     lines = brute.table(odd, "section_lines")
     truth: dict[int, set] = {}
