@@ -10,8 +10,8 @@ escape, so each field's offset depends on every earlier length.  Neither
 ``split`` nor a regular expression can tokenise such a line.
 
 Two decoders give the same answer.  :func:`decode` walks each line with a small
-Python loop inside an Arrow-batched pandas UDF; on 67k section lines it ran
-about ten times faster than :func:`decode_expr`, which walks the line with
+Python loop inside an Arrow-batched pandas UDF, which is much faster than
+:func:`decode_expr`, which walks the line with
 Spark's ``aggregate`` higher-order function, carrying a cursor and a status,
 entirely inside the JVM (interpreted, and quadratic in the number of fields).
 The fold is kept as the plain-SQL statement of the format and as a cross-check.

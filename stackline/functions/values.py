@@ -35,6 +35,11 @@ def parse_int(text: Column) -> Column:
     return F.when(text.rlike(INT_PATTERN), text.try_cast("int"))
 
 
+def parse_long(text: Column) -> Column:
+    """As :func:`parse_int`, within 64 bits."""
+    return F.when(text.rlike(INT_PATTERN), text.try_cast("bigint"))
+
+
 def parse_float(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("float"))
 

@@ -1,6 +1,6 @@
 """Applying a table spec to decoded records: project, type and check.
 
-Two modes, as the original jobs had:
+Two modes:
 
 * strict - every listed field id must be present (else ``missing_id``), strings
   stay as they are (an empty value is ``''``) and a number must parse, an
@@ -8,6 +8,9 @@ Two modes, as the original jobs had:
 * lenient - a missing or empty value is NULL, and only a present value that
   fails its type rejects the record (``bad_number``).
 
+With ``optional``, strict mode makes an exception for the columns that the spec
+marks nullable: a missing id or an empty number is NULL there.
+
 :func:`conform` adds the typed columns plus ``reject`` (the reason, NULL for
 an accepted record) and ``reject_detail`` (the offending id or column), so a
 job can write accepted and quarantined rows from one pass.
@@ -45,6 +48,7 @@ def conform(
     columns: list[SpecColumn],
     *,
     strict: bool,
+    optional: bool = False,
     params: dict[str, Column] | None = None,
     values: str | None = None,
     names: dict[str, str] | None = None,
@@ -74,11 +78,11 @@ def conform(
     failures = []
     if strict:
         for c, t in zip(columns, text):
-            if c.source_kind == "field_id":
+            if c.source_kind == "field_id" and not (optional and c.nullable):
                 failures.append(F.when(F.col(t).isNull(), F.struct(F.lit(MISSING_ID).alias("r"), F.lit(c.source).alias("d"))))
     for c, t, out in zip(columns, text, typed):
         if c.data_type in NUMERIC_TYPES or c.data_type == "timestamp":
-            present = F.col(t).isNotNull() if strict else (F.col(t) != "")
+            present = F.col(t).isNotNull() if strict and not (optional and c.nullable) else (F.col(t) != "")
             failures.append(F.when(present & ref(out).isNull(), F.struct(F.lit(BAD_NUMBER).alias("r"), F.lit(c.name).alias("d"))))
     if failures:
         first = F.get(F.filter(F.array(*failures), lambda x: x.isNotNull()), 0)

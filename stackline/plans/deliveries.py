@@ -113,3 +113,27 @@ def latest_delivery_merge(spark: SparkSession, folder: str) -> DataFrame:
     store.merge(lines.where(F.col("file_mtime") > F.lit(cut)))
     store.compact()
     return store.current().select("table_name", "file_path", "line_no", "file_mtime", "value")
+
+
+def delivery_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field value that a delivery changed, added or removed against the one before it of the same file.
+
+    Each value is sent to its own delivery as the new one and to the next delivery as the old one, so one grouping
+    pairs them.  A malformed line has no fields.
+    """
+    file, lines = ["table_name", "file_path"], all_stacked_lines(spark, folder)
+    by_time = Window.partitionBy(*file).orderBy("file_mtime")
+    deliveries = lines.select(*file, "file_mtime").distinct().select(
+        *file, "file_mtime", F.lag("file_mtime").over(by_time).alias("before"), F.lead("file_mtime").over(by_time).alias("after")
+    )
+    repeated = deliveries.where(F.col("before").isNotNull() | F.col("after").isNotNull())
+    framed = with_frame(lines.join(repeated, [*file, "file_mtime"])).where(F.col("frame.status") == OK)
+    values = framed.select(*file, "file_mtime", "line_no", "before", "after", F.explode("frame.fields").alias("field_id", "value"))
+    none = F.lit(None).cast("string")
+    sides = F.array(
+        F.struct(F.when(F.col("before").isNotNull(), F.col("file_mtime")).alias("file_mtime"), none.alias("old"), F.col("value").alias("new")),
+        F.struct(F.col("after").alias("file_mtime"), F.col("value").alias("old"), none.alias("new")),
+    )
+    sent = values.select(*file, "line_no", "field_id", F.inline(sides)).where(F.col("file_mtime").isNotNull())
+    paired = sent.groupBy(*file, "file_mtime", "line_no", "field_id").agg(F.max("old").alias("old_value"), F.max("new").alias("new_value"))
+    return paired.where(~F.col("old_value").eqNullSafe(F.col("new_value")))

@@ -45,10 +45,15 @@ def load_with_spec(
     params: dict[str, Column] | None = None,
     section: str | None = None,
     strict: bool = False,
+    optional: bool = False,
     header: bool = False,
 ) -> DataFrame:
-    """Typed rows of ``lines`` (``file_path, line_no, value``) under ``spec``, with ``reject``."""
-    keep = ["file_path", "line_no"]
+    """Typed rows of ``lines`` under ``spec``, with ``reject``.
+
+    ``lines`` has ``value``, and ``file_path`` and ``line_no`` where they are known; ``header`` skips each file's line 1.
+    ``strict`` and ``optional`` are those of :func:`conform`.
+    """
+    keep = [c for c in ("file_path", "line_no") if c in lines.columns]
     shape = spec_shape(spec)
     if shape == "raw":
         name = spec.columns[0].name if spec.columns else "value"
@@ -57,11 +62,11 @@ def load_with_spec(
         if header:
             lines = lines.where(F.col("line_no") > 1)
         split = lines.select(*keep, *_param_inputs(lines), split_fields(F.col("value")).alias("values"))
-        return conform(split, spec.columns, strict=strict, params=params, values="values", keep=keep)
+        return conform(split, spec.columns, strict=strict, optional=optional, params=params, values="values", keep=keep)
     columns = spec.section(section or "") if shape == "section_map" else spec.columns
     dialect = spec.dialect or MPAC
     framed = with_frame(lines, dialect).withColumn("fields", F.col("frame.fields"))
-    judged = conform(framed, columns, strict=strict, params=params, keep=keep + ["frame"])
+    judged = conform(framed, columns, strict=strict, optional=optional, params=params, keep=keep + ["frame"])
     return judged.withColumn(
         "reject", F.when(F.col("frame.status") != OK, F.lit("malformed")).otherwise(F.col("reject"))
     ).drop("frame")

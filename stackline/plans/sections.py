@@ -16,8 +16,9 @@ from stackline.functions.paths import section_file_parts
 from stackline.functions.values import DECIMAL_PATTERN, INT_PATTERN, blank_to_null, is_bad, parse_as, parse_int
 from stackline.operators.conform import conform
 from stackline.operators.records import field, season_lines_of, section_lines_of, well_formed, with_frame
-from stackline.plans.warehouse import rebalanced, write_quarantine
+from stackline.plans.warehouse import stage_by
 from stackline.session import new_work_dir
+from stackline.sources.committed import CommittedTables
 from stackline.sources.specs import SpecColumn, load_spec, spec_columns
 from stackline.sources.tables import read_table
 
@@ -146,58 +147,59 @@ def judged_section(decoded_all: DataFrame, columns: list[tuple[str, str, str]])
     return judged.select(*keep[:-1], *[name for _fid, name, _t in columns], reject.alias("reject"))
 
 
-def write_section_tables(spark: SparkSession, folder: str, out: str) -> None:
-    """Write one Parquet table per section under ``out``, partitioned by season, plus a quarantine.
+class SectionWarehouse:
+    """One typed table per section and a quarantine of refused lines, partitioned by season.
 
-    The tables are rebuilt from each file's newest delivery, so a later
-    delivery replaces the rows of an earlier one: each season partition
-    present in the input is overwritten (dynamic partition overwrite).
+    A load adds the deliveries that are newer than those held.  Reading keeps the rows of each file's newest delivery,
+    so that delivery replaces the file's earlier rows and refused lines, even if all its lines are refused.
     """
-    layouts = section_table_columns(spark, folder)
-    lines = section_lines_of(read_table(spark, folder, "section_lines"), SECTIONS)
-    # Decode every section's current lines once, then type each section from the checkpoint.
-    framed = with_frame(lines).withColumn("fields", F.col("frame.fields")).checkpoint()
-    rejected = []
-    for section in SECTIONS:
-        judged = judged_section(framed.where(F.col("section") == section), layouts[section])
-        accepted = judged.where(F.col("reject").isNull()).drop("reject")
-        rebalanced(accepted, ["season"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(
-            f"{out}/{section}"
-        )
-        rejected.append(
-            judged.where(F.col("reject").isNotNull())
-            .select("file_path", "line_no", "file_mtime", "season", "reject")
-            .withColumn("section", F.lit(section))
+
+    def __init__(self, spark: SparkSession, root: str, layouts: dict[str, list[tuple[str, str, str]]]):
+        self._spark, self._tables, self._layouts = spark, CommittedTables(spark, root), layouts
+
+    def load(self, lines: DataFrame) -> None:
+        lines, held = section_lines_of(lines, SECTIONS), self._newest()
+        if held is not None:
+            held = held.withColumnRenamed("file_mtime", "held")
+            lines = lines.join(held, "file_path", "left").where(F.col("held").isNull() | (F.col("file_mtime") > F.col("held"))).drop("held")
+        # Lines are decoded once; each section then reads only its own part.
+        framed = stage_by(self._spark, with_frame(lines).drop("value"), "section", new_work_dir(self._spark, "decoded_sections"))
+        tables, refused = {"files": framed.select("file_path", "file_mtime").distinct()}, None
+        for section in SECTIONS:
+            own = framed.where(F.col("section") == section).withColumn("fields", F.col("frame.fields"))
+            judged = judged_section(own, self._layouts[section])
+            tables[section] = judged.where(F.col("reject").isNull()).drop("reject")
+            rejects = judged.where(F.col("reject").isNotNull()).select(
+                F.lit(section).alias("section"), "file_path", "line_no", "file_mtime", "season", "reject"
+            )
+            refused = rejects if refused is None else refused.unionByName(rejects)
+        self._tables.commit(tables | {"quarantine": refused}, partition_by="season")
+
+    def _newest(self) -> DataFrame | None:
+        files = self._tables.read("files")
+        return None if files is None else files.groupBy("file_path").agg(F.max("file_mtime").alias("file_mtime"))
+
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a section, or of ``quarantine``."""
+        return self._tables.read(name).drop("version").join(self._newest(), ["file_path", "file_mtime"], "left_semi")
+
+    def summary(self) -> DataFrame:
+        """Rows written and lines quarantined per section and season."""
+        counts = self.read("quarantine").select("section", "season", F.lit(0).alias("written"), F.lit(1).alias("refused"))
+        for section in SECTIONS:
+            counts = counts.unionByName(
+                self.read(section).select(F.lit(section).alias("section"), "season", F.lit(1).alias("written"), F.lit(0).alias("refused"))
+            )
+        return counts.groupBy("section", "season").agg(
+            F.sum("written").alias("rows_written"), F.sum("refused").alias("lines_quarantined")
         )
-    # One quarantine write for every section.
-    quarantine = rejected[0]
-    for r in rejected[1:]:
-        quarantine = quarantine.unionByName(r)
-    write_quarantine(quarantine, f"{out}/quarantine")
 
 
 def section_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load every section into its own typed table; summarise rows written and lines quarantined."""
-    out = new_work_dir(spark, "section_warehouse")
-    write_section_tables(spark, folder, out)
-    written = []
-    for section in SECTIONS:
-        written.append(
-            spark.read.parquet(f"{out}/{section}").groupBy("season").count().withColumn("section", F.lit(section))
-        )
-    rows = written[0]
-    for w in written[1:]:
-        rows = rows.unionByName(w)
-    quarantined = spark.read.parquet(f"{out}/quarantine").groupBy("section", "season").count()
-    return (
-        rows.withColumnRenamed("count", "rows_written")
-        .join(quarantined.withColumnRenamed("count", "lines_quarantined"), ["section", "season"], "full")
-        .select(
-            "section", "season",
-            F.coalesce("rows_written", F.lit(0)).cast("bigint").alias("rows_written"),
-            F.coalesce("lines_quarantined", F.lit(0)).cast("bigint").alias("lines_quarantined"),
-        )
-    )
+    warehouse = SectionWarehouse(spark, new_work_dir(spark, "section_warehouse"), section_table_columns(spark, folder))
+    warehouse.load(read_table(spark, folder, "section_lines"))
+    return warehouse.summary()
 
 
 def roster_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from stackline.functions.framing import OK, dialect_by_extension
 from stackline.functions.values import parse_int
 from stackline.operators.conform import conform
 from stackline.operators.records import field, season_lines_of, well_formed, with_frame
-from stackline.plans.warehouse import append_parquet, create_external_table, spark_ddl, stage_by
+from stackline.plans.warehouse import append_parquet, create_external_table, spark_ddl, stage_by, write_quarantine
 from stackline.session import new_work_dir
 from stackline.sources.specs import TableSpec, load_spec
 from stackline.sources.tables import read_table
@@ -83,13 +83,9 @@ def stacked_dialect_scan(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("file_path", "file_mtime", "line_no", "fields")
 
 
-def required_fields(lines: DataFrame, specs: dict[str, TableSpec]) -> tuple[DataFrame, DataFrame]:
-    """Project each spec's field ids as text in spec order (no trim, no cast).
-
-    Returns ``(rows, missing)``: the records that hold every listed id, and a
-    report of the others with the first missing id.
-    """
-    outs, reports = [], []
+def required_fields(lines: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
+    """Each spec's field ids as text in spec order (no trim, no cast), and ``missing_id``: the first one a record lacks."""
+    out = None
     for ext, spec in specs.items():
         cols = [c for c in spec.columns if c.source_kind == "field_id"]
         decoded = well_formed(lines.where(F.col("file_path").endswith(ext)), spec.dialect)
@@ -100,16 +96,21 @@ def required_fields(lines: DataFrame, specs: dict[str, TableSpec]) -> tuple[Data
             "file_path", "line_no", *[F.col("fields")[c.source].alias(c.name) for c in cols],
             first_missing.alias("missing_id"),
         )
-        outs.append(projected.where(F.col("missing_id").isNull()).drop("missing_id"))
-        reports.append(projected.where(F.col("missing_id").isNotNull()).select("file_path", "line_no", "missing_id"))
-    return outs[0].unionByName(outs[1]), reports[0].unionByName(reports[1])
+        out = projected if out is None else out.unionByName(projected)
+    return out
 
 
-def project_required_fields(spark: SparkSession, folder: str) -> DataFrame:
-    specs = season_specs(spark, folder)
+def project_required_fields(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    """The current records that hold every id of their spec, as text.
+
+    The others are written to folder ``report`` (a fresh one by default) as ``file_path, line_no, missing_id``.
+    """
+    report = report or new_work_dir(spark, "missing_ids")
     lines = season_lines_of(read_table(spark, folder, "season_lines"))
-    rows, _missing = required_fields(lines, specs)
-    return rows
+    projected = required_fields(lines, season_specs(spark, folder)).checkpoint()
+    missing = F.col("missing_id").isNotNull()
+    write_quarantine(projected.where(missing).select("file_path", "line_no", "missing_id"), report)
+    return projected.where(~missing).drop("missing_id")
 
 
 def load_and_query_job(spark: SparkSession, folder: str) -> DataFrame:

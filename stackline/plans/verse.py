@@ -83,3 +83,13 @@ def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     return per_file.groupBy("file_path").agg(
         F.coalesce(F.approx_count_distinct("word", 0.01), F.lit(0)).cast("bigint").alias("distinct_words")
     )
+
+
+def verse_tf_idf(spark: SparkSession, folder: str) -> DataFrame:
+    """How characteristic each word is of each file: its count there times ln(files / files with the word)."""
+    lines = read_table(spark, folder, "verse_lines")
+    files = lines.agg(F.count_distinct("file_path")).first()[0]
+    counts = verse_words(lines).groupBy("file_path", "word").agg(F.count("*").alias("n"))
+    spread = counts.groupBy("word").agg(F.count("*").alias("files"))
+    score = F.col("n") * F.log(F.lit(float(files)) / F.col("files"))
+    return counts.join(spread, "word").select("file_path", "word", "n", score.alias("score"))

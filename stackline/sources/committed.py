@@ -45,12 +45,16 @@ class CommittedTables:
         versions = F.create_map(*(F.lit(x) for c in commits for x in (c["part"], c["version"])))
         return rows.withColumn("version", versions[F.col("part")]).drop("part")
 
-    def commit(self, tables: dict[str, DataFrame], base: bool = False) -> int:
-        """Add rows to all ``tables`` at once.  With ``base``, they replace everything that was committed before."""
+    def commit(self, tables: dict[str, DataFrame], base: bool = False, partition_by: str | None = None) -> int:
+        """Add rows to all ``tables`` at once.  With ``base``, they replace everything that was committed before.
+
+        Tables that have the column ``partition_by`` are partitioned by it.
+        """
         version = max((c["version"] for c in self._commits()), default=0) + 1
         part = f"p{uuid.uuid4().hex}"
         for name, rows in tables.items():
-            rows.hint("rebalance").write.parquet(f"{self.root}/{name}/part={part}")
+            by = [partition_by] if partition_by in rows.columns else []
+            rows.hint("rebalance", *by).write.partitionBy(*by).parquet(f"{self.root}/{name}/part={part}")
         schemas = json.dumps({name: rows.schema.jsonValue() for name, rows in tables.items()})
         listed = self.spark.createDataFrame([(version, part, base, schemas)], self._LIST)
         listed.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")

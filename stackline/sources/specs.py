@@ -12,12 +12,15 @@ A spec comes in one of four shapes:
 :func:`spec_columns` normalises every spec of a spec table into one row per
 column, in Spark.  A column is nullable only when ``nullable`` is exactly the
 text ``True`` (JSON ``true`` means not nullable).  A named parameter wins over
-an id or a position.  Jobs then :func:`load_spec` one spec's few rows as
-configuration.
+an id or a position.  A nested spec may name its key columns in ``keyfields``.
+
+A job takes one spec as configuration: :func:`load_spec` finds it in a spec
+table, :func:`read_spec` takes it as a file, JSON text or parsed JSON.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +33,7 @@ from stackline.sources.tables import read_table
 STACKED_TYPE = "StackedFieldSpecification"
 
 _NESTED = (
-    "struct<parser:struct<type:string,field_count:string,field_id_size:string,field_length_size:string,"
+    "struct<keyfields:array<string>,parser:struct<type:string,field_count:string,field_id_size:string,field_length_size:string,"
     "record_start_char:string,record_end_char:string>,"
     "fields:array<struct<name:string,dt:string,nullable:string,parsing:struct<param:string,field_id:string>>>>"
 )
@@ -113,6 +116,7 @@ def spec_parsers(specs: DataFrame) -> DataFrame:
         p["field_length_size"].cast("int").alias("length_width"),
         p["record_start_char"].alias("start"),
         p["record_end_char"].alias("end"),
+        nested["keyfields"].alias("key_fields"),
     )
 
 
@@ -133,6 +137,7 @@ class TableSpec:
     format: str
     dialect: Dialect | None
     columns: list[SpecColumn] = field(default_factory=list)
+    key_fields: list[str] = field(default_factory=list)
 
     def section(self, name: str) -> list[SpecColumn]:
         return [c for c in self.columns if c.section == name]
@@ -140,34 +145,42 @@ class TableSpec:
     def params(self) -> list[str]:
         return [c.source for c in self.columns if c.source_kind == "param"]
 
+    def keys(self) -> list[str]:
+        """The names of the key columns: ``keyfields``, or the first column without them."""
+        return self.key_fields or [c.name for c in self.columns[:1]]
+
 
-_LOADED: dict[tuple[str, str], TableSpec] = {}
+def spec_text(spark: SparkSession, folder: str, spec_path: str) -> str:
+    """The JSON text of one spec of the ``layout_specs`` table of ``folder``."""
+    found = read_table(spark, folder, "layout_specs").where(F.col("spec_path") == spec_path).select("content").first()
+    if found is None:
+        raise KeyError(f"no spec {spec_path!r} in layout_specs")
+    return found["content"]
 
 
 def load_spec(spark: SparkSession, folder: str, spec_path: str) -> TableSpec:
-    """Read one spec from the ``layout_specs`` table of ``folder`` as job configuration.
+    """One spec of the ``layout_specs`` table of ``folder``, as it stands now."""
+    return _parsed(spark, spec_path, spec_text(spark, folder, spec_path))
 
-    A spec is configuration: it is read once per folder and kept for the
-    rest of the session.
-    """
-    key = (folder, spec_path)
-    if key not in _LOADED:
-        _LOADED[key] = _read_spec(spark, folder, spec_path)
-    return _LOADED[key]
 
+def read_spec(spark: SparkSession, spec: str | dict | list) -> TableSpec:
+    """A spec given as parsed JSON, as JSON text (starting with ``{`` or ``[``), or as the path of a JSON file."""
+    if not isinstance(spec, str):
+        return _parsed(spark, "", json.dumps(spec))
+    if spec.lstrip()[:1] in ("{", "["):
+        return _parsed(spark, "", spec)
+    return _parsed(spark, spec, spark.read.text(spec, wholetext=True).first()["value"])
 
-def _read_spec(spark: SparkSession, folder: str, spec_path: str) -> TableSpec:
-    specs = read_table(spark, folder, "layout_specs").where(F.col("spec_path") == spec_path)
-    parser = spec_parsers(specs).collect()
-    if not parser:
-        raise KeyError(f"no spec {spec_path!r} in layout_specs")
-    p = parser[0]
+
+def _parsed(spark: SparkSession, spec_path: str, content: str) -> TableSpec:
+    specs = spark.range(1).select(F.lit(spec_path).alias("spec_path"), F.lit(content).alias("content"))
+    p = spec_parsers(specs).first()
     dialect = None
     if p["format"] == "stacked":
         dialect = Dialect(p["id_width"], p["length_width"], p["start"], p["end"])
-    rows = spec_columns(specs).orderBy("section", "position").collect()
+    rows = spec_columns(specs).collect()
     cols = [
         SpecColumn(r["section"], r["position"], r["name"], r["data_type"], r["nullable"], r["source_kind"], r["source"])
-        for r in rows
+        for r in sorted(rows, key=lambda r: (r["section"], r["position"]))
     ]
-    return TableSpec(spec_path, p["format"], dialect, cols)
+    return TableSpec(spec_path, p["format"], dialect, cols, p["key_fields"] or [])

@@ -16,8 +16,12 @@ from stackline.sources.specs import TableSpec
 LINE_SCHEMA = "file_path string, file_mtime timestamp_ntz, line_no int, value string"
 
 
-def _stream(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+#: About how many bytes of landed files one micro-batch takes.
+BATCH_BYTES = 1 << 30
+
+
+def _stream(spark: SparkSession, landing: str, batch_bytes: int) -> DataFrame:
+    return spark.readStream.schema(LINE_SCHEMA).option("maxBytesPerTrigger", batch_bytes).parquet(landing)
 
 
 def _batch_writer(out: str):
@@ -30,7 +34,7 @@ def _batch_writer(out: str):
     return write
 
 
-def run_word_count(spark: SparkSession, landing: str, checkpoint: str, out: str, files_per_batch: int = 1) -> None:
+def run_word_count(spark: SparkSession, landing: str, checkpoint: str, out: str, batch_bytes: int = BATCH_BYTES) -> None:
     """Keep running word counts over landing verse lines.
 
     The counts live in the stream's state store under ``checkpoint``, so a
@@ -40,7 +44,7 @@ def run_word_count(spark: SparkSession, landing: str, checkpoint: str, out: str,
     word's newest row.
     """
     counts = (
-        _stream(spark, landing, files_per_batch)
+        _stream(spark, landing, batch_bytes)
         .select(F.explode(words(F.col("value"))).alias("word"))
         .groupBy("word")
         .agg(F.count("*").alias("n"))
@@ -64,12 +68,12 @@ def latest_word_counts(spark: SparkSession, out: str) -> DataFrame:
 
 def run_call_ingest(
     spark: SparkSession, landing: str, spec: TableSpec, checkpoint: str, table: str, quarantine: str,
-    files_per_batch: int = 1,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Type call lines as they land; accepted rows go to ``table`` and refused ones to ``quarantine``."""
     parts = call_file_parts(F.col("file_path"))
     lines = (
-        _stream(spark, landing, files_per_batch)
+        _stream(spark, landing, batch_bytes)
         .where(F.col("line_no") > 1)
         .select("file_path", "line_no", parts["county"].alias("county"), parts["state"].alias("state"),
                 split_fields(F.col("value")).alias("values"))
@@ -93,7 +97,7 @@ def run_call_ingest(
 
 def run_section_upsert(
     spark: SparkSession, landing: str, columns: list[tuple[str, str, str]], checkpoint: str, table: str,
-    section: str = "all_skaters", files_per_batch: int = 1,
+    section: str = "all_skaters", batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Type skater lines as deliveries land, appending each batch once (merge on read).
 
@@ -104,7 +108,7 @@ def run_section_upsert(
     """
     parts = section_file_parts(F.col("file_path"))
     lines = (
-        _stream(spark, landing, files_per_batch)
+        _stream(spark, landing, batch_bytes)
         .where(F.col("file_path").endswith(f"-{section}.mpac") | F.col("file_path").endswith(f"-{section}.lgc"))
         .select("*", *[parts[k].alias(k) for k in ("league", "team", "season", "section")])
         .where(F.col("section") == section)

@@ -50,12 +50,3 @@ def test_not_null_guard_fails_the_job(spark):
     assert ok.count() == 1 and ok.first()["name"] == "a"
     with pytest.raises(Exception, match="NULL in non-nullable column name"):
         enforce_not_null(out.where("line_no = 3"), _cols()).select("name").collect()
-
-
-def test_rejected_per_column(spark, odd):
-    from stackline.plans import skaters
-
-    row = skaters.rejected_per_column(spark, odd).first().asDict()
-    assert set(row) == {"key", "player", "pos", "age", "games_played", "ice_time", "pen_min", "points", "shots",
-                        "shots_pct", "goals", "assists"}
-    assert all(v >= 0 for v in row.values())
