@@ -17,7 +17,7 @@ from stackline.sources.specs import TableSpec, read_spec, spec_text
 
 def load_files(
     spark: SparkSession,
-    spec: str | dict | list,
+    spec: TableSpec | str | dict | list,
     input_path: str,
     output: str,
     params: dict[str, object] | None = None,
@@ -28,7 +28,7 @@ def load_files(
 ) -> None:
     """Append the typed records of all files under ``input_path`` (a file, folder or glob) to the Parquet folder ``output``.
 
-    ``spec`` is a JSON file, JSON text or parsed JSON; ``params`` gives the values of its parameters.  Lines equal to
+    ``spec`` is a JSON file, JSON text, parsed JSON or a spec read before; ``params`` gives the values of its parameters.  Lines equal to
     ``header`` are skipped.  A missing id or an empty number is NULL in a nullable column.  In any other column it
     rejects the line, or, with ``fail_on_null``, stops the load, as an empty text then does too.  Rejected lines go to
     the folder ``quarantine``, if there is one, with the reason.

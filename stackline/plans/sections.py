@@ -16,7 +16,6 @@ from stackline.functions.paths import section_file_parts
 from stackline.functions.values import DECIMAL_PATTERN, INT_PATTERN, blank_to_null, is_bad, parse_as, parse_int
 from stackline.operators.conform import conform
 from stackline.operators.records import field, season_lines_of, section_lines_of, well_formed, with_frame
-from stackline.plans.warehouse import stage_by
 from stackline.session import new_work_dir
 from stackline.sources.committed import CommittedTables
 from stackline.sources.specs import SpecColumn, load_spec, spec_columns
@@ -148,52 +147,56 @@ def judged_section(decoded_all: DataFrame, columns: list[tuple[str, str, str]])
 
 
 class SectionWarehouse:
-    """One typed table per section and a quarantine of refused lines, partitioned by season.
+    """One typed table per section, partitioned by season, with refused lines and their reason in partitions of their own.
 
     A load adds the deliveries that are newer than those held.  Reading keeps the rows of each file's newest delivery,
     so that delivery replaces the file's earlier rows and refused lines, even if all its lines are refused.
     """
 
     def __init__(self, spark: SparkSession, root: str, layouts: dict[str, list[tuple[str, str, str]]]):
-        self._spark, self._tables, self._layouts = spark, CommittedTables(spark, root), layouts
+        self._tables, self._layouts = CommittedTables(spark, root), layouts
 
     def load(self, lines: DataFrame) -> None:
         lines, held = section_lines_of(lines, SECTIONS), self._newest()
         if held is not None:
             held = held.withColumnRenamed("file_mtime", "held")
             lines = lines.join(held, "file_path", "left").where(F.col("held").isNull() | (F.col("file_mtime") > F.col("held"))).drop("held")
-        # Lines are decoded once; each section then reads only its own part.
-        framed = stage_by(self._spark, with_frame(lines).drop("value"), "section", new_work_dir(self._spark, "decoded_sections"))
-        tables, refused = {"files": framed.select("file_path", "file_mtime").distinct()}, None
+        # Lines are decoded once, and each section's are typed once.
+        framed = with_frame(lines).drop("value").checkpoint()
+        tables = {"files": framed.select("file_path", "file_mtime").distinct()}
         for section in SECTIONS:
             own = framed.where(F.col("section") == section).withColumn("fields", F.col("frame.fields"))
-            judged = judged_section(own, self._layouts[section])
-            tables[section] = judged.where(F.col("reject").isNull()).drop("reject")
-            rejects = judged.where(F.col("reject").isNotNull()).select(
-                F.lit(section).alias("section"), "file_path", "line_no", "file_mtime", "season", "reject"
-            )
-            refused = rejects if refused is None else refused.unionByName(rejects)
-        self._tables.commit(tables | {"quarantine": refused}, partition_by="season")
+            tables[section] = judged_section(own, self._layouts[section]).withColumn("refused", F.col("reject").isNotNull())
+        self._tables.commit(tables, partition_by=["refused", "season"])
 
     def _newest(self) -> DataFrame | None:
         files = self._tables.read("files")
         return None if files is None else files.groupBy("file_path").agg(F.max("file_mtime").alias("file_mtime"))
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a section, or of ``quarantine``."""
-        return self._tables.read(name).drop("version").join(self._newest(), ["file_path", "file_mtime"], "left_semi")
+    def _current(self, section: str) -> DataFrame:
+        return self._tables.read(section).drop("version").join(self._newest(), ["file_path", "file_mtime"], "left_semi")
+
+    def read(self, section: str) -> DataFrame:
+        """The accepted rows of a section."""
+        return self._current(section).where(~F.col("refused")).drop("refused", "reject")
+
+    def quarantine(self) -> DataFrame:
+        """The refused lines of all sections, with the reason."""
+        return self._all("file_path", "line_no", "file_mtime", "season", "reject").where(F.col("refused")).drop("refused")
 
     def summary(self) -> DataFrame:
         """Rows written and lines quarantined per section and season."""
-        counts = self.read("quarantine").select("section", "season", F.lit(0).alias("written"), F.lit(1).alias("refused"))
-        for section in SECTIONS:
-            counts = counts.unionByName(
-                self.read(section).select(F.lit(section).alias("section"), "season", F.lit(1).alias("written"), F.lit(0).alias("refused"))
-            )
-        return counts.groupBy("section", "season").agg(
-            F.sum("written").alias("rows_written"), F.sum("refused").alias("lines_quarantined")
+        return self._all("season").groupBy("section", "season").agg(
+            F.count_if(~F.col("refused")).alias("rows_written"), F.count_if("refused").alias("lines_quarantined")
         )
 
+    def _all(self, *columns: str) -> DataFrame:
+        out = None
+        for section in SECTIONS:
+            own = self._current(section).select(F.lit(section).alias("section"), "refused", *columns)
+            out = own if out is None else out.unionByName(own)
+        return out
+
 
 def section_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load every section into its own typed table; summarise rows written and lines quarantined."""

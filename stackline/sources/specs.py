@@ -163,8 +163,13 @@ def load_spec(spark: SparkSession, folder: str, spec_path: str) -> TableSpec:
     return _parsed(spark, spec_path, spec_text(spark, folder, spec_path))
 
 
-def read_spec(spark: SparkSession, spec: str | dict | list) -> TableSpec:
-    """A spec given as parsed JSON, as JSON text (starting with ``{`` or ``[``), or as the path of a JSON file."""
+def read_spec(spark: SparkSession, spec: TableSpec | str | dict | list) -> TableSpec:
+    """A spec given as parsed JSON, as JSON text (starting with ``{`` or ``[``), or as the path of a JSON file.
+
+    A spec that was read before is returned as it is.
+    """
+    if isinstance(spec, TableSpec):
+        return spec
     if not isinstance(spec, str):
         return _parsed(spark, "", json.dumps(spec))
     if spec.lstrip()[:1] in ("{", "["):

@@ -42,14 +42,14 @@ def test_later_deliveries_replace_a_files_rows(spark, odd, tmp_path):
         names = [name for _, name, _ in layouts[section]]
         got = warehouse.read(section).select("file_path", "line_no", *names).collect()
         assert len(got) == len(rows[section]) and {tuple(r)[:2]: tuple(r)[2:] for r in got} == rows[section]
-    refused = warehouse.read("quarantine").count()
+    refused = warehouse.quarantine().count()
 
     # A made-up later delivery without one sound line takes all the file's rows away.
     path = next(iter(rows["all_goalies"]))[0]
     bad = lines.where(F.col("file_path") == path).limit(1).select(
         "file_path", F.lit("2100-01-01 00:00:00").cast(lines.schema["file_mtime"].dataType).alias("file_mtime"), F.lit(1).alias("line_no"), F.lit("broken").alias("value"))
-    was_refused = warehouse.read("quarantine").where(F.col("file_path") == path).count()
+    was_refused = warehouse.quarantine().where(F.col("file_path") == path).count()
     warehouse.load(bad)
     left = {(r["file_path"], r["line_no"]) for r in warehouse.read("all_goalies").collect()}
     assert left == {k for k in rows["all_goalies"] if k[0] != path}
-    assert warehouse.read("quarantine").count() == refused - was_refused + 1
+    assert warehouse.quarantine().count() == refused - was_refused + 1
