@@ -10,7 +10,7 @@ def _plan(df) -> str:
 def test_section_filter_reaches_the_scan(spark, odd):
     from stackline.plans import skaters
 
-    plan = _plan(skaters.typed_cast(spark, odd))
+    plan = _plan(skaters.decoded_section(spark, odd, skaters.REGULAR))
     assert "StringEndsWith(file_path,-all_skaters.mpac)" in plan
     # One Python evaluation: the record decoder.
     assert plan.count("ArrowEvalPython") == 1
