@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence."""
-    return packing.pack_documents(docs)
+    """Give every piece of every document, with its token ids, its place in a sequence."""
+    return packing.pack_documents(docs, keep_ids=True)
 
 
 STAGES = [

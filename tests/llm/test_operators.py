@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from stackline.llm import language, language_model, licenses, mixing, near_text, near_vectors, packing, personal_data, quality, toxicity
 from stackline.sources.tables import read_table
 
@@ -187,6 +188,12 @@ def test_packed_sequences_hold_all_tokens(spark, texts):
         assert all(o == sum(n for _, n in places[:k]) for k, (o, _) in enumerate(places)) and sum(n for _, n in places) <= 64
 
 
+def test_pipeline_ends_in_token_ids(spark, texts):
+    rows = corpus_pipeline.pack_sequences(spark, frame(spark, texts), "").collect()
+    assert len({r["doc_id"] for r in rows}) == len(texts)
+    assert all(len(r["ids"]) == r["length"] and zlib.crc32(np.array(r["ids"], "<u4").tobytes()) == r["ids_crc32"] for r in rows)
+
+
 def test_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(30, 16))
