@@ -28,28 +28,41 @@ _SPACE = " \t\n\v\f\r"
 class CompressionBands:
     """Limits of compressed size over size.
 
-    ``bands``: (bytes from which it holds, least ratio, greatest ratio).  Short texts carry the
-    format's own bytes, so their ratios lie higher.  Random text of 64 letters comes to 0.75.  Whole texts shorter than the first band pass.
+    ``bands``: (bytes from which it holds, least ratio, greatest ratio of ASCII text, greatest ratio of other text).  Short
+    texts carry the format's own bytes, so their ratios lie higher.  Encoded data and keys are ASCII: random text of 64
+    letters falls from 1.02 at 120 bytes to 0.83 at 500 and 0.75 at 2,000, and each limit lies below what it reaches at the
+    end of the band.  Short prose of many letters, such as Korean, compresses as little, so other text has wider limits.
+    Whole texts shorter than the first band pass.
     """
 
-    bands: tuple[tuple[int, float, float], ...] = (
-        (100, 0.35, 1.30),
-        (200, 0.35, 1.00),
-        (500, 0.30, 0.85),
-        (2_000, 0.25, 0.72),
-        (8_000, 0.20, 0.70),
-        (32_000, 0.15, 0.70),
+    bands: tuple[tuple[int, float, float, float], ...] = (
+        (100, 0.35, 1.00, 1.30),
+        (120, 0.35, 0.96, 1.30),
+        (150, 0.35, 0.92, 1.30),
+        (200, 0.35, 0.88, 1.00),
+        (300, 0.35, 0.84, 1.00),
+        (400, 0.35, 0.81, 1.00),
+        (500, 0.30, 0.78, 0.85),
+        (700, 0.30, 0.76, 0.85),
+        (1_000, 0.30, 0.72, 0.85),
+        (2_000, 0.25, 0.72, 0.72),
+        (8_000, 0.20, 0.70, 0.70),
+        (32_000, 0.15, 0.70, 0.70),
     )
+    #: Text with a smaller share of other bytes than this counts as ASCII.
+    other_bytes: float = 0.1
     chunk_bytes: int = 4_096
     most_bad_chunks: float = 0.25
     level: int = 3
     min_words: int = 10
     most_repeated_percent: int = 20
 
-    def passes(self, size: np.ndarray, ratio: np.ndarray) -> np.ndarray:
+    def passes(self, size: np.ndarray, ratio: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Whether texts of ``size`` bytes, ``other`` of them not ASCII, compress like prose."""
         low, high = np.zeros(len(size)), np.full(len(size), np.inf)
-        for least, a, b in self.bands:
-            low, high = np.where(size >= least, a, low), np.where(size >= least, b, high)
+        plain = other < self.other_bytes * size
+        for least, a, b, c in self.bands:
+            low, high = np.where(size >= least, a, low), np.where(size >= least, np.where(plain, b, c), high)
         return (ratio >= low) & (ratio <= high)
 
 
@@ -61,6 +74,7 @@ def measure(texts: pa.Array, rules: CompressionBands) -> dict[str, np.ndarray]:
     n_repeat = _repeated_words(words)
     compress = zstandard.ZstdCompressor(level=rules.level).compress
     whole, bad = np.ones(words.n_texts), np.zeros(words.n_texts)
+    other = words.per_text(raw >= 0x80)
     data = memoryview(raw)
     for i in np.flatnonzero(size):
         whole[i] = len(compress(data[at[i] : at[i + 1]])) / size[i]
@@ -69,7 +83,8 @@ def measure(texts: pa.Array, rules: CompressionBands) -> dict[str, np.ndarray]:
         if len(cuts) > 1:
             cuts = np.minimum(cuts, at[i + 1] - rules.chunk_bytes)
             ratios = np.array([len(compress(data[a : a + rules.chunk_bytes])) for a in cuts]) / rules.chunk_bytes
-            bad[i] = 1 - rules.passes(np.full(len(cuts), rules.chunk_bytes), ratios).mean()
+            others = np.array([np.count_nonzero(raw[a : a + rules.chunk_bytes] >= 0x80) for a in cuts])
+            bad[i] = 1 - rules.passes(np.full(len(cuts), rules.chunk_bytes), ratios, others).mean()
     lines = ([x for x in t.split("\n") if x.strip(_SPACE)] if t and "\n" in t else () for t in texts.to_pylist())
     base_failed = (words.counts < rules.min_words) | (100 * n_repeat > rules.most_repeated_percent * words.counts)
     return {
@@ -79,7 +94,7 @@ def measure(texts: pa.Array, rules: CompressionBands) -> dict[str, np.ndarray]:
         "n_dup_lines": np.fromiter((len(x) - len(set(x)) for x in lines), np.int64, words.n_texts),
         "n_repeat_words": n_repeat,
         "base_failed": base_failed,
-        "kept": ~base_failed & rules.passes(size, whole) & (bad <= rules.most_bad_chunks),
+        "kept": ~base_failed & rules.passes(size, whole, other) & (bad <= rules.most_bad_chunks),
         "ratio": whole,
         "bad_chunks": bad,
     }

@@ -83,6 +83,25 @@ def test_compression_rejects_noise_and_keeps_prose(spark, data_root):
     assert [r["doc_id"] for r in quality.keep_prose(docs).collect()] == [2]
 
 
+def test_short_noise_is_dropped_and_short_prose_stays(spark):
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    rng = random.Random(8)
+    sizes = [120, 150, 199, 299, 300, 499, 600, 999, 1_000, 1_900]
+    # Made-up noise, in words of eight letters.
+    noise = [" ".join("".join(rng.choices(letters, k=8)) for _ in range(n // 9 + 1))[:n] for n in sizes]
+    prose = [
+        "All human beings are born free and equal in dignity and rights. They are endowed with reason and conscience and should act towards one another in a spirit of brotherhood.",
+        "Alle Menschen sind frei und gleich an Würde und Rechten geboren. Sie sind mit Vernunft und Gewissen begabt und sollen einander im Geist der Brüderlichkeit begegnen.",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью и должны поступать в отношении друг друга в духе братства.",
+        "Όλοι οι άνθρωποι γεννιούνται ελεύθεροι και ίσοι στην αξιοπρέπεια και τα δικαιώματα. Είναι προικισμένοι με λογική και συνείδηση, και οφείλουν να συμπεριφέρονται μεταξύ τους με πνεύμα αδελφοσύνης.",
+        "يولد جميع الناس أحرارا متساوين في الكرامة والحقوق. وقد وهبوا عقلا وضميرا وعليهم أن يعامل بعضهم بعضا بروح الإخاء.",
+        "सभी मनुष्यों को गौरव और अधिकारों के मामले में जन्मजात स्वतन्त्रता और समानता प्राप्त है। उन्हें बुद्धि और अन्तरात्मा की देन प्राप्त है और परस्पर उन्हें भाईचारे के भाव से बर्ताव करना चाहिए।",
+        "모든 인간은 태어날 때부터 자유로우며 그 존엄과 권리에 있어 동등하다. 인간은 천부적으로 이성과 양심을 부여받았으며 서로 형제애의 정신으로 행동하여야 한다.",
+    ]
+    docs = frame(spark, list(enumerate(noise + prose)))
+    assert sorted(r["doc_id"] for r in quality.keep_prose(docs).collect()) == list(range(len(noise), len(noise + prose)))
+
+
 def test_exact_spans_equal_plain_patterns():
     rng = random.Random(1)
     for _ in range(20_000):
