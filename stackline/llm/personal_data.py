@@ -2,10 +2,11 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers have formats that decide alone.  Other strings that
 may identify or give access to somebody (keys, passwords, account and identity numbers) have none.  For these, several
-simple labelers vote on every token with a digit: its shape, words before it from a gazetteer, its surroundings, its
+simple labelers vote on every token with a digit, every account number in groups and every token given for a cue word
+(``password=...``): its shape, words before it from a gazetteer, its surroundings, its
 mix of characters and its length.  No vote is trusted as such.  Expectation-maximisation over the counts of all vote
 patterns in the corpus estimates how reliable each labeler is, and a logistic classifier learns from the resulting
-probabilities.  The number of patterns is fixed by the labelers, so the driver sees a small table at any corpus size.
+probabilities.  Bank account numbers with right check digits need no vote.  The number of patterns is fixed by the labelers, so the driver sees a small table at any corpus size.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+(?:-[A-Za-z0-9]++)*+")
+# An international bank account number as it is printed, in groups of four.
+_GROUPED = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,4})?(?![A-Za-z0-9])")
+_GIVEN = re.compile(r"[=:][ \"']*+([^\s\"'<>,;]++)")
 #: Least characters of a candidate.
 SHORTEST = 7
 #: Least probability of a span that the model adds: where the labelers say little, text stays as it is.
@@ -46,8 +50,11 @@ _SHAPES = re.compile(
     r"|[0-9]{3}-[0-9]{2}-[0-9]{4}"  # social security number
     r"|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}"  # international bank account number
 )
+_ACCOUNT = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
 #: Words that announce such a string, and words that announce a harmless one.
 _CUES = frozenset("password passwd pwd passcode pin secret token key apikey credential login account iban ssn passport licence license id tel phone mobile".split())
+#: Cue words after which a string without a digit is one too.  ``License: Creative Commons`` gives nothing away.
+_ACCESS = frozenset("password passwd pwd passcode secret token apikey credential".split())
 _HARMLESS = frozenset("version release page figure table chapter section isbn issn order part model item line year no commit build".split())
 _WORD_BEFORE = re.compile(r"([A-Za-z]+)[^A-Za-z]*$")
 
@@ -87,23 +94,53 @@ def exact_spans(text: str) -> list[Span]:
     return spans
 
 
-def candidates(text: str, taken: list[Span]) -> Iterator[tuple[Span, tuple[int, ...]]]:
-    """Tokens with a digit outside ``taken``, with the labelers' votes: 1 personal, 0 no opinion, -1 harmless."""
-    if not _DIGIT.search(text):
-        return
+def _is_account(token: str) -> bool:
+    """Whether ``token`` is a bank account number, in groups or not, whose check digits are right."""
+    number = token.replace(" ", "")
+    return bool(_ACCOUNT.fullmatch(number)) and int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1
+
+
+def _account_end(text: str, a: int, b: int) -> int:
+    """Where the account number from ``a`` ends: the last group up to ``b`` with which its check digits are right, else ``b``."""
+    end = b
+    while end - a > SHORTEST:
+        if _is_account(text[a:end]):
+            return end
+        end = text.rfind(" ", a, end)
+    return b
+
+
+def _word_before(before: str) -> str:
+    word = _WORD_BEFORE.search(before)
+    return word[1].lower() if word else ""
+
+
+def _places(text: str, taken: list[Span]) -> list[tuple[int, int]]:
+    """Where the candidates stand, in order; only account numbers in groups may hold a span of ``taken``."""
+    given = []
+    for m in _GIVEN.finditer(text):
+        token = m[1].rstrip(".)")
+        if len(token) >= SHORTEST and not _DIGIT.search(token) and _word_before(text[max(0, m.start() - 24) : m.start()]) in _ACCESS:
+            given.append((m.start(1), m.start(1) + len(token)))
+    if not given and not _DIGIT.search(text):
+        return []
+    found = sorted(given + [m.span() for m in _CANDIDATE.finditer(text) if m.end() - m.start() >= SHORTEST])
     held = sorted((a, b) for _, a, b in taken)
-    k = 0
-    for m in _CANDIDATE.finditer(text):
-        a, b = m.span()
-        if b - a < SHORTEST:
-            continue
+    free, k = [], 0
+    for a, b in found:
         while k < len(held) and held[k][1] <= a:
             k += 1
-        if any(x < b and y > a for x, y in held[k : k + len(KINDS)]):
-            continue
-        token, before = m[0], text[max(0, a - 24) : a]
-        word = _WORD_BEFORE.search(before)
-        word = word[1].lower() if word else ""
+        if not any(x < b and y > a for x, y in held[k : k + len(KINDS)]):
+            free.append((a, b))
+    grouped = [(m.start(), _account_end(text, *m.span())) for m in _GROUPED.finditer(text)]
+    return sorted(free + [(a, b) for a, b in grouped if _SHAPES.fullmatch(text[a:b].replace(" ", ""))])
+
+
+def candidates(text: str, taken: list[Span]) -> Iterator[tuple[Span, tuple[int, ...]]]:
+    """Strings that may be personal, with the labelers' votes: 1 personal, 0 no opinion, -1 harmless."""
+    for a, b in _places(text, taken):
+        token, before = text[a:b].replace(" ", ""), text[max(0, a - 24) : a]
+        word = _word_before(before)
         near = before.rstrip(" \"'")[-1:]
         letters = sum(map(str.isalpha, token))
         switches = sum(x.isalpha() != y.isalpha() for x, y in zip(token, token[1:], strict=False))
@@ -111,8 +148,8 @@ def candidates(text: str, taken: list[Span]) -> Iterator[tuple[Span, tuple[int,
             1 if _SHAPES.fullmatch(token) else 0,
             1 if word in _CUES else -1 if word in _HARMLESS else 0,
             1 if near in ("=", ":") and near else -1 if near in ("/", "#", ".") and near else 0,
-            1 if switches >= 4 else -1 if switches <= 1 else 0,
-            1 if b - a >= 16 else -1 if b - a < 10 else 0,
+            1 if switches >= 4 else -1 if switches <= 1 and _DIGIT.search(token) else 0,
+            1 if len(token) >= 16 else -1 if len(token) < 10 else 0,
         )
         yield ("secret" if letters else "number", a, b), votes
 
@@ -188,7 +225,7 @@ def all_spans(text: str, model: SpanModel) -> tuple[list[Span], list[Span]]:
     if not found:
         return exact, []
     likely = model.probability(np.array([v for _, v in found])) >= LEAST_CHANCE
-    return exact, sorted(s for (s, _), yes in zip(found, likely, strict=True) if yes)
+    return exact, sorted(s for (s, _), yes in zip(found, likely, strict=True) if yes or _is_account(text[s[1] : s[2]]))
 
 
 def _joined(spans: list[Span]) -> str:

@@ -125,6 +125,20 @@ def test_personal_data_is_masked(spark):
     assert (masked[98], masked[99]) == (None, "nothing here")
 
 
+def test_grouped_accounts_and_plain_passwords_are_masked(spark):
+    # Invented keys and passwords, and account numbers from the format's public examples.
+    made = [(i, f"use password=a8f3{i:02}b7c9d1e2f4a6 in version 2024 today") for i in range(50)]
+    made += [
+        (90, "pay to DE89 3704 0044 0532 0130 00 today"), (91, "BE68 5390 0754 7034 THE END"), (92, "pay to DE89370400440532013000."),
+        (93, "my password=correcthorsebattery now"), (94, "License: Creative Commons"),
+    ]
+    docs = frame(spark, made)
+    masked = {r["doc_id"]: r["text"] for r in personal_data.redact(docs, personal_data.learn_spans(docs)).collect()}
+    assert [masked[i] for i in range(90, 95)] == [
+        "pay to <secret> today", "<secret> THE END", "pay to <secret>.", "my password=<secret> now", "License: Creative Commons",
+    ]
+
+
 def test_mix_meets_its_targets(spark, texts):
     docs = frame(spark, texts)
     rows = mixing.mix_sources(docs).select("row.*", F_size(), "source_size", "target", "copies").collect()
