@@ -84,37 +84,40 @@ def _summary(spec_path: str, source: str, loaded: DataFrame) -> DataFrame:
 
 
 def generic_spec_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Load every line table with each spec that describes it; one summary row per (spec, input)."""
+    """Load every line table with each spec of ``layout_specs`` that describes it; one summary row per (spec, input).
+
+    A section map describes its sections, and a spec by id that is named after a section describes that one and its
+    playoffs.  Other specs by id describe the season files of their dialect, specs by position the calls, the rest verse.
+    """
     # Each table's newest deliveries are selected once and shared by every spec that reads them.
     seasons = latest_deliveries(read_table(spark, folder, "season_lines")).checkpoint()
     season_year = season_file_parts(F.col("file_path"))["season"]
     sections = latest_deliveries(read_table(spark, folder, "section_lines")).checkpoint()
-    calls = read_table(spark, folder, "call_lines")
+    section_year = section_file_parts(F.col("file_path"))["season"]
     call_parts = call_file_parts(F.col("file_path"))
+    calls = read_table(spark, folder, "call_lines").select("*", call_parts["county"].alias("county"), call_parts["state"].alias("state"))
     verse = read_table(spark, folder, "verse_lines")
+    paths = read_table(spark, folder, "layout_specs").select("spec_path").distinct().orderBy("spec_path").collect()
+    specs = [load_spec(spark, folder, r["spec_path"]) for r in paths]
+    known = {c.section for spec in specs for c in spec.columns if c.section}
     out = []
-    for spec_path, ext in (("specs/season.json", ".mpac"), ("specs/season_legacy.json", ".lgc"),
-                           ("specs/season_flat.json", ".mpac")):
-        spec = load_spec(spark, folder, spec_path)
-        part = seasons.where(F.col("file_path").endswith(ext))
-        loaded = load_with_spec(part, spec, params={"year": season_year}, strict=True)
-        out.append(_summary(spec_path, f"season_lines *{ext}", loaded))
-    goalies = load_spec(spark, folder, "specs/all_goalies.json")
-    for section in ("all_goalies", "all_goalies_playoffs"):
-        part = sections.where(F.col("file_path").endswith(f"-{section}.mpac"))
-        loaded = load_with_spec(part, goalies, params={"year": section_file_parts(F.col("file_path"))["season"]})
-        out.append(_summary(goalies.spec_path, f"section_lines {section}", loaded))
-    maps = load_spec(spark, folder, "specs/team_file_formatting.json")
-    for section in sorted({c.section for c in maps.columns}):
-        part = sections.where(F.col("file_path").endswith(f"-{section}.mpac"))
-        out.append(_summary(maps.spec_path, f"section_lines {section}", load_with_spec(part, maps, section=section)))
-    calls_spec = load_spec(spark, folder, "specs/calls.json")
-    call_rows = calls.select("*", call_parts["county"].alias("county"), call_parts["state"].alias("state"))
-    loaded = load_with_spec(call_rows, calls_spec, params={"county": F.col("county"), "state": F.col("state")},
-                            header=True)
-    out.append(_summary(calls_spec.spec_path, "call_lines", loaded))
-    verse_spec = load_spec(spark, folder, "specs/verse.json")
-    out.append(_summary(verse_spec.spec_path, "verse_lines", load_with_spec(verse, verse_spec)))
+    for spec in specs:
+        shape, name = spec_shape(spec), spec.spec_path.rsplit("/", 1)[-1].removesuffix(".json")
+        own = sorted({c.section for c in spec.columns} if shape == "section_map" else known & {name, f"{name}_playoffs"})
+        if shape == "raw":
+            out.append(_summary(spec.spec_path, "verse_lines", load_with_spec(verse, spec)))
+        elif shape == "positional":
+            loaded = load_with_spec(calls, spec, params={"county": F.col("county"), "state": F.col("state")}, header=True)
+            out.append(_summary(spec.spec_path, "call_lines", loaded))
+        elif own:
+            for section in own:
+                part = sections.where(F.col("file_path").endswith(f"-{section}.mpac"))
+                loaded = load_with_spec(part, spec, params={"year": section_year}, section=section)
+                out.append(_summary(spec.spec_path, f"section_lines {section}", loaded))
+        else:
+            ext = ".mpac" if spec.dialect in (None, MPAC) else ".lgc"
+            loaded = load_with_spec(seasons.where(F.col("file_path").endswith(ext)), spec, params={"year": season_year}, strict=True)
+            out.append(_summary(spec.spec_path, f"season_lines *{ext}", loaded))
     result = out[0]
     for o in out[1:]:
         result = result.unionByName(o)

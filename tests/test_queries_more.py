@@ -145,3 +145,19 @@ def test_current_lines_store_upserts_and_compacts(spark, odd):
     assert sorted(map(tuple, store.current().select(*lines.columns).collect())) == want
     got = deliveries.latest_delivery_merge(spark, odd)
     assert sorted(map(tuple, got.select(*lines.columns).collect())) == want
+
+
+def test_every_spec_of_the_table_is_loaded(spark, data_root):
+    from stackline.plans.generic import generic_spec_ingest
+    from stackline.sources.tables import read_table
+
+    folder = f"{data_root}/sf0.001"
+    rows = {(r["spec_path"], r["input"]): r["rows_loaded"] for r in generic_spec_ingest(spark, folder).collect()}
+    assert {path for path, _ in rows} == {r["spec_path"] for r in read_table(spark, folder, "layout_specs").collect()}
+    assert rows["specs/all_skaters.json", "section_lines all_skaters"] > 0
+    assert rows["specs/all_skaters.json", "section_lines all_skaters_playoffs"] > 0
+    others = {
+        ("season", "season_lines *.mpac"), ("season_legacy", "season_lines *.lgc"), ("season_flat", "season_lines *.mpac"), ("calls", "call_lines"),
+        ("verse", "verse_lines"), ("all_goalies", "section_lines all_goalies"), ("all_goalies", "section_lines all_goalies_playoffs"),
+    }
+    assert all(rows[f"specs/{name}.json", read] > 0 for name, read in others)
