@@ -4,8 +4,8 @@ Counts come from a weighted graph.  Every word starts one edge: itself and the w
 Edges are cut where a piece of text ends.  Equal edges are added up, and their weight flows to every phrase that they begin
 with.  So only one row for each distinct edge moves, and shorter phrases are never counted by themselves.
 
-Most edges of a corpus occur once.  So words and pairs are counted first, as hashes, and a table of fixed size marks those
-that may be frequent enough.  Edges also end before a word or pair that is not marked: no phrase across it can be frequent.
+Most edges of a corpus occur once.  So words, pairs and then triples are counted first, as hashes, and a table of fixed
+size marks those that may be frequent enough.  Edges also end where one is not marked: no phrase across it can be frequent.
 Two hashes may share a mark, and a very large corpus may set most of them, which costs work but changes no count.
 
 Where one frequent edge always leads to the next, the edges form an unbroken path.  Such paths are joined into the whole
@@ -14,8 +14,10 @@ passage, which tells set wording from phrases that stand in many contexts.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +29,11 @@ from stackline.llm.saved import saved
 from stackline.llm.word_arrays import Words, mix, slices
 from stackline.sources.tables import read_table
 
-#: Marks in the table of frequent words and pairs, as a power of 2: 16 MB.
+#: Marks in the table of frequent words, pairs and triples, as a power of 2: 16 MB.
 MARK_BITS = 27
-#: Bytes of text whose word and pair hashes meet in one task, about.
+#: Bytes of text whose hashes meet in one task, about, and of texts that are read together.
 PART_BYTES = 16 << 20
+SLICE_BYTES = 2 << 20
 
 PIECE_ENDS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 WORD_BYTES = ~(PIECE_ENDS | np.isin(np.arange(256), list(b" \t")))
@@ -50,6 +53,11 @@ class Mining:
     most: int = 2_000
 
 
+def marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes >> np.uint64(64 - MARK_BITS)
+    return marks[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
+
+
 class Pieces(Words):
     """Words with A-Z in lower case; ``joined`` says which are followed by another word of their piece."""
 
@@ -59,18 +67,34 @@ class Pieces(Words):
         last = np.append(self.first[1:], np.searchsorted(self.starts, np.flatnonzero(PIECE_ENDS[self.raw]))) - 1
         self.joined[last[last >= 0]] = False
         self.own = self.hashes()
-        self.pairs = mix(self.own[:-1] * np.uint64(3) + self.own[1:]) if len(self.own) else self.own
+
+    def runs(self, size: int, first: np.ndarray) -> np.ndarray:
+        """Hashes of the runs of ``size`` words from ``first`` on."""
+        return mix(sum((self.own[first + k] * np.uint64(2 * k * k + 6 * k + 3) for k in range(size)), np.uint64(size)))
+
+    def words_and_pairs(self) -> np.ndarray:
+        return np.concatenate([self.runs(1, np.arange(len(self.own))), self.runs(2, np.flatnonzero(self.joined))])
+
+    def marked_on(self, marks: np.ndarray) -> np.ndarray:
+        """Words that form a marked pair with the next one."""
+        goes_on = self.joined.copy()
+        goes_on[goes_on] = marked(marks, self.runs(2, np.flatnonzero(goes_on)))
+        return goes_on
+
+    def triples(self, marks: np.ndarray) -> np.ndarray:
+        """Hashes of all triples whose two pairs are marked."""
+        goes_on = self.marked_on(marks)
+        return self.runs(3, np.flatnonzero(goes_on[:-1] & goes_on[1:]))
 
     def edges(self, marks: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
         """How many words the edge of each word has, and a hash of them."""
-        marked = lambda h: marks[(h >> np.uint64(67 - MARK_BITS)).astype(np.int64)] >> ((h >> np.uint64(64 - MARK_BITS)) & np.uint64(7)).astype(np.uint8) & 1 > 0
-        n = len(self.own)
-        goes_on = self.joined.copy()
-        goes_on[goes_on] = marked(self.pairs[np.flatnonzero(goes_on)])
-        inside = marked(self.own)
+        n, goes_on = len(self.own), self.marked_on(marks)
+        through = np.append(goes_on[:-1] & goes_on[1:], False)
+        through[through] = marked(marks, self.runs(3, np.flatnonzero(through)))
+        inside = marked(marks, self.runs(1, np.arange(n)))
         length, total = inside.astype(np.int64), np.where(inside, self.own, np.uint64(0))
-        for k in range(1, longest):
-            inside = inside[: n - k] & goes_on[k - 1 : n - 1]
+        for k in range(1, min(longest, n)):
+            inside = inside[: n - k] & (goes_on[: n - k] if k == 1 else through[k - 2 : n - 2])
             length[: n - k] += inside
             total[: n - k] += np.where(inside, self.own[k:] * np.uint64(2 * k * k + 6 * k + 3), np.uint64(0))
         return length, total
@@ -88,28 +112,33 @@ class Pieces(Words):
         return pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(text)).cast(pa.string())
 
 
-def frequent_marks(texts: DataFrame, least: int) -> np.ndarray:
-    """One bit for each range of hashes, set where a word or pair of words occurs at least ``least`` times in all ``texts``."""
+def frequent_marks(texts: DataFrame, least: int, hashes_of: Callable[[Pieces], np.ndarray]) -> np.ndarray:
+    """One bit for each range of hashes, set where one hash in it occurs at least ``least`` times in all ``texts``.
+
+    Hashes are dealt by their first bits, and the next 32 bits tell them apart: the more text, the more parts and bits.
+    """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     part_bits = min(MARK_BITS - 3, (size // PART_BYTES).bit_length())
+    schema = pa.schema([("part", pa.int32()), ("hashes", pa.binary()), ("n", pa.binary())])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, "text"):
-                words = Pieces(rows.column("text"))
-                hashes, n = np.unique(np.concatenate([words.own, words.pairs[words.joined[:-1]]]), return_counts=True)
-                cuts = np.searchsorted(hashes, np.arange(1, 1 << part_bits, dtype=np.uint64) << np.uint64(64 - part_bits)) if part_bits else []
-                parts = [(p, h.tobytes(), c.astype(np.uint32).tobytes()) for p, (h, c) in enumerate(zip(np.split(hashes, cuts), np.split(n, cuts), strict=True)) if len(h)]
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*parts, strict=True) if parts else ([], [], []), (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["part", "hashes", "n"])
+            for rows in slices(batch, "text", SLICE_BYTES):
+                hashes, n = np.unique(hashes_of(Pieces(rows.column("text"))), return_counts=True)
+                part = (hashes >> np.uint64(32) >> np.uint64(32 - part_bits)).astype(np.int64)
+                rest = (hashes << np.uint64(part_bits) >> np.uint64(32)).astype(np.uint32)
+                cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+                found = [{"part": int(part[a]), "hashes": rest[a:b].tobytes(), "n": n[a:b].astype(np.uint32).tobytes()} for a, b in pairwise(cuts) if b > a]
+                yield pa.RecordBatch.from_pylist(found, schema)
 
     def mark(table: pa.Table) -> pa.Table:
-        hashes, n = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in (("hashes", np.uint64), ("n", np.uint32)))
+        hashes, n = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint32) for c in ("hashes", "n"))
         order = np.argsort(hashes)
         hashes = hashes[order]
-        starts = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
+        starts = np.append(0, np.flatnonzero(np.diff(hashes)) + 1)
         often = hashes[starts[np.add.reduceat(n[order].astype(np.int64), starts) >= least]]
         bits = np.zeros(1 << (MARK_BITS - part_bits), bool)
-        bits[(often >> np.uint64(64 - MARK_BITS)).astype(np.int64) & (len(bits) - 1)] = True
+        bits[often.astype(np.int64) >> (32 - MARK_BITS + part_bits)] = True
         return pa.table({"part": table.column("part")[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
     marks = np.zeros(1 << (MARK_BITS - 3), np.uint8)
@@ -122,11 +151,12 @@ def frequent_marks(texts: DataFrame, least: int) -> np.ndarray:
 def phrase_counts(docs: DataFrame, mining: Mining, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``lang, phrase, n`` for every phrase of up to ``longest`` words with ``least`` occurrences; the empty phrase counts all words."""
     texts = docs.select(F.coalesce(docs[lang_col], F.lit("und")).alias("lang"), docs[text_col].alias("text")).where("text is not null")
-    marks = frequent_marks(texts.select("text"), mining.least)
+    marks = frequent_marks(texts.select("text"), mining.least, Pieces.words_and_pairs)
+    marks |= frequent_marks(texts.select("text"), mining.least, partial(Pieces.triples, marks=marks))
 
     def edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", SLICE_BYTES):
                 words = Pieces(rows.column("text"))
                 if not len(words.starts):
                     continue
