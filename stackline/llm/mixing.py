@@ -159,6 +159,12 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeat_rows(docs: DataFrame, mix: Mix = Mix(), id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as :func:`mix_sources` takes it."""
-    taken = mix_sources(docs, mix, id_col, source_col).where("copies > 0")
-    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).select("row.*")
+    """The mix itself: each row of ``docs`` as often as :func:`mix_sources` takes it.
+
+    Rows are stored with a number each.  Only numbers, ids, sources and sizes take part in the mixing, and all else joins the result once.
+    """
+    stored = saved(docs.select(F.struct("*").alias("whole"), F.monotonically_increasing_id().alias("number")), "numbered")
+    narrow = saved(stored.select("number", F.col("whole")[id_col].alias("id"), F.col("whole")[source_col].alias("source"), word_count(F.col("whole")["text"]).alias("size")), "numbered_sizes")
+    taken = mix_sources(narrow, mix, "id", "source", narrow["size"]).where("copies > 0")
+    copies = taken.select("row.number", F.sequence(F.lit(1), F.col("copies").cast("int")).alias("copies"))
+    return stored.join(copies, "number").select("whole", F.explode("copies").alias("copy")).select("whole.*")

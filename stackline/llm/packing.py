@@ -24,52 +24,76 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stackline.llm.saved import saved
-from stackline.llm.word_arrays import slices
+from stackline.llm.word_arrays import Words, slices
 from stackline.sources.tables import read_table
 
-#: Words whose ids a worker keeps; as many again stay from before the last change.
-KEPT_WORDS = 500_000
+#: Bytes that a worker's known words and their ids may take before all but those of the present texts go.
+KEPT_BYTES = 48 << 20
+#: Bytes of texts that are encoded together.
+SLICE_BYTES = 1 << 20
 #: Pieces of one length that are numbered together; more are split.
 RANK_ROWS = 50_000
 
 
 class WordTokenizer:
-    """Ids of texts by a tokenizer that never joins words across white space: each word is encoded once, then looked up."""
+    """Ids of texts by a tokenizer that never joins words across white space: each distinct word is encoded once."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task for each core
         from tokenizers import Tokenizer
 
         self.encode = Tokenizer.from_str(definition).encode_batch_fast
-        self.mark = self._each(["\x01"])[0]
-        self.new: dict[bytes, bytes] = {}
-        self.old: dict[bytes, bytes] = {}
-
-    def ids(self, texts: list[str | None]) -> Iterator[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        words = [(t or "").encode().split() for t in texts]
-        missing = set().union(*words) - self.new.keys()
-        if len(self.new) + len(missing) > KEPT_WORDS:
-            self.old, self.new, missing = self.new, {}, set().union(*words)
-        known = missing & self.old.keys()
-        self.new.update((w, self.old[w]) for w in known)
-        unseen = missing - known
-        odd = [w for w in unseen if b"\x01" in w]
-        self.new.update(zip(odd, self._each([w.decode() for w in odd]), strict=True))
-        plain = list(unseen.difference(odd))
-        for a in range(0, len(plain), 1_000):
-            self._learn(plain[a : a + 1_000])
-        look = self.new.__getitem__
-        return (b"".join(map(look, w)) for w in words)
-
-    def _each(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.encode(texts, add_special_tokens=False)]
-
-    def _learn(self, words: list[bytes]) -> None:
+        self.mark = self._each(["\x01"])[0][0]
+        self._forget()
+
+    def _forget(self) -> None:
+        # Hashes of known words in order, and where each one's ids begin and end in "ids".
+        self.words, self.begin, self.end = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.ids = np.empty(0, np.uint32)
+
+    def encode_texts(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each followed by ``end_id``, and where each text begins."""
+        words = Words(texts, lower=False)
+        distinct, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
+        if self.words.nbytes * 3 + self.ids.nbytes > KEPT_BYTES:
+            self._forget()
+        new = ~np.isin(distinct, self.words, assume_unique=True)
+        self._learn(distinct[new], words, first[new])
+        at = np.searchsorted(self.words, distinct)
+        begin, size = self.begin[at][which], (self.end - self.begin)[at][which]
+
+        total = np.concatenate([[0], np.cumsum(size)])
+        starts = total[words.first] + np.arange(words.n_texts + 1)
+        out = np.full(starts[-1], end_id, np.uint32)
+        inside = np.ones(len(out), bool)
+        inside[starts[1:] - 1] = False
+        out[inside] = self.ids[np.repeat(begin - total[:-1], size) + np.arange(total[-1])]
+        return out, starts
+
+    def _each(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.encode(texts, add_special_tokens=False)]
+
+    def _learn(self, hashes: np.ndarray, words: Words, places: np.ndarray) -> None:
         """Encode many words as one text, with a control character between them, which costs less than one by one."""
-        ids = self._each([b" \x01 ".join(words).decode()])[0]
-        cuts = 4 * np.flatnonzero(np.frombuffer(ids, "<u4") == np.frombuffer(self.mark, "<u4")[0])
-        self.new.update((w, ids[a:b]) for w, a, b in zip(words, [0, *(cuts + 4).tolist()], [*cuts.tolist(), len(ids)], strict=True))
+        raw = words.raw.tobytes()
+        texts = [raw[a:b] for a, b in zip(words.starts[places].tolist(), words.ends[places].tolist(), strict=True)]
+        odd = np.array([b"\x01" in w for w in texts], bool)
+        order = np.argsort(odd, kind="stable")
+        ids, sizes = [self.ids], []
+        plain = [texts[i] for i in order[: len(order) - odd.sum()]]
+        for a in range(0, len(plain), 1_000):
+            found = self._each([b" \x01 ".join(plain[a : a + 1_000]).decode()])[0]
+            is_mark = found == self.mark
+            ids.append(found[~is_mark])
+            cuts = np.flatnonzero(is_mark)
+            sizes.append(np.diff(np.concatenate([[-1], cuts, [len(found)]])) - 1)
+        single = self._each([texts[i].decode() for i in order[len(plain) :]])
+        size = np.concatenate([np.empty(0, np.int64), *sizes, [len(x) for x in single]]).astype(np.int64)
+        end = len(self.ids) + np.cumsum(size)
+        self.ids = np.concatenate([*ids, *single])
+        known = np.concatenate([self.words, hashes[order]])
+        rank = np.argsort(known)
+        self.words, self.begin, self.end = known[rank], np.concatenate([self.begin, end - size])[rank], np.concatenate([self.end, end])[rank]
 
 
 @lru_cache(1)
@@ -85,20 +109,22 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int =
     ``capacity`` are cut into pieces of that length, of which the last may be shorter.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
-                rows: list[tuple] = []
-                for doc, ids in enumerate(tokenizer(definition).ids(part.column("text").to_pylist())):
-                    ids += end
-                    for k, a in enumerate(range(0, len(ids), 4 * capacity)):
-                        own = ids[a : a + 4 * capacity]
-                        rows.append((doc, k, a // 4, len(own) // 4, zlib.crc32(own), np.frombuffer(own, "<i4") if keep_ids else None))
-                doc, *columns, ids = zip(*rows, strict=True)
-                arrays = [part.column(0).take(pa.array(doc)), *(pa.array(c, pa.int32() if n == 0 else pa.int64()) for n, c in enumerate(columns))]
-                yield pa.RecordBatch.from_arrays(arrays + [pa.array(ids, pa.list_(pa.int32()))] * keep_ids, names)
+            for part in slices(batch, "text", SLICE_BYTES):
+                ids, starts = tokenizer(definition).encode_texts(part.column("text"), end_id)
+                pieces = -(-np.diff(starts) // capacity)
+                doc = np.repeat(np.arange(len(pieces)), pieces)
+                piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                begin = starts[doc] + piece * capacity
+                end = np.minimum(begin + capacity, starts[doc + 1])
+                held = memoryview(ids.tobytes())
+                checks = [zlib.crc32(held[4 * a : 4 * b]) for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
+                arrays = [part.column(0).take(pa.array(doc)), pa.array(piece, pa.int32()), pa.array(piece * capacity), pa.array(end - begin), pa.array(checks, pa.int64())]
+                if keep_ids:
+                    arrays.append(pa.ListArray.from_arrays(pa.array(np.append(begin, len(ids)), pa.int32()), pa.array(ids.view(np.int32))))
+                yield pa.RecordBatch.from_arrays(arrays, names)
 
     names = [id_col, "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids
     schema = f"`{id_col}` {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
@@ -190,19 +216,22 @@ def pack(counts: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """``pieces`` with ``sequence_id`` and ``offset``; ``length`` is 1 to ``capacity``.  The pieces of a sequence leave no gap."""
-    turn = F.xxhash64(*(c for c in pieces.columns if c != "ids"))
-    counted = pieces.groupBy("length").agg(F.count("*").alias("n"))
+    """``pieces`` with ``sequence_id`` and ``offset``; ``length`` is 1 to ``capacity``.  The pieces of a sequence leave no gap.
+
+    Pieces are stored with a number each.  Only numbers and lengths are sorted and placed; all else joins them once.
+    """
+    stored = saved(pieces.withColumn("piece_number", F.monotonically_increasing_id()), "pieces")
+    narrow = stored.select("piece_number", "length")
     counts = np.zeros(capacity + 1, np.int64)
-    for row in counted.collect():  # one row for each length up to the capacity
+    for row in narrow.groupBy("length").agg(F.count("*").alias("n")).collect():  # one row for each length up to the capacity
         counts[row["length"]] = row["n"]
     parts = int(-(-counts.max() // RANK_ROWS)) or 1
-    split = pieces.withColumn("turn", turn).withColumn("part", F.pmod("turn", F.lit(parts)))
+    split = narrow.withColumn("part", F.pmod(F.xxhash64("piece_number"), F.lit(parts)))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     held = split.groupBy("length", "part").agg(F.count("*").alias("n"))
     begins = held.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    number = F.row_number().over(Window.partitionBy("length", "part").orderBy("turn")) - 1 + F.col("before")
-    numbered = split.join(begins, ["length", "part"]).withColumn("number", number).select(*pieces.columns, "number")
+    rank = F.row_number().over(Window.partitionBy("length", "part").orderBy("piece_number")) - 1 + F.col("before")
+    ranked = split.join(begins, ["length", "part"]).select("piece_number", "length", rank.alias("rank"))
 
     slots = pack(counts)
     wide = np.int64(1) << 50  # more pieces than any length has
@@ -210,13 +239,13 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            length, number = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("length", "number"))
-            slot = np.searchsorted(keys, length * wide + number, side="right") - 1
-            sequence = slots["sequence"][slot] + number - slots["begin"][slot]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sequence), pa.array(slots["offset"][slot])], [*batch.schema.names[:-1], "sequence_id", "offset"])
+            length, rank = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("length", "rank"))
+            slot = np.searchsorted(keys, length * wide + rank, side="right") - 1
+            sequence = slots["sequence"][slot] + rank - slots["begin"][slot]
+            yield pa.RecordBatch.from_arrays([batch.column("piece_number"), pa.array(sequence), pa.array(slots["offset"][slot])], ["piece_number", "sequence_id", "offset"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return numbered.mapInArrow(run, f"{fields}, sequence_id long, offset long")
+    placed = ranked.mapInArrow(run, "piece_number long, sequence_id long, offset long")
+    return stored.join(placed, "piece_number").drop("piece_number")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = 2048, keep_ids: bool = False) -> DataFrame:
@@ -227,7 +256,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, capacity:
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
         definition = file.read()
-    return place_pieces(saved(token_pieces(docs, definition, capacity, keep_ids=keep_ids), "pieces"), capacity)
+    return place_pieces(token_pieces(docs, definition, capacity, keep_ids=keep_ids), capacity)
 
 
 def document_sequences(spark: SparkSession, folder: str) -> DataFrame:

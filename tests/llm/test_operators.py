@@ -221,6 +221,39 @@ def test_packed_sequences_hold_all_tokens(spark, texts):
         assert all(o == sum(n for _, n in places[:k]) for k, (o, _) in enumerate(places)) and sum(n for _, n in places) <= 64
 
 
+def test_token_ids_do_not_depend_on_what_was_known(monkeypatch):
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    encode = Tokenizer.from_str(definition).encode
+    rng = random.Random(6)
+    made = ["".join(rng.choices("ab\x01é \n#1", k=rng.randint(0, 30))) for _ in range(60)]
+    for kept in (packing.KEPT_BYTES, 0):
+        monkeypatch.setattr(packing, "KEPT_BYTES", kept)
+        words = packing.WordTokenizer(definition)
+        for texts in (made[:30], made[20:], [None, ""]):
+            ids, starts = words.encode_texts(pa.array(texts, pa.string()), 0)
+            got = [ids[a:b].tolist() for a, b in itertools.pairwise(starts)]
+            assert got == [[*encode(t or "", add_special_tokens=False).ids, 0] for t in texts]
+
+
+def test_pipeline_runs_from_end_to_end(spark, tmp_path):
+    rng = random.Random(12)
+    words = [a + b for a in "the of and river stone light walks over under green".split() for b in ("", "s", "er", "ing")]
+    made = [" ".join(rng.choices(words, k=rng.randint(40, 200))) + "." for _ in range(60)]
+    rows = [(i, t, "en", "ab"[i % 2], len(t or "")) for i, t in enumerate([*made, *made[:10], None, "", "mail joe@example.com " * 3])]
+    schema = "doc_id long, text string, lang string, source string, n_chars int"
+    for name, kept in (("some", rows), ("none", [])):
+        folder = str(tmp_path / name)
+        spark.createDataFrame(kept, schema).write.parquet(f"{folder}/documents.parquet")
+        packed = corpus_pipeline.run(spark, folder).collect()
+        assert {r["doc_id"] for r in packed} <= set(range(60))
+        assert all(len(r["ids"]) == r["length"] <= 2048 for r in packed)
+        assert bool(packed) == bool(kept)
+
+
 def test_pipeline_ends_in_token_ids(spark, texts):
     rows = corpus_pipeline.pack_sequences(spark, frame(spark, texts), "").collect()
     assert len({r["doc_id"] for r in rows}) == len(texts)
