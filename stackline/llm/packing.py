@@ -42,7 +42,8 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task for each core
         from tokenizers import Tokenizer
 
-        self.encode = Tokenizer.from_str(definition).encode_batch_fast
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.encode = self.tokenizer.encode_batch_fast
         self.mark = self._each(["\x01"])[0][0]
         self._forget()
 
@@ -51,6 +52,9 @@ class WordTokenizer:
         self.words, self.begin, self.end = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
         self.ids = np.empty(0, np.uint32)
 
+    def largest_id(self) -> int:
+        return max(self.tokenizer.get_vocab().values())
+
     def encode_texts(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each followed by ``end_id``, and where each text begins."""
         words = Words(texts, lower=False)
@@ -102,8 +106,10 @@ def tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
-def token_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int = 0, keep_ids: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col, piece, start, length, ids_crc32`` (and ``ids`` on request) for each piece of each document.
+def token_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int = 0, ids_type: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col, piece, start, length, ids_crc32`` for each piece of each document, and ``ids`` if they have a type.
+
+    Type ``smallint`` holds the last 16 bits of the ids, type ``int`` all.
 
     A document is its text's ids and ``end_id``; a null or empty text has that one id.  Documents longer than
     ``capacity`` are cut into pieces of that length, of which the last may be shorter.
@@ -122,12 +128,13 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int =
                 held = memoryview(ids.tobytes())
                 checks = [zlib.crc32(held[4 * a : 4 * b]) for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
                 arrays = [part.column(0).take(pa.array(doc)), pa.array(piece, pa.int32()), pa.array(piece * capacity), pa.array(end - begin), pa.array(checks, pa.int64())]
-                if keep_ids:
-                    arrays.append(pa.ListArray.from_arrays(pa.array(np.append(begin, len(ids)), pa.int32()), pa.array(ids.view(np.int32))))
+                if ids_type:
+                    kept = ids.astype(np.uint16).view(np.int16) if ids_type == "smallint" else ids.view(np.int32)
+                    arrays.append(pa.ListArray.from_arrays(pa.array(np.append(begin, len(ids)), pa.int32()), pa.array(kept)))
                 yield pa.RecordBatch.from_arrays(arrays, names)
 
-    names = [id_col, "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids
-    schema = f"`{id_col}` {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
+    names = [id_col, "piece", "start", "length", "ids_crc32"] + ["ids"] * bool(ids_type)
+    schema = f"`{id_col}` {kind}, piece int, start long, length long, ids_crc32 long" + (f", ids array<{ids_type}>" if ids_type else "")
     return docs.select(docs[id_col], docs[text_col].alias("text")).mapInArrow(run, schema)
 
 
@@ -220,7 +227,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Pieces are stored with a number each.  Only numbers and lengths are sorted and placed; all else joins them once.
     """
-    stored = saved(pieces.withColumn("piece_number", F.monotonically_increasing_id()), "pieces")
+    stored = saved(pieces.withColumn("piece_number", F.monotonically_increasing_id()), "pieces", compression="zstd")
     narrow = stored.select("piece_number", "length")
     counts = np.zeros(capacity + 1, np.int64)
     for row in narrow.groupBy("length").agg(F.count("*").alias("n")).collect():  # one row for each length up to the capacity
@@ -256,7 +263,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, capacity:
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
         definition = file.read()
-    return place_pieces(token_pieces(docs, definition, capacity, keep_ids=keep_ids), capacity)
+    if not keep_ids:
+        return place_pieces(token_pieces(docs, definition, capacity), capacity)
+    # Ids are most of what is stored and shuffled; those of all but the largest vocabularies fit into two bytes.
+    small = tokenizer(definition).largest_id() < 1 << 16
+    packed = place_pieces(token_pieces(docs, definition, capacity, ids_type="smallint" if small else "int"), capacity)
+    return packed.withColumn("ids", F.transform("ids", lambda x: x.cast("int").bitwiseAND(0xFFFF))) if small else packed
 
 
 def document_sequences(spark: SparkSession, folder: str) -> DataFrame:

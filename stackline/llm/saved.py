@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from stackline.session import new_work_dir
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once below the shared checkpoint folder and read it back.
 
     Later steps start from the files, so they neither repeat the work nor depend on the executors that did it.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
