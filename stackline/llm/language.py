@@ -11,8 +11,11 @@ labelled texts.  Its size depends on the number of languages alone.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +32,20 @@ TOGETHER = 256
 UNKNOWN = "und"
 
 
+@cache
+def _letters() -> tuple[np.ndarray, np.ndarray]:
+    """For each code point, whether it is a letter, and whether it is a letter or a mark that belongs to one."""
+    kinds = np.array([unicodedata.category(chr(code))[0] for code in range(sys.maxunicode + 1)])
+    return kinds == "L", (kinds == "L") | (kinds == "M")
+
+
 def _trigrams(texts: list[str | None]) -> np.ndarray:
     """Counts of hashed trigrams of lower-case letters, with anything else as one blank, for each text."""
     counts = np.zeros((len(texts), BUCKETS), np.float32)
     for row, text in zip(counts, texts, strict=True):
         code = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-        letter = ((code >= 97) & (code <= 122)) | (code >= 0xAA) & (code != 0xD7) & (code != 0xF7) & ((code < 0x2000) | (code >= 0x2C00))
-        code = np.where(letter, code, np.uint32(32))
+        letters, parts = _letters()
+        code = np.where(parts[code], code, np.uint32(32)) if letters[code].any() else code[:0]
         code = np.concatenate([[np.uint32(32)], code, [np.uint32(32)]]).astype(np.uint32)
         gram = (code[:-2] * np.uint32(0x9E3779B1) + code[1:-1]) * np.uint32(0x85EBCA77) + code[2:]
         gram = gram[code[1:-1] != 32]

@@ -84,7 +84,7 @@ def exact_spans(text: str) -> list[Span]:
     """Spans of the four fixed formats by kind, then start: leftmost, not overlapping within a kind."""
     spans = list(_emails(text))
     if _DIGIT.search(text):
-        spans += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        spans += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or 0) < 256 for p in m[0].split("."))]
         for m in _CARD.finditer(text):
             if m.end() - m.start() >= 16:
                 digits = m[0].replace(" ", "").replace("-", "")

@@ -32,6 +32,8 @@ CLASSES = {
     NEGATION: "not no never isnt arent dont without nicht kein keine nie pas jamais sin nunca",
     REPORT: "said says called wrote quoted reported sagte nannte schrieb dit appelé écrit dijo llamó escribió",
 }
+#: Verbs that "n't" denies, as they stand before it.
+DENIED = "is are was were do does did wo would should could ca has have had ai must".split()
 #: Weight of a threat, on the scale of an insult's log odds.
 THREAT_WEIGHT = 5.0
 _SPLIT = np.isin(np.arange(256), np.frombuffer(b".!?;\n", np.uint8))
@@ -88,6 +90,9 @@ class ToxicityModel:
 
     def __post_init__(self) -> None:
         self.closed = {word_hash(w): c for c, listed in CLASSES.items() for w in listed.split()}
+        # A straight apostrophe parts "isn" from "t"; the typographic one is part of the word.
+        self.closed |= {word_hash(f"{w}n\u2019t"): NEGATION for w in DENIED}
+        self.contracted = {(word_hash(f"{w}n"), word_hash("t")) for w in DENIED}
         violent = [h for h, c in self.closed.items() if c == VIOLENCE]
         self.seeds = HashSet([*self.words, *violent])
         self.stem_seeds = {n: HashSet(list(s)) for n, s in self.stems.items() if s}
@@ -116,9 +121,10 @@ class ToxicityModel:
         return out
 
     def _read(self, places: range, hashes: list[int], weight: dict[int, float]) -> float:
-        state, score = 0, 0.0
+        state, score, before = 0, 0.0, 0
         for i, h in zip(places, hashes, strict=True):
-            read = INSULT if weight.get(i, 0.0) > 0 else self.closed.get(h, OTHER)
+            read = INSULT if weight.get(i, 0.0) > 0 else NEGATION if (before, h) in self.contracted else self.closed.get(h, OTHER)
+            before = h
             state, written, factor = self.machine.step(state, read)
             if written == INSULT:
                 score += weight.get(i, 0.0) * factor

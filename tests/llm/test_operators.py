@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from stackline.llm import language, language_model, licenses, mixing, near_text, near_vectors, packing, personal_data, quality, toxicity
@@ -116,6 +117,18 @@ def test_exact_spans_equal_plain_patterns():
         assert personal_data.exact_spans(text) == plain
 
 
+def test_numbers_of_any_length_are_no_address():
+    assert personal_data.exact_spans("0" * 5_000 + "1.2.3.4") == [("ip", 0, 5_007)]
+    assert [k for k, *_ in personal_data.exact_spans("9" * 5_000 + ".2.3.4")] == []
+
+
+def test_only_letters_make_a_language(spark):
+    learned = language.learn_languages(frame(spark, [(1, "the river and the stone")]).withColumn("lang", F.lit("en")))
+    odd = ["\U0001f600 \U0001f680", "° ± ²", "٣٤٥", "１２３", "。、", "", None, "12 \u0301", "ℂ", "ⁿ", "ж"]
+    got = [r["lang_pred"] for r in language.identify(frame(spark, list(enumerate(odd))), learned, F.col("doc_id")).orderBy("doc_id").collect()]
+    assert got == ["und"] * 8 + ["en"] * 3
+
+
 def test_personal_data_is_masked(spark):
     # Invented addresses and keys.
     made = [(i, f"mail joe{i}@example.com or use password=a8f3{i:02}b7c9d1e2f4a6 in version 2024 today") for i in range(50)] + [(98, None), (99, "nothing here")]
@@ -314,6 +327,8 @@ def test_grammar_weighs_denied_quoted_and_aimed_words():
     model = toxicity.ToxicityModel({toxicity.word_hash("idiot"): 4.0}, {})
     plain, aimed, denied, quoted, threat, calm = model.clause_scores(pa.array(["what an idiot", "you are an idiot", "he is not an idiot", "she said idiot", "i will kill you", "kill the lights"]))
     assert denied < quoted < plain < aimed and threat > 0 and calm == 0
+    short, curly, full = model.clause_scores(pa.array(["he isn't an idiot", "he isn\u2019t an idiot", "he is not an idiot"]))
+    assert short == curly == full
 
 
 def test_empty_tables(spark):
