@@ -9,14 +9,10 @@ characters (not bytes) in the value that follows, and there is no separator or
 escape, so each field's offset depends on every earlier length.  Neither
 ``split`` nor a regular expression can tokenise such a line.
 
-Two decoders give the same answer.  :func:`decode` walks each line with a small
-Python loop inside an Arrow-batched pandas UDF, which is much faster than
-:func:`decode_expr`, which walks the line with
-Spark's ``aggregate`` higher-order function, carrying a cursor and a status,
-entirely inside the JVM (interpreted, and quadratic in the number of fields).
-The fold is kept as the plain-SQL statement of the format and as a cross-check.
-
-Both return a struct ``<status string, fields map<string,string>>``.
+Lines are decoded in Arrow batches.  The cursors of all lines in a batch move on
+together, one field a step, so the work is done by numpy and not line by line.
+
+:func:`decode` returns a struct ``<status string, fields map<string,string>>``.
 ``status`` is ``ok`` or the first framing failure, in the order they are
 checked: ``wrong_start`` (empty line or first character is not the start
 marker), ``no_end`` (the line ends where an id or the end marker is expected),
@@ -28,14 +24,18 @@ opaque, and a repeated id keeps its last value.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache, reduce
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 # Ship this module's Python code with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -45,7 +45,6 @@ WRONG_START = "wrong_start"
 NO_END = "no_end"
 BAD_LENGTH = "bad_length"
 OVERRUN = "overrun"
-_OPEN = "open"
 
 
 @dataclass(frozen=True)
@@ -116,144 +115,99 @@ def padded_id(number: int, dialect: Dialect | DialectColumns) -> Column:
     return F.lpad(F.lit(str(number)), d.id_width, "0")
 
 
-def _c(x) -> Column:
-    return x if isinstance(x, Column) else F.lit(x)
-
-
-def _sub(text: Column, pos, length) -> Column:
-    """One-based substring with column or literal bounds."""
-    return text.substr(_c(pos), _c(length))
-
-
-def _state(pos: Column, status: Column, entries: Column) -> Column:
-    return F.struct(pos.alias("pos"), status.alias("status"), entries.alias("entries"))
-
-
-def decode_expr(value: Column, dialect: Dialect | DialectColumns) -> Column:
-    """Decode one stacked record per row into ``struct<status, fields>``.
-
-    ``fields`` is NULL unless ``status`` is ``ok``.
-    """
-    d = as_columns(dialect)
-    head = d.id_width + d.length_width
-    n = F.length(value)
-    entry_type = "array<struct<k:string,v:string>>"
-    empty = F.array().cast(entry_type)
-
-    first_ok = value.isNotNull() & (n > 0) & (_sub(value, 1, 1) == d.start)
-    seed = _state(
-        F.lit(2),
-        F.when(first_ok, F.lit(_OPEN)).otherwise(F.lit(WRONG_START)),
-        empty,
-    )
-
-    def step(acc: Column, _i: Column) -> Column:
-        pos = acc["pos"]
-        status = acc["status"]
-        entries = acc["entries"]
-        len_text = _sub(value, pos + d.id_width, d.length_width)
-        length = F.when(len_text.rlike("^[0-9]+$"), len_text.try_cast("int"))
-        value_start = pos + head
-        next_pos = value_start + length
-
-        def stop(reason: str) -> Column:
-            return _state(pos, F.lit(reason), entries)
-
-        field = F.struct(
-            _sub(value, pos, d.id_width).alias("k"),
-            _sub(value, value_start, length).alias("v"),
-        )
-        return (
-            F.when(status != _OPEN, acc)
-            .when(pos > n, stop(NO_END))
-            .when(_sub(value, pos, 1) == d.end, stop(OK))
-            .when(n - pos + 1 < head, stop(NO_END))
-            .when(length.isNull(), stop(BAD_LENGTH))
-            .when(next_pos - 1 > n, stop(OVERRUN))
-            .otherwise(_state(next_pos, F.lit(_OPEN), F.concat(entries, F.array(field))))
-        )
-
-    # Every field consumes at least ``head`` characters, so this many steps
-    # always reach a terminal status.
-    steps = F.sequence(F.lit(0), (F.coalesce(n, F.lit(0)) / head).cast("int") + 1)
-    final = F.aggregate(steps, seed, step)
-    status = F.when(final["status"] == _OPEN, F.lit(NO_END)).otherwise(final["status"])
-    entries = final["entries"]
-    keys = F.transform(entries, lambda e: e["k"])
-    # A repeated id keeps its last value: drop every entry whose id occurs again later.
-    last_wins = F.filter(
-        entries,
-        lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.greatest(F.size(keys) - i - 1, F.lit(0))), e["k"])
-        | (i == F.size(keys) - 1),
-    )
-    deduped = F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_wins)
-    fields = F.when(status == OK, F.map_from_entries(deduped))
-    return F.struct(status.alias("status"), fields.alias("fields"))
-
-
 FRAME_TYPE = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("fields", T.MapType(T.StringType(), T.StringType())),
 ])
 
 
-def walk_record(line: str | None, id_width: int, length_width: int, start: str, end: str):
-    """Walk one stacked line; return ``(status, fields)``, fields None unless ok."""
-    if not line or line[0] != start:
-        return WRONG_START, None
-    n = len(line)
-    head = id_width + length_width
-    pos = 1
-    fields: dict[str, str] = {}
-    while True:
-        if pos >= n:
-            return NO_END, None
-        if line[pos] == end:
-            return OK, fields
-        if n - pos < head:
-            return NO_END, None
-        length_text = line[pos + id_width : pos + head]
-        if not (length_text.isascii() and length_text.isdigit()):
-            return BAD_LENGTH, None
-        stop = pos + head + int(length_text)
-        if stop > n:
-            return OVERRUN, None
-        fields[line[pos : pos + id_width]] = line[pos + head : stop]
-        pos = stop
-
-
-@pandas_udf(FRAME_TYPE)
-def _decode_batch(
-    value: pd.Series, id_width: pd.Series, length_width: pd.Series, start: pd.Series, end: pd.Series
-) -> pd.DataFrame:
-    statuses, maps = [], []
-    for line, iw, lw, s, e in zip(value, id_width, length_width, start, end):
-        status, fields = walk_record(line, int(iw), int(lw), s, e)
-        statuses.append(status)
-        maps.append(fields)
-    return pd.DataFrame({"status": statuses, "fields": maps})
-
-
-_KEEPING: dict[frozenset, object] = {}
-
-
-def _decoder_keeping(ids: frozenset):
-    """A decoder whose maps hold only ``ids``; the whole line is still walked and checked."""
-    if ids not in _KEEPING:
-
-        @pandas_udf(FRAME_TYPE)
-        def decode_keeping(
-            value: pd.Series, id_width: pd.Series, length_width: pd.Series, start: pd.Series, end: pd.Series
-        ) -> pd.DataFrame:
-            statuses, maps = [], []
-            for line, iw, lw, s, e in zip(value, id_width, length_width, start, end):
-                status, fields = walk_record(line, int(iw), int(lw), s, e)
-                statuses.append(status)
-                maps.append(None if fields is None else {k: v for k, v in fields.items() if k in ids})
-            return pd.DataFrame({"status": statuses, "fields": maps})
-
-        _KEEPING[ids] = decode_keeping
-    return _KEEPING[ids]
+class _Characters:
+    """The characters of a batch of lines in a row; line ``i`` has those from ``first[i]`` to ``first[i + 1]``."""
+
+    def __init__(self, lines: pa.Array):
+        lines = pc.fill_null(lines, "").cast(pa.large_string())
+        _, offsets, data = lines.buffers()
+        at = np.frombuffer(offsets, np.int64, len(lines) + 1, 8 * lines.offset)
+        self.raw = np.frombuffer(data or b"", np.uint8)[at[0] : at[-1]]
+        self.codes, self.first, self.byte_at = self.raw, at - at[0], None
+        if len(self.raw) and self.raw.max() > 127:
+            # Lengths count characters, so bytes are only used to cut the text out.
+            self.codes = np.frombuffer(self.raw.tobytes().decode().encode("utf-32-le"), "<u4")
+            self.byte_at = np.append(np.flatnonzero(self.raw & 0xC0 != 0x80), len(self.raw))
+            self.first = np.searchsorted(self.byte_at, self.first)
+
+    def cut(self, begin: np.ndarray, end: np.ndarray) -> pa.Array:
+        """The texts from characters ``begin`` to ``end``."""
+        if self.byte_at is not None:
+            begin, end = self.byte_at[begin], self.byte_at[end]
+        offsets = np.concatenate([[0], np.cumsum(end - begin)])
+        text = self.raw[np.repeat(begin - offsets[:-1], end - begin) + np.arange(offsets[-1])]
+        return pa.LargeStringArray.from_buffers(len(begin), pa.py_buffer(offsets), pa.py_buffer(text)).cast(pa.string())
+
+
+def _walk(text: _Characters, rows: np.ndarray, dialect: Dialect, status: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Move through all ``rows`` at once, one field a step; set their ``status`` and yield ``row, id, value, end`` of the fields."""
+    codes = np.append(text.codes, 0)
+    start, end = (ord(c) if len(c) == 1 else -1 for c in (dialect.start, dialect.end))
+    head, places = dialect.id_width + dialect.length_width, np.arange(dialect.length_width)
+    worth = 10.0 ** places[::-1]  # a length beyond 2 ** 53 passes the end of any line
+
+    at, stop = text.first[rows], text.first[rows + 1]
+    on = (at < stop) & (codes[at] == start)
+    rows, at, stop = rows[on], at[on] + 1, stop[on]
+    while len(rows):
+        done = (at < stop) & (codes[at] == end)
+        cut_off = ~done & (stop - at < max(head, 1))
+        status[rows[done]], status[rows[cut_off]] = OK, NO_END
+        on = ~(done | cut_off)
+        rows, at, stop = rows[on], at[on], stop[on]
+        digits = codes[(at + dialect.id_width)[:, None] + places].astype(np.int64) - ord("0")
+        bad = ((digits < 0) | (digits > 9)).any(axis=1) | (not len(places))
+        after = at + head + digits @ worth
+        over = ~bad & (after > stop)
+        status[rows[bad]], status[rows[over]] = BAD_LENGTH, OVERRUN
+        on = ~(bad | over)
+        rows, at, stop, after = rows[on], at[on], stop[on], after[on].astype(np.int64)
+        yield rows, at, at + head, after
+        at = after
+
+
+def decode_lines(lines: pa.Array, dialects: list[tuple[np.ndarray, Dialect]], ids: frozenset | None = None) -> pa.Array:
+    """``status`` and ``fields`` of each line; ``dialects`` says which rows are read how."""
+    text, status = _Characters(lines), np.full(len(lines), WRONG_START, object)
+    steps = [(row, at, np.full(len(row), d.id_width), value, after) for rows, d in dialects for row, at, value, after in _walk(text, rows, d, status)]
+    row, at, width, value, after = (np.concatenate(x) for x in zip(*steps, strict=True)) if steps else [np.empty(0, np.int64)] * 5
+    order = np.argsort(row, kind="stable")
+    order = order[status[row[order]] == OK]
+    row, at, width, value, after = (x[order] for x in (row, at, width, value, after))
+    names = text.cut(at, at + width)
+    keep = np.ones(len(row), bool) if ids is None else pc.is_in(names, pa.array(sorted(ids), pa.string())).to_numpy(zero_copy_only=False)
+    code = names.dictionary_encode()
+    code = row * max(len(code.dictionary), 1) + code.indices.to_numpy()
+    # Of a repeated id the last value counts.
+    _, last = np.unique(code[::-1], return_index=True)
+    if len(last) < len(code):
+        keep &= np.isin(np.arange(len(code)), len(code) - 1 - last)
+    kept = np.flatnonzero(keep)
+    offsets = np.searchsorted(row[kept], np.arange(len(lines) + 1))
+    fields = pa.MapArray.from_arrays(pa.array(offsets, pa.int32()), names.take(pa.array(kept)), text.cut(value[kept], after[kept]), mask=pa.array(status != OK))
+    return pa.StructArray.from_arrays([pa.array(status, pa.string()), fields], ["status", "fields"])
+
+
+@cache
+def _decoder(ids: frozenset | None) -> Callable[..., Column]:
+    @arrow_udf(FRAME_TYPE)
+    def decode_batch(value: pa.Array, id_width: pa.Array, length_width: pa.Array, start: pa.Array, end: pa.Array) -> pa.Array:
+        # Few dialects meet in a batch, so each is walked on its own.
+        kinds = pa.table([id_width, length_width, start, end], ["id_width", "length_width", "start", "end"])
+        dialects = []
+        for kind in kinds.group_by(kinds.column_names).aggregate([]).to_pylist():
+            if None not in kind.values():
+                same = [pc.equal(kinds[name], found) for name, found in kind.items()]
+                dialects.append((np.flatnonzero(reduce(pc.and_, same).to_numpy()), Dialect(**kind)))
+        return decode_lines(value, dialects, ids)
+
+    return decode_batch
 
 
 def decode(value: Column, dialect: Dialect | DialectColumns, ids: list[str] | None = None) -> Column:
@@ -263,5 +217,4 @@ def decode(value: Column, dialect: Dialect | DialectColumns, ids: list[str] | No
     over the whole line), which shrinks what crosses from Python to the JVM.
     """
     d = as_columns(dialect)
-    udf = _decode_batch if ids is None else _decoder_keeping(frozenset(ids))
-    return udf(value, d.id_width, d.length_width, d.start, d.end)
+    return _decoder(None if ids is None else frozenset(ids))(value, d.id_width, d.length_width, d.start, d.end)

@@ -5,7 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from stackline.functions.framing import LEGACY, MPAC, Dialect, decode, decode_expr, walk_record
+from stackline.functions.framing import LEGACY, MPAC, Dialect, decode
+from tests.plain_framing import decode_expr, walk_record
 
 # Made-up stacked lines, several deliberately broken, with the expected decoding.
 VECTORS = [
@@ -81,6 +82,21 @@ def test_seeded_round_trip(spark):
         assert dict(g["b"]["fields"]) == r[5]
 
 
+def test_damaged_lines_equal_a_plain_walk(spark):
+    # Made-up records with single characters changed, dropped or added.
+    rng = random.Random(21)
+    lines = []
+    for _ in range(3_000):
+        text = list(_encode([(f"{rng.randint(1, 9):03}", "é1{}x"[: rng.randint(0, 5)]) for _ in range(rng.randint(0, 6))], MPAC))
+        for _ in range(rng.randint(0, 2)):
+            text[rng.randrange(len(text))] = rng.choice(["", "0", "9", "{", "}", "é", "x", "٣"])
+        lines.append("".join(text))
+    df = spark.createDataFrame([(line,) for line in lines], "value string")
+    got = [(r["value"], r["f"]["status"], r["f"]["fields"]) for r in df.select("value", decode(F.col("value"), MPAC).alias("f")).collect()]
+    assert got == [(line, *walk_record(line, 3, 4, "{", "}")) for line in lines]
+    assert {status for _, status, _ in got} == {"ok", "wrong_start", "no_end", "bad_length", "overrun"}
+
+
 def test_decoder_keeping_ids_checks_the_whole_line(spark):
     df = spark.createDataFrame([(v[0],) for v in VECTORS], "value string")
     rows = df.select(decode(F.col("value"), MPAC, ["001"]).alias("a")).collect()
