@@ -160,7 +160,7 @@ def spec_text(spark: SparkSession, folder: str, spec_path: str) -> str:
 
 def load_spec(spark: SparkSession, folder: str, spec_path: str) -> TableSpec:
     """One spec of the ``layout_specs`` table of ``folder``, as it stands now."""
-    return _parsed(spark, spec_path, spec_text(spark, folder, spec_path))
+    return _parsed(spec_path, spec_text(spark, folder, spec_path))
 
 
 def read_spec(spark: SparkSession, spec: TableSpec | str | dict | list) -> TableSpec:
@@ -171,21 +171,36 @@ def read_spec(spark: SparkSession, spec: TableSpec | str | dict | list) -> Table
     if isinstance(spec, TableSpec):
         return spec
     if not isinstance(spec, str):
-        return _parsed(spark, "", json.dumps(spec))
+        return _parsed("", json.dumps(spec))
     if spec.lstrip()[:1] in ("{", "["):
-        return _parsed(spark, "", spec)
-    return _parsed(spark, spec, spark.read.text(spec, wholetext=True).first()["value"])
-
-
-def _parsed(spark: SparkSession, spec_path: str, content: str) -> TableSpec:
-    specs = spark.range(1).select(F.lit(spec_path).alias("spec_path"), F.lit(content).alias("content"))
-    p = spec_parsers(specs).first()
-    dialect = None
-    if p["format"] == "stacked":
-        dialect = Dialect(p["id_width"], p["length_width"], p["start"], p["end"])
-    rows = spec_columns(specs).collect()
-    cols = [
-        SpecColumn(r["section"], r["position"], r["name"], r["data_type"], r["nullable"], r["source_kind"], r["source"])
-        for r in sorted(rows, key=lambda r: (r["section"], r["position"]))
-    ]
-    return TableSpec(spec_path, p["format"], dialect, cols, p["key_fields"] or [])
+        return _parsed("", spec)
+    return _parsed(spec, spark.read.text(spec, wholetext=True).first()["value"])
+
+
+def _text(value: object) -> str | None:
+    """A JSON value as Spark reads it into a string column."""
+    return value if value is None or isinstance(value, str) else json.dumps(value)
+
+
+def _parsed(spec_path: str, content: str) -> TableSpec:
+    """One spec, by the rules of :func:`spec_columns` and :func:`spec_parsers`, which read whole tables of specs."""
+    found = json.loads(content)
+    nested = found if isinstance(found, dict) else {}
+    parser = nested.get("parser") or {}
+    stacked = (parser.get("type") or "").lower() == STACKED_TYPE.lower()
+    columns = []
+
+    def add(section: str, position: int, name: str, dt: str, nullable: object, **sources: object) -> None:
+        kind, source = next(((k, _text(v)) for k, v in sources.items() if v is not None), ("none", None))
+        columns.append(SpecColumn(section, position, name, dt if dt in KNOWN_TYPES else "string", nullable == "True", kind, source))
+
+    for i, f in enumerate(nested.get("fields") or [], 1):
+        parsing = f.get("parsing") or {}
+        add("", i, f.get("name"), f.get("dt"), f.get("nullable"), param=parsing.get("param"), field_id=parsing.get("field_id"))
+    for i, f in enumerate(found if isinstance(found, list) else [], 1):
+        if f.get("map") is None:
+            add("", i, f.get("name"), f.get("dt"), f.get("nullable"), param=f.get("param"), field_id=f.get("id"), pos=f.get("pos"))
+        for k, name in enumerate(f.get("map") or [], 1):
+            add(f.get("section"), k, name, "string", "True", field_id=f"{k:03}")
+    columns.sort(key=lambda c: (c.section, c.position))
+    return TableSpec(spec_path, "stacked" if stacked else "raw", Dialect.from_parser(parser) if stacked else None, columns, nested.get("keyfields") or [])

@@ -2,6 +2,7 @@
 
 import pytest
 
+from stackline.sources.tables import read_table
 from stackline.operators.conform import conform, enforce_not_null
 from stackline.sources.specs import SpecColumn
 
@@ -50,3 +51,16 @@ def test_not_null_guard_fails_the_job(spark):
     assert ok.count() == 1 and ok.first()["name"] == "a"
     with pytest.raises(Exception, match="NULL in non-nullable column name"):
         enforce_not_null(out.where("line_no = 3"), _cols()).select("name").collect()
+
+
+def test_one_spec_is_read_like_a_table_of_specs(spark, odd):
+    from stackline.sources.specs import load_spec, spec_columns, spec_parsers
+
+    table = read_table(spark, odd, "layout_specs")
+    columns = [tuple(r) for r in spec_columns(table).collect()]
+    for p in spec_parsers(table).collect():
+        spec = load_spec(spark, odd, p["spec_path"])
+        found = [(spec.spec_path, c.section, c.position, c.name, c.data_type, c.nullable, c.source_kind, c.source) for c in spec.columns]
+        assert found == sorted((c for c in columns if c[0] == spec.spec_path), key=lambda c: (c[1], c[2]))
+        dialect = spec.dialect and (spec.dialect.id_width, spec.dialect.length_width, spec.dialect.start, spec.dialect.end)
+        assert (spec.format, dialect) == (p["format"], tuple(p[2:6]) if p["format"] == "stacked" else None)
