@@ -27,9 +27,11 @@ from pyspark.sql import functions as F
 from stackline.functions.framing import OK
 from stackline.operators.conform import conform
 from stackline.operators.records import with_frame
-from stackline.plans.requests import TEAM_SEASONS, _valid_runs, known_files, match_inputs, spec_dialect
+from stackline.plans.requests import SEASON_SPEC, TEAM_SEASONS, _valid_runs, known_files, match_inputs, spec_dialect
+from stackline.plans.warehouse import spark_ddl
 from stackline.sources.committed import CommittedTables
 from stackline.sources.lines import distinct_lines
+from stackline.sources.specs import load_spec
 from stackline.sources.tables import read_table
 
 
@@ -52,7 +54,8 @@ class RestartableSeasonIngest:
         """The committed table: each file's rows from its newest load."""
         loads, files = self.state.read("loads"), self._loaded_files()
         if loads is None or files is None:
-            raise RuntimeError("nothing has been ingested yet")
+            spec = load_spec(self.spark, self.folder, SEASON_SPEC)
+            return self.spark.createDataFrame([], f"file_path string, line_no int, {spark_ddl(spec)}")
         latest = files.select("file_path", "version")
         return loads.join(latest, ["file_path", "version"], "left_semi").drop("version", "file_mtime", "request_id")
 
@@ -62,8 +65,6 @@ class RestartableSeasonIngest:
         runs, specs = _valid_runs(spark, folder, TEAM_SEASONS, None)
         if self.requests is not None:
             runs = runs.where(self.requests)
-        if not specs:
-            return False
         columns = [c.name for c in specs[0].columns]
         done, loaded = self.state.read("done"), self._loaded_files()
         pending = runs if done is None else runs.join(done, "request_id", "left_anti")

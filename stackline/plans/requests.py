@@ -23,6 +23,7 @@ from stackline.sources.lines import latest_deliveries
 from stackline.sources.specs import TableSpec, load_spec, spec_parsers
 from stackline.sources.tables import read_table
 
+SEASON_SPEC = "specs/season.json"
 TEAM_SEASONS = "warehouse/team_seasons"
 STACKED_TABLES = ("season_lines", "section_lines")
 
@@ -123,7 +124,10 @@ def spec_dialect(spec: TableSpec) -> Dialect:
 
 
 def _valid_runs(spark: SparkSession, folder: str, output_path: str | None, param: str | None) -> tuple[DataFrame, list[TableSpec]]:
-    """Requests with a known spec and a year (declaring ``param`` when given), and those specs."""
+    """Requests with a known spec and a year (declaring ``param`` when given), and those specs.
+
+    Without any such request the spec is that of team seasons, so that what is loaded has its columns and no row.
+    """
     requests = read_table(spark, folder, "load_requests").where(F.col("year").isNotNull())
     if output_path:
         requests = requests.where(F.col("output_path") == output_path)
@@ -133,7 +137,7 @@ def _valid_runs(spark: SparkSession, folder: str, output_path: str | None, param
     if param:
         specs = [s for s in specs if param in s.params()]
     requests = requests.where(F.col("spec_path").isin([s.spec_path for s in specs] or [""]))
-    return requests, specs
+    return requests, specs or [load_spec(spark, folder, SEASON_SPEC)]
 
 
 def param_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,8 +194,6 @@ def season_ingest_job(spark: SparkSession, folder: str, out: str | None = None)
     out = out or new_work_dir(spark, "season_ingest")
     table, quarantine = os.path.join(out, TEAM_SEASONS), os.path.join(out, "quarantine")
     runs, specs = _valid_runs(spark, folder, TEAM_SEASONS, None)
-    if not specs:
-        raise ValueError("no valid team-season request")
     columns = [c.name for c in specs[0].columns]
     parts = judged_runs(spark, folder, runs, specs)
     judged = parts[0]

@@ -235,9 +235,9 @@ def roster_profile_parse(spark: SparkSession, folder: str) -> DataFrame:
     decoded = current_sections(spark, folder, ["all_roster"], ids=["002", "003", "006", "010", "011"])
     f = F.col("fields")
     birth, height, hand, exp = f["003"], f["006"], f["010"], f["011"]
-    date_ok = birth.rlike(r"^[A-Z][a-z]+ [0-9]{1,2}, [0-9]{4}$")
-    height_pat = r"^([0-9]+)-([0-9]+)$"
-    hand_pat = r"^([^/]*)/([^/]*)$"
+    date_ok = birth.rlike(r"^[A-Z][a-z]+ [0-9]{1,2}, [0-9]{4}\z")
+    height_pat = r"^([0-9]+)-([0-9]+)\z"
+    hand_pat = r"^([^/\s]*)/([^/\s]*)\z"
 
     def side(i: int) -> Column:
         s = F.regexp_extract(hand, hand_pat, i)
@@ -250,7 +250,7 @@ def roster_profile_parse(spark: SparkSession, folder: str) -> DataFrame:
         F.when(height.rlike(height_pat),
                F.try_add(F.try_multiply(parse_int(F.regexp_extract(height, height_pat, 1)), F.lit(12)),
                          parse_int(F.regexp_extract(height, height_pat, 2)))).cast("int").alias("height_in"),
-        F.when(exp == "R", F.lit(0)).otherwise(F.when(exp.rlike(r"^[0-9]+$"), exp.try_cast("int"))).alias("experience"),
+        F.when(exp == "R", F.lit(0)).otherwise(F.when(exp.rlike(r"^[0-9]+\z"), exp.try_cast("int"))).alias("experience"),
         side(1).alias("shoots"),
         side(2).alias("catches"),
     )
@@ -310,7 +310,8 @@ def skater_invariant_audit(spark: SparkSession, folder: str) -> DataFrame:
     bad = F.lit(False)
     for fid in SKATER_CHECK_IDS.values():
         bad = bad | is_bad(f[fid], "int")
-    v = {name: _typed(f[fid], "int") for name, fid in SKATER_CHECK_IDS.items()}
+    # Sums of ints can pass 32 bits.
+    v = {name: _typed(f[fid], "int").cast("long") for name, fid in SKATER_CHECK_IDS.items()}
     pct_missing = blank_to_null(f["011"]).isNull()
     checks = {
         "points_sum": v["points"] != v["goals"] + v["assists"],
@@ -335,7 +336,7 @@ def goalie_invariant_audit(spark: SparkSession, folder: str) -> DataFrame:
         parse_int(f["014"]).alias("shots_against"),
         parse_int(f["015"]).alias("goals_against"),
     ).dropna(subset=["saves", "shots_against", "goals_against"])
-    return typed.where(F.col("shots_against") != F.col("saves") + F.col("goals_against"))
+    return typed.where(F.col("shots_against") != F.col("saves").cast("long") + F.col("goals_against"))
 
 
 def team_name_reconcile(spark: SparkSession, folder: str) -> DataFrame:

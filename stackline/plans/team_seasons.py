@@ -157,8 +157,9 @@ def team_points_audit(spark: SparkSession, folder: str) -> DataFrame:
         parse_int(field(10, d)).alias("losses_ot"),
     ).where(F.col("team_name").isNotNull() & F.col("points").isNotNull() & F.col("wins").isNotNull()
             & F.col("losses_ot").isNotNull())
-    expected = 2 * F.col("wins") + F.col("losses_ot")
-    return typed.where(F.col("points") != expected).withColumn("expected_points", expected)
+    # A sum that passes 32 bits differs from any points; the column cannot hold it and is NULL.
+    expected = 2 * F.col("wins").cast("long") + F.col("losses_ot")
+    return typed.where(F.col("points") != expected).withColumn("expected_points", expected.try_cast("int"))
 
 
 def _batches_in_order(rows: DataFrame, column: str) -> list:

@@ -34,6 +34,12 @@ def _batch_writer(out: str):
     return write
 
 
+def _declare(out: str, rows: DataFrame) -> None:
+    """Store the columns of ``rows`` (of a stream) without a row, so that the table can be read before anything has landed."""
+    empty = rows.sparkSession.createDataFrame([], rows.schema)
+    empty.write.mode("overwrite").parquet(f"{out}/batch_id=-1")
+
+
 def run_word_count(spark: SparkSession, landing: str, checkpoint: str, out: str, batch_bytes: int = BATCH_BYTES) -> None:
     """Keep running word counts over landing verse lines.
 
@@ -49,6 +55,7 @@ def run_word_count(spark: SparkSession, landing: str, checkpoint: str, out: str,
         .groupBy("word")
         .agg(F.count("*").alias("n"))
     )
+    _declare(out, counts)
     q = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -79,6 +86,9 @@ def run_call_ingest(
                 split_fields(F.col("value")).alias("values"))
     )
     write_table, write_rejects = _batch_writer(table), _batch_writer(quarantine)
+    typed = typed_calls(lines, spec)
+    _declare(table, typed.drop("reject"))
+    _declare(quarantine, typed.select("file_path", "line_no", "reject"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         judged = typed_calls(batch, spec).persist()
@@ -114,10 +124,11 @@ def run_section_upsert(
         .where(F.col("section") == section)
     )
     write_table = _batch_writer(table)
+    judged = lambda batch: judged_section(with_frame(batch).withColumn("fields", F.col("frame.fields")), columns)
+    _declare(table, judged(lines))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        framed = with_frame(batch).withColumn("fields", F.col("frame.fields"))
-        write_table(judged_section(framed, columns), batch_id)
+        write_table(judged(batch), batch_id)
 
     q = (
         lines.writeStream.option("checkpointLocation", checkpoint)
