@@ -16,6 +16,7 @@ from stackline.functions.paths import section_file_parts
 from stackline.functions.values import DECIMAL_PATTERN, INT_PATTERN, blank_to_null, is_bad, parse_as, parse_int
 from stackline.operators.conform import conform
 from stackline.operators.records import field, season_lines_of, section_lines_of, well_formed, with_frame
+from stackline.plans.warehouse import stage_by
 from stackline.session import new_work_dir
 from stackline.sources.committed import CommittedTables
 from stackline.sources.specs import SpecColumn, load_spec, spec_columns
@@ -151,23 +152,35 @@ class SectionWarehouse:
 
     A load adds the deliveries that are newer than those held.  Reading keeps the rows of each file's newest delivery,
     so that delivery replaces the file's earlier rows and refused lines, even if all its lines are refused.
+    After ``most_loads`` loads the tables are compacted, so that reading never goes through more of them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, layouts: dict[str, list[tuple[str, str, str]]]):
-        self._tables, self._layouts = CommittedTables(spark, root), layouts
+    def __init__(self, spark: SparkSession, root: str, layouts: dict[str, list[tuple[str, str, str]]], most_loads: int = 50):
+        self._tables, self._layouts, self._most_loads = CommittedTables(spark, root), layouts, most_loads
 
     def load(self, lines: DataFrame) -> None:
         lines, held = section_lines_of(lines, SECTIONS), self._newest()
         if held is not None:
             held = held.withColumnRenamed("file_mtime", "held")
             lines = lines.join(held, "file_path", "left").where(F.col("held").isNull() | (F.col("file_mtime") > F.col("held"))).drop("held")
-        # Lines are decoded once, and each section's are typed once.
-        framed = with_frame(lines).drop("value").checkpoint()
+        # Lines are decoded once, and each section reads only its own.
+        framed = stage_by(lines.sparkSession, with_frame(lines).drop("value"), "section", new_work_dir(lines.sparkSession, "framed_sections"))
         tables = {"files": framed.select("file_path", "file_mtime").distinct()}
         for section in SECTIONS:
             own = framed.where(F.col("section") == section).withColumn("fields", F.col("frame.fields"))
             tables[section] = judged_section(own, self._layouts[section]).withColumn("refused", F.col("reject").isNotNull())
         self._tables.commit(tables, partition_by=["refused", "season"])
+        if self._tables.depth() > self._most_loads:
+            self.compact()
+
+    def compact(self) -> None:
+        """Write the rows of each file's newest delivery anew, as the one commit that reading starts from.
+
+        Until that commit is listed, readers see the earlier ones; a run that stops before changes nothing.  The files of
+        earlier commits stay, for readers that have begun with them.
+        """
+        tables = {"files": self._newest()} | {section: self._current(section) for section in SECTIONS}
+        self._tables.commit(tables, base=True, partition_by=["refused", "season"])
 
     def _newest(self) -> DataFrame | None:
         files = self._tables.read("files")

@@ -34,6 +34,10 @@ class CommittedTables:
         start = max((i for i, c in enumerate(found) if c["base"]), default=0)
         return found[start:]
 
+    def depth(self) -> int:
+        """How many commits a read goes through."""
+        return len(self._commits())
+
     def read(self, name: str) -> DataFrame | None:
         """The committed rows of a table with the ``version`` that added them; None before the first commit."""
         commits = self._commits()

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from stackline.plans.sections import SectionWarehouse, section_table_columns, section_warehouse_job
@@ -53,3 +54,31 @@ def test_later_deliveries_replace_a_files_rows(spark, odd, tmp_path):
     left = {(r["file_path"], r["line_no"]) for r in warehouse.read("all_goalies").collect()}
     assert left == {k for k in rows["all_goalies"] if k[0] != path}
     assert warehouse.quarantine().count() == refused - was_refused + 1
+
+
+def test_compaction_bounds_what_reads_go_through(spark, odd, tmp_path, monkeypatch):
+    layouts = section_table_columns(spark, odd)
+    lines = read_table(spark, odd, "section_lines").where("file_path like '%-all_goalies.mpac'")
+    days = [F.lit(f"21{n:02}-01-01 00:00:00").cast(lines.schema["file_mtime"].dataType) for n in range(4)]
+    whole = SectionWarehouse(spark, str(tmp_path / "whole"), layouts)
+    whole.load(lines.withColumn("file_mtime", days[3]))
+    parts = SectionWarehouse(spark, str(tmp_path / "parts"), layouts, most_loads=2)
+    rows = lambda w: sorted(map(repr, w.read("all_goalies").collect()))
+    commit = parts._tables.commit
+
+    def stopped(tables, base=False, **options):
+        if base:
+            raise InterruptedError("made up: the run ends while it compacts")
+        return commit(tables, base, **options)
+
+    for n, day in enumerate(days):
+        if n == 2:
+            with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+                patch.setattr(parts._tables, "commit", stopped)
+                parts.load(lines.withColumn("file_mtime", day))
+            assert len(rows(parts)) == len(rows(whole))
+        else:
+            parts.load(lines.withColumn("file_mtime", day))
+    assert parts._tables.depth() == 1
+    assert rows(parts) == rows(whole) and rows(whole)
+    assert parts.quarantine().count() == whole.quarantine().count()
