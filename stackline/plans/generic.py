@@ -12,6 +12,8 @@ the spec itself:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from stackline.functions.framing import MPAC, OK
 from stackline.functions.paths import call_file_parts, season_file_parts, section_file_parts
 from stackline.operators.conform import conform
 from stackline.operators.records import with_frame
+from stackline.plans.warehouse import stage_by
+from stackline.session import new_work_dir
 from stackline.sources.lines import latest_deliveries
 from stackline.sources.specs import TableSpec, load_spec
 from stackline.sources.tables import read_table
@@ -51,6 +55,7 @@ def load_with_spec(
     """Typed rows of ``lines`` under ``spec``, with ``reject``.
 
     ``lines`` has ``value``, and ``file_path`` and ``line_no`` where they are known; ``header`` skips each file's line 1.
+    Lines that are decoded already have ``frame`` in place of ``value``.
     ``strict`` and ``optional`` are those of :func:`conform`.
     """
     keep = [c for c in ("file_path", "line_no") if c in lines.columns]
@@ -64,8 +69,8 @@ def load_with_spec(
         split = lines.select(*keep, *_param_inputs(lines), split_fields(F.col("value")).alias("values"))
         return conform(split, spec.columns, strict=strict, optional=optional, params=params, values="values", keep=keep)
     columns = spec.section(section or "") if shape == "section_map" else spec.columns
-    dialect = spec.dialect or MPAC
-    framed = with_frame(lines, dialect).withColumn("fields", F.col("frame.fields"))
+    framed = lines if "frame" in lines.columns else with_frame(lines, spec.dialect or MPAC)
+    framed = framed.withColumn("fields", F.col("frame.fields"))
     judged = conform(framed, columns, strict=strict, optional=optional, params=params, keep=keep + ["frame"])
     return judged.withColumn(
         "reject", F.when(F.col("frame.status") != OK, F.lit("malformed")).otherwise(F.col("reject"))
@@ -76,49 +81,69 @@ def _param_inputs(lines: DataFrame) -> list[str]:
     return [c for c in lines.columns if c not in ("file_path", "line_no", "value", "file_mtime")]
 
 
-def _summary(spec_path: str, source: str, loaded: DataFrame) -> DataFrame:
-    return loaded.agg(
-        F.count_if(F.col("reject").isNull()).alias("rows_loaded"),
-        F.count_if(F.col("reject").isNotNull()).alias("rows_rejected"),
-    ).select(F.lit(spec_path).alias("spec_path"), F.lit(source).alias("input"), "rows_loaded", "rows_rejected")
-
-
-def generic_spec_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Load every line table with each spec of ``layout_specs`` that describes it; one summary row per (spec, input).
+def described_inputs(spark: SparkSession, folder: str) -> Iterator[tuple[TableSpec, str, DataFrame]]:
+    """Each spec of ``layout_specs`` with each input that it describes: the spec, the input's name and its judged rows.
 
     A section map describes its sections, and a spec by id that is named after a section describes that one and its
     playoffs.  Other specs by id describe the season files of their dialect, specs by position the calls, the rest verse.
     """
-    # Each table's newest deliveries are selected once and shared by every spec that reads them.
-    seasons = latest_deliveries(read_table(spark, folder, "season_lines")).checkpoint()
-    season_year = season_file_parts(F.col("file_path"))["season"]
-    sections = latest_deliveries(read_table(spark, folder, "section_lines")).checkpoint()
-    section_year = section_file_parts(F.col("file_path"))["season"]
-    call_parts = call_file_parts(F.col("file_path"))
-    calls = read_table(spark, folder, "call_lines").select("*", call_parts["county"].alias("county"), call_parts["state"].alias("state"))
-    verse = read_table(spark, folder, "verse_lines")
+    year = {"season_lines": season_file_parts(F.col("file_path"))["season"], "section_lines": section_file_parts(F.col("file_path"))["season"]}
+
+    def decoded(table: str, part: Column) -> DataFrame:
+        """The newest deliveries of a table, decoded once; whoever asks for one part reads only that."""
+        lines = with_frame(latest_deliveries(read_table(spark, folder, table)))
+        lines = lines.select("file_path", "line_no", "frame", year[table].alias("year"), F.coalesce(part, F.lit("")).alias("part"))
+        return stage_by(spark, lines, "part", new_work_dir(spark, f"decoded_{table}"))
+
+    sections = decoded("section_lines", section_file_parts(F.col("file_path"))["section"])
+    seasons = decoded("season_lines", F.regexp_extract("file_path", r"\.[^./]*$", 0))
+    place = call_file_parts(F.col("file_path"))
     paths = read_table(spark, folder, "layout_specs").select("spec_path").distinct().orderBy("spec_path").collect()
     specs = [load_spec(spark, folder, r["spec_path"]) for r in paths]
     known = {c.section for spec in specs for c in spec.columns if c.section}
-    out = []
     for spec in specs:
-        shape, name = spec_shape(spec), spec.spec_path.rsplit("/", 1)[-1].removesuffix(".json")
+        shape, name = spec_shape(spec), table_name(spec)
         own = sorted({c.section for c in spec.columns} if shape == "section_map" else known & {name, f"{name}_playoffs"})
         if shape == "raw":
-            out.append(_summary(spec.spec_path, "verse_lines", load_with_spec(verse, spec)))
+            yield spec, "verse_lines", load_with_spec(read_table(spark, folder, "verse_lines"), spec)
         elif shape == "positional":
-            loaded = load_with_spec(calls, spec, params={"county": F.col("county"), "state": F.col("state")}, header=True)
-            out.append(_summary(spec.spec_path, "call_lines", loaded))
+            params = {"county": place["county"], "state": place["state"]}
+            calls = read_table(spark, folder, "call_lines").select("*", *[c.alias(k) for k, c in params.items()])
+            yield spec, "call_lines", load_with_spec(calls, spec, params={k: F.col(k) for k in params}, header=True)
         elif own:
             for section in own:
-                part = sections.where(F.col("file_path").endswith(f"-{section}.mpac"))
-                loaded = load_with_spec(part, spec, params={"year": section_year}, section=section)
-                out.append(_summary(spec.spec_path, f"section_lines {section}", loaded))
+                part = sections.where(F.col("part") == section)
+                yield spec, f"section_lines {section}", load_with_spec(part, spec, params={"year": F.col("year")}, section=section)
         else:
             ext = ".mpac" if spec.dialect in (None, MPAC) else ".lgc"
-            loaded = load_with_spec(seasons.where(F.col("file_path").endswith(ext)), spec, params={"year": season_year}, strict=True)
-            out.append(_summary(spec.spec_path, f"season_lines *{ext}", loaded))
-    result = out[0]
-    for o in out[1:]:
-        result = result.unionByName(o)
+            part = seasons.where(F.col("part") == ext)
+            yield spec, f"season_lines *{ext}", load_with_spec(part, spec, params={"year": F.col("year")}, strict=True)
+
+
+def table_name(spec: TableSpec) -> str:
+    """A spec's file name without its ending."""
+    return spec.spec_path.rsplit("/", 1)[-1].removesuffix(".json")
+
+
+def typed_table_path(out: str, spec: TableSpec, source: str) -> str:
+    """Where :func:`generic_spec_ingest` writes the rows of one input under one spec."""
+    return f"{out}/{table_name(spec)}/{source.split()[-1].lstrip('*.')}"
+
+
+def generic_spec_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load every line table with each spec that describes it; one summary row per (spec, input).
+
+    Each pair gets a Parquet table of its own below ``out`` (a fresh folder by default), with the spec's columns and types
+    beside ``file_path`` and ``line_no``.  Its partition ``refused=true`` holds the refused lines, and ``reject`` the reason.
+    """
+    out = out or new_work_dir(spark, "typed_tables")
+    result = None
+    for spec, source, judged in described_inputs(spark, folder):
+        rows, path = judged.withColumn("refused", F.col("reject").isNotNull()), typed_table_path(out, spec, source)
+        # Two partition values give each task two files at most, so the rows need no shuffle first.
+        rows.write.partitionBy("refused").parquet(path)
+        counts = spark.read.schema(rows.schema).parquet(path).agg(
+            F.count_if(~F.col("refused")).alias("rows_loaded"), F.count_if("refused").alias("rows_rejected")
+        ).select(F.lit(spec.spec_path).alias("spec_path"), F.lit(source).alias("input"), "rows_loaded", "rows_rejected")
+        result = counts if result is None else result.unionByName(counts)
     return result

@@ -79,6 +79,7 @@ def folder(odd, tmp_path_factory):
     write("load_requests", [dict(request_id=1000 + i, spec_path=s, year=y, input_path=p, output_path=o, requested_at=WHEN) for i, (s, y, p, o) in enumerate(REQUESTS)])
     write("call_lines", [dict(file_path="calls/PA/Made/2020-01.csv", file_mtime=WHEN, line_no=n, value=v) for n, v in enumerate(CALLS, 1)])
     write("layout_specs")
+    write("verse_lines")
     return str(root)
 
 
@@ -356,3 +357,29 @@ def test_columns_of_every_spec(spark, folder):
             dt = c["dt"] if c["dt"] in ("int", "float", "double", "timestamp") else "string"
             rows.append((r.spec_path, "", n, c["name"], dt, c["nullable"] == "True", *(found or [("none", None)])[0]))
     same(specs.apply_table_spec(spark, folder), "spec_path section position name data_type nullable source_kind source", rows)
+
+
+def test_typed_table_for_each_spec_and_input(spark, folder, tmp_path):
+    from stackline.plans.generic import generic_spec_ingest
+
+    counts = {(r["spec_path"], r["input"]): (r["rows_loaded"], r["rows_rejected"]) for r in generic_spec_ingest(spark, folder, str(tmp_path)).collect()}
+    assert len(counts) == 14
+
+    def table(name):
+        return spark.read.parquet(f"{tmp_path}/{name}/refused=false").drop("reject", "reject_detail")
+
+    for ext in ("mpac", "lgc"):
+        judged = [(r, reason, values) for r, reason, values in seasons(folder) if r.file_path.endswith(ext)]
+        rows = [(r.file_path, r.line_no, *values) for r, reason, values in judged if not reason]
+        for name in ("season", "season_flat") if ext == "mpac" else ("season_legacy",):
+            same(table(f"{name}/{ext}"), ["file_path", "line_no", *season_columns(folder)], rows)
+            assert counts[f"specs/{name}.json", f"season_lines *.{ext}"] == (len(rows), len(judged) - len(rows))
+    names = [name for name, _, _ in brute.SKATER_IDS]
+    for section in ("all_skaters", "all_skaters_playoffs"):
+        same(table(f"all_skaters/{section}"), ["file_path", "line_no", *names], [(r["file_path"], r["line_no"], *(r[n] for n in names)) for r in brute.skaters(folder, section)])
+    maps = {part["section"]: part["map"] for part in spec_of(folder, "specs/team_file_formatting.json")}
+    for section, columns in maps.items():
+        rows = [(r.file_path, r.line_no, *(f.get(f"{i:03}") or None for i in range(1, len(columns) + 1))) for r, f, _, _ in of_section(folder, section)]
+        same(table(f"team_file_formatting/{section}"), ["file_path", "line_no", *columns], rows)
+    same(table("verse/verse_lines"), "file_path line_no value", [(r.file_path, r.line_no, r.value) for r in brute.table(folder, "verse_lines").itertuples()])
+    assert counts["specs/calls.json", "call_lines"][0] == table("calls/call_lines").count() > 0
