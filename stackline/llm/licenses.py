@@ -1,14 +1,17 @@
-"""License notices in text: an exact set-similarity join of text blocks with notice templates.
+"""License notices in text: an exact set-similarity join of text blocks with license wording.
 
-Template words are put in order of their frequency in the whole corpus, rarest first.  A block that holds at least a
-given share of a template's distinct words must hold one of its few rarest, so only blocks around those words are
-compared at all (prefix filter).  Blocks with too few words, and templates whose first shared word comes too late to
-reach the share, are left out too (length and positional filter).  No block that reaches the threshold is missed.
+A block is a run of words about as long as the template that it is compared with.  Template words are put in order of
+their frequency in the whole corpus, rarest first.  A block that holds at least a given share of a template's distinct
+words must hold one of its few rarest, so only the surroundings of those words are looked at (prefix filter).  Texts with
+too few words, and surroundings with too few words of the template from the one found on, are left out too (length and
+positional filter).  No block that reaches the threshold is missed.
 """
 
 from __future__ import annotations
 
 import math
+import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -22,17 +25,23 @@ from stackline.sources.tables import read_table
 
 #: Phrases that name a license by themselves.
 PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))
-#: Customary wording of license notices.
+#: Sentences of license texts and of the headers that those licenses recommend, and customary lines without a text.
 NOTICES = (
-    ("mit", "released under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("apache", "licensed under the apache license version 2 0"),
-    ("gpl", "this work is licensed under the gnu general public license version 3"),
-    ("gpl", "under the terms of the gnu general public license as published by the free software foundation"),
-    ("cc", "licensed under cc by nc 4 0"),
-    ("cc", "this work is licensed under a creative commons attribution 4 0 international license"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("mpl", "this source code form is subject to the terms of the mozilla public license"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    ("mit", "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
+    ("apache", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND"),
+    ("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    ("lgpl", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("bsd", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation"),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("cc", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("cc", "Licensed under CC BY 4.0"),
+    ("cc", "Licensed under CC BY-SA 4.0"),
+    ("cc", "Licensed under CC BY-NC 4.0"),
 )
 
 
@@ -40,14 +49,17 @@ NOTICES = (
 class NoticeJoin:
     notices: tuple[tuple[str, str], ...] = NOTICES
     phrases: tuple[tuple[str, str], ...] = PHRASES
+    #: The share of a template's distinct words that a block holds.  A block is longer than its template by the inverse.
     containment: float = 0.9
-    #: Words of a block.  Blocks start at every half of it, so that any passage of half a block lies within one.
-    block: int = 64
+
+
+def notice_words(notice: str) -> list[str]:
+    return re.findall("[a-z0-9]+", notice.lower())
 
 
 def template_frequencies(docs: DataFrame, join: NoticeJoin, text_col: str = "text") -> dict[int, int]:
     """How often each template word stands in ``docs``, by its hash."""
-    vocabulary = HashSet([word_hash(w) for _, notice in join.notices for w in notice.split()])
+    vocabulary = HashSet([word_hash(w) for _, notice in join.notices for w in notice_words(notice)])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(vocabulary.values), np.int64)
@@ -68,10 +80,15 @@ class _Matcher:
         self.phrases = [([word_hash(w) for w in phrase.split()], label) for phrase, label in join.phrases]
         self.templates = []
         for label, notice in join.notices:
-            words = sorted({word_hash(w) for w in notice.split()}, key=lambda w: (frequencies.get(w, 0), w))
-            need = math.ceil(join.containment * len(words) - 1e-9)
-            self.templates.append((label, words, need))
-        self.rare = HashSet([w for _, words, need in self.templates for w in words[: len(words) - need + 1]])
+            words = notice_words(notice)
+            order = sorted({word_hash(w) for w in words}, key=lambda w: (frequencies.get(w, 0), w))
+            need = math.ceil(join.containment * len(order) - 1e-9)
+            self.templates.append((label, {w: k for k, w in enumerate(order)}, need, math.ceil(len(words) / join.containment - 1e-9)))
+        self.by_rare: dict[int, list[int]] = {}
+        for i, (_, order, need, _) in enumerate(self.templates):
+            for w in list(order)[: len(order) - need + 1]:
+                self.by_rare.setdefault(w, []).append(i)
+        self.rare = HashSet(list(self.by_rare))
 
     def phrase_places(self, hashes: np.ndarray, text: np.ndarray) -> Iterator[tuple[np.ndarray, str]]:
         for phrase, label in self.phrases:
@@ -81,23 +98,36 @@ class _Matcher:
             yield at[text[at] == text[at + len(phrase) - 1]], label
 
     def notices(self, hashes: np.ndarray, text: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, str, float]]:
-        """``text, label, containment`` for every block that reaches a template's threshold."""
-        half, done = self.join.block // 2, set()
+        """``text, label, containment`` for every block that reaches a template's threshold, by the rarest word that it holds."""
         for at in self.rare.places(hashes).tolist():
-            doc = int(text[at])
-            own = (at - first[doc]) // half
-            for start in {max(0, own - 1), own}:
-                if (doc, start) in done:
+            doc, rare = int(text[at]), int(hashes[at])
+            for i in self.by_rare[rare]:
+                label, order, need, block = self.templates[i]
+                a, b = max(int(first[doc]), at - block + 1), min(int(first[doc + 1]), at + block)
+                if first[doc + 1] - first[doc] < need:
                     continue
-                done.add((doc, start))
-                a = first[doc] + start * half
-                words = set(hashes[a : min(a + self.join.block, first[doc + 1])].tolist())
-                for label, template, need in self.templates:
-                    if len(words) < need or words.isdisjoint(template[: len(template) - need + 1]):
-                        continue
-                    shared = sum(w in words for w in template)
-                    if shared >= need:
-                        yield doc, label, shared / len(template)
+                # Blocks that hold a rarer word of the template are found from there.
+                found = [(k, order[w]) for k, w in enumerate(hashes[a:b].tolist()) if order.get(w, -1) >= order[rare]]
+                if len({w for _, w in found}) >= need:
+                    most = _most_distinct(found, block)
+                    if most >= need:
+                        yield doc, label, most / len(order)
+
+
+def _most_distinct(found: list[tuple[int, int]], block: int) -> int:
+    """The most different words within any ``block`` places; ``found`` has places, ascending, and words."""
+    held: Counter[int] = Counter()
+    most = start = 0
+    for place, word in found:
+        held[word] += 1
+        while found[start][0] <= place - block:
+            gone = found[start][1]
+            held[gone] -= 1
+            if not held[gone]:
+                del held[gone]
+            start += 1
+        most = max(most, len(held))
+    return most
 
 
 def license_labels(docs: DataFrame, join: NoticeJoin = NoticeJoin(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

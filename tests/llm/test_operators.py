@@ -289,6 +289,35 @@ def test_vectors_equal_all_pairs(spark):
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == expected
 
 
+def test_license_blocks_equal_all_runs_of_words(spark):
+    notices = (("a", "one two three four five six seven eight nine ten"), ("b", "two four six, two eight"), ("c", "Ten nine"))
+    join = licenses.NoticeJoin(notices=notices, phrases=(), containment=0.75)
+    rng = random.Random(5)
+    words = "one two three four five six seven eight nine ten other".split()
+    made = [(i, " ".join(rng.choices(words, [1] * 10 + [rng.choice([1, 8])], k=rng.choice([1, 4, 12, 60])))) for i in range(300)] + [(300, None), (301, "")]
+    made += [(302, made[5][1]), (303, made[5][1])]
+
+    def best(text, notice):
+        own, template = (text or "").split(), licenses.notice_words(notice)
+        size = math.ceil(len(template) / 0.75)
+        return max(len({*own[i : i + size]} & {*template}) / len({*template}) for i in range(len(own) + 1))
+
+    want = {}
+    for i, text in made:
+        shares = [(label, best(text, notice)) for label, notice in notices]
+        reached = [(label, share) for label, share in shares if share >= 0.75]
+        want[i] = ",".join(label for label, _ in reached), max((share for _, share in reached), default=0.0)
+    got = {r["doc_id"]: (r["labels"], r["score"]) for r in licenses.license_labels(frame(spark, made), join).collect()}
+    assert got == want and len({labels for labels, _ in want.values()}) > 4
+
+
+def test_words_of_a_notice_far_apart_are_none(spark):
+    header = "You may not use this file except in compliance with the License.\n# You may obtain a copy of the License at"
+    made = [(1, "The report was released by MIT under pressure. The driving license was lost."), (2, f"# {header} example.org")]
+    got = {r["doc_id"]: (r["labels"], r["score"]) for r in licenses.license_labels(frame(spark, made)).collect()}
+    assert got == {1: ("", 0.0), 2: ("apache", 1.0)}
+
+
 def test_license_places_and_notices(spark):
     made = [
         (1, "Under the MIT License, or the mit\nlicense."), (2, "Licensed under CC BY-NC 4.0."), (3, None), (4, "a license by the license"),
