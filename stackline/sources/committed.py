@@ -13,10 +13,10 @@ from pyspark.sql.types import StructType
 class CommittedTables:
     """Tables below ``root``, to which every commit adds rows.
 
-    A commit first writes its rows, each table's to a folder with a new name, and lists that name last.
+    A commit first writes rows of every table, each to a folder with a new name, and lists that name last.
     A run that stops before leaves rows that nobody reads, and the next run neither completes nor
     replaces them: it starts from what was committed.  The list also holds the schemas, so a
-    table without any row can be read too.
+    table without any row can be read too.  Only one run at a time may commit to a ``root``.
     """
 
     _LIST = "version int, part string, base boolean, schemas string"
@@ -44,8 +44,9 @@ class CommittedTables:
         if not commits:
             return None
         schema = StructType.fromJson(json.loads(commits[-1]["schemas"])[name]).add("part", "string")
-        rows = self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
-        rows = rows.where(F.col("part").isin([c["part"] for c in commits]))
+        # Only the folders of these commits are listed, however many were written before the last base.
+        folders = [f"{self.root}/{name}/part={c['part']}" for c in commits]
+        rows = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}").parquet(*folders)
         versions = F.create_map(*(F.lit(x) for c in commits for x in (c["part"], c["version"])))
         return rows.withColumn("version", versions[F.col("part")]).drop("part")
 

@@ -11,6 +11,7 @@ from stackline.functions.delimited import split_fields
 from stackline.functions.paths import call_file_parts, section_file_parts
 from stackline.functions.text import words
 from stackline.operators.records import with_frame
+from stackline.sources.committed import CommittedTables
 from stackline.sources.specs import TableSpec
 
 LINE_SCHEMA = "file_path string, file_mtime timestamp_ntz, line_no int, value string"
@@ -107,14 +108,14 @@ def run_call_ingest(
 
 def run_section_upsert(
     spark: SparkSession, landing: str, columns: list[tuple[str, str, str]], checkpoint: str, table: str,
-    section: str = "all_skaters", batch_bytes: int = BATCH_BYTES,
+    section: str = "all_skaters", batch_bytes: int = BATCH_BYTES, most_batches: int = 50,
 ) -> None:
-    """Type skater lines as deliveries land, appending each batch once (merge on read).
+    """Type skater lines as deliveries land, adding each batch once (merge on read).
 
-    Every delivery's typed rows are kept with its ``file_mtime``;
-    :func:`current_sections` reads, per file, only the newest delivery, so a
-    later or corrected delivery replaces the earlier one and a repeated
-    delivery changes nothing.
+    Every delivery's typed rows are kept with its ``file_mtime``; :func:`current_sections` reads, per file, only the
+    newest delivery, so a later or corrected delivery replaces the earlier one and a repeated delivery changes nothing.
+    After ``most_batches`` batches the table is compacted to the newest deliveries, so that reading never goes through
+    more of them.  A table belongs to one ``checkpoint``: batches that it holds are not added again.
     """
     parts = section_file_parts(F.col("file_path"))
     lines = (
@@ -123,12 +124,18 @@ def run_section_upsert(
         .select("*", *[parts[k].alias(k) for k in ("league", "team", "season", "section")])
         .where(F.col("section") == section)
     )
-    write_table = _batch_writer(table)
     judged = lambda batch: judged_section(with_frame(batch).withColumn("fields", F.col("frame.fields")), columns)
-    _declare(table, judged(lines))
+    stored = CommittedTables(spark, table)
+    batches = lambda *ids: spark.createDataFrame([(i,) for i in ids], "batch_id long")
+    if not stored.depth():
+        stored.commit({"rows": spark.createDataFrame([], judged(lines).schema), "batches": batches(-1)})
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_table(judged(batch), batch_id)
+        last = stored.read("batches").agg(F.max("batch_id")).first()[0]
+        if batch_id > last:
+            stored.commit({"rows": judged(batch), "batches": batches(batch_id)})
+        if stored.depth() > most_batches:
+            stored.commit({"rows": _newest_deliveries(stored), "batches": batches(max(batch_id, last))}, base=True)
 
     q = (
         lines.writeStream.option("checkpointLocation", checkpoint)
@@ -139,12 +146,13 @@ def run_section_upsert(
     q.awaitTermination()
 
 
-def current_sections(spark: SparkSession, table: str) -> DataFrame:
-    """Rows of each file's newest delivery; lines refused in that delivery are left out."""
-    rows = spark.read.parquet(table)
+def _newest_deliveries(stored: CommittedTables) -> DataFrame:
+    """Each line of each file's newest delivery once, refused ones too."""
+    rows = stored.read("rows").drop("version")
     newest = rows.groupBy("file_path").agg(F.max("file_mtime").alias("file_mtime"))
-    current = rows.join(newest, ["file_path", "file_mtime"], "left_semi").dropDuplicates(
-        ["file_path", "file_mtime", "line_no"]
-    )
-    return current.where(F.col("reject").isNull()).drop("reject", "batch_id")
+    return rows.join(newest, ["file_path", "file_mtime"], "left_semi").dropDuplicates(["file_path", "file_mtime", "line_no"])
 
+
+def current_sections(spark: SparkSession, table: str) -> DataFrame:
+    """Rows of each file's newest delivery; lines refused in that delivery are left out."""
+    return _newest_deliveries(CommittedTables(spark, table)).where(F.col("reject").isNull()).drop("reject")
