@@ -83,46 +83,34 @@ def file_name_params(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def section_type_inference(spark: SparkSession, folder: str) -> DataFrame:
-    """Per section and mapped id: present, empty and absent counts and the narrowest type of the values.
-
-    One pass computes the counts of every id for every section as a partial
-    aggregate; the section map then names and filters them.
-    """
+    """Per section and mapped id: present, empty and absent counts and the narrowest type of the values."""
     maps = spec_columns(read_table(spark, folder, "layout_specs").where(F.col("spec_path") == SECTION_MAP))
-    width = max(r[0] for r in maps.agg(F.max("position")).collect()) if maps.take(1) else 0
-    decoded = current_sections(spark, folder, SECTIONS)
-    aggs = []
-    for i in range(1, width + 1):
-        v = F.col("fields")[f"{i:03d}"]
-        aggs += [
-            F.count_if(v != "").alias(f"p{i}"),
-            F.count_if(v == "").alias(f"e{i}"),
-            F.count_if(v.isNull()).alias(f"a{i}"),
-            F.coalesce(F.bool_and(F.when(v != "", v.rlike(INT_PATTERN))), F.lit(True)).alias(f"i{i}"),
-            F.coalesce(F.bool_and(F.when(v != "", v.rlike(DECIMAL_PATTERN))), F.lit(True)).alias(f"f{i}"),
-        ]
-    per_section = decoded.groupBy("section").agg(*aggs)
-    cells = F.array(*[
-        F.struct(
-            F.lit(f"{i:03d}").alias("field_id"), F.col(f"p{i}").alias("present"), F.col(f"e{i}").alias("empty"),
-            F.col(f"a{i}").alias("absent"), F.col(f"i{i}").alias("all_int"), F.col(f"f{i}").alias("all_float"),
-        )
-        for i in range(1, width + 1)
-    ])
-    long = per_section.select("section", F.inline(cells))
-    named = maps.select("section", F.col("source").alias("field_id"), "name")
+    # No field has the id '': it stands for the line itself, so its count is that of the section's lines.
+    fields = F.map_concat(F.create_map(F.lit(""), F.lit("")), F.col("fields"))
+    value = F.col("value")
+    counts = current_sections(spark, folder, SECTIONS).select("section", F.explode(fields).alias("field_id", "value")).groupBy("section", "field_id").agg(
+        F.count_if(value != "").alias("present"),
+        F.count_if(value == "").alias("empty"),
+        F.bool_and(F.when(value != "", value.rlike(INT_PATTERN))).alias("all_int"),
+        F.bool_and(F.when(value != "", value.rlike(DECIMAL_PATTERN))).alias("all_float"),
+    )
+    cell = F.struct("present", "empty", "all_int", "all_float")
+    by_id = counts.groupBy("section").agg(F.map_from_entries(F.collect_list(F.struct("field_id", cell))).alias("cells"))
+    found = F.col("cells")[F.col("field_id")]
+    out = maps.select("section", F.col("source").alias("field_id"), "name").join(by_id, "section", "left").select(
+        "section", "field_id", "name", F.col("cells")[""]["empty"].alias("lines"), *[found[k].alias(k) for k in ("present", "empty", "all_int", "all_float")]
+    )
     inferred = (
-        F.when(F.col("present") == 0, F.lit(None).cast("string"))
+        F.when(F.coalesce("present", F.lit(0)) == 0, F.lit(None).cast("string"))
         .when(F.col("all_int"), F.lit("int"))
         .when(F.col("all_float"), F.lit("float"))
         .otherwise(F.lit("string"))
     )
-    out = named.join(long, ["section", "field_id"], "left")
     return out.select(
         "section", "field_id", "name",
         F.coalesce("present", F.lit(0)).cast("bigint").alias("present"),
         F.coalesce("empty", F.lit(0)).cast("bigint").alias("empty"),
-        F.coalesce("absent", F.lit(0)).cast("bigint").alias("absent"),
+        (F.coalesce("lines", F.lit(0)) - F.coalesce("present", F.lit(0)) - F.coalesce("empty", F.lit(0))).cast("bigint").alias("absent"),
         inferred.alias("inferred_type"),
     )
 
