@@ -1,13 +1,17 @@
-"""A language model that scores every text: hashed maximum entropy over word classes.
+"""A language model that scores every text: hashed maximum entropy over classes and words.
 
-The chance of a word is that of its class after the two words before, times that of the word within its class.  A word's
-class comes from its last letters, so unseen words have one too.  The class follows a softmax over hashed n-gram and
-skip features of the classes before.  Within a class, a word counts as often as it stands in the training texts, plus
-one, and all unseen words of a class share one place.
+Words are leaves of a binary tree: a word's class, then its hash, say which way to turn.  The class comes from the last
+letters, so unseen words have one too.  The chance of a word is that of all turns to its leaf, times that of the word
+among those of the leaf: each counts as often as it stands in the training texts, plus one, and unseen ones share one
+place.
+
+Every turn is a maximum-entropy choice over hashed features of the words before: the last one, the one before that
+(skip), and both (n-gram).  They shift what is known without them.  For turns between classes that is a softmax over
+n-gram and skip features of the classes before; for turns within a class, how often its words stand in the training texts.
 
 One pass over the texts counts words and class triples by block of texts.  Gradient steps then run over the blocks'
-triple counts on all executors and meet as one sum.  The vocabulary grows with the corpus, so no task ever holds all of
-it: each block of texts is scored with the counts of just the words that it uses.
+triple counts, and over the training texts for the words, on all executors and meet as one sum.  The vocabulary grows with
+the corpus, so no task ever holds all of it: each block of texts is scored with the counts of just the words that it uses.
 """
 
 from __future__ import annotations
@@ -31,6 +35,14 @@ _END_WORD = np.uint64(0x5E7D_0F7E_37A1_1E4D)
 ENDINGS = 1 << 10
 BUCKETS = 1 << 11
 STEPS = 10
+#: Turns from the root of the word tree to a class, and from there to a leaf.
+CLASS_TURNS, WORD_TURNS = 6, 6
+TURNS = CLASS_TURNS + WORD_TURNS
+#: Hashed weights of the words before, at each turn: 2 to this power.
+WEIGHT_BITS = 17
+WORD_STEPS = 2
+#: Bytes of text for each task of a step over the training texts, whose sums are as large as all weights.
+STEP_BYTES = 128 << 20
 #: Bytes of text that are scored together.
 BLOCK_BYTES = 8 << 20
 #: Bytes of text whose words are held as arrays at once; those arrays take some fifty times as much.
@@ -163,6 +175,87 @@ def _count_block(batches: Iterable[pa.RecordBatch], grouped: np.ndarray) -> Iter
         yield from counted(block, parts, triples)
 
 
+def leaves(hashes: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """The leaf of each word: its class, then the first bits of its hash."""
+    return (classes << WORD_TURNS) | (hashes >> np.uint64(64 - WORD_TURNS)).astype(np.int64)
+
+
+def turn_odds(chances: np.ndarray, mass: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log odds of turning right without the words before: by class context and node from the classes' ``chances``, and by node from each leaf's ``mass``."""
+    between, within = np.zeros((CLASSES**2, CLASSES), np.float32), np.zeros(1 << TURNS, np.float32)
+    for depth in range(TURNS):
+        nodes = slice(1 << depth, 2 << depth)
+        if depth < CLASS_TURNS:
+            halves = np.log(np.exp(chances).reshape(CLASSES**2, 1 << depth, 2, -1).sum(axis=3) + 1e-30)
+            between[:, nodes] = halves[:, :, 1] - halves[:, :, 0]
+        else:
+            halves = np.log(mass.reshape(1 << depth, 2, -1).sum(axis=2))
+            within[nodes] = halves[:, 1] - halves[:, 0]
+    return between, within
+
+
+_NODES = (mix(np.arange(1 << TURNS, dtype=np.uint64) + np.uint64(1_000_003)) >> np.uint64(64 - WEIGHT_BITS)).view(np.int64)
+
+
+def _turns(tokens: tuple[np.ndarray, ...], odds: tuple[np.ndarray, np.ndarray], weights: np.ndarray) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
+    """For each turn on the way to the tokens' leaves: the places of its three weights, whether it goes right, and the log odds of that."""
+    hashes, classes, contexts, first = tokens
+    one = np.concatenate([[_END_WORD], hashes[:-1]])
+    two = np.concatenate([[_END_WORD, _END_WORD], hashes[:-2]])[: len(hashes)]
+    two[first] = _END_WORD
+    before = [(mix(x) >> np.uint64(64 - WEIGHT_BITS)).view(np.int64) for x in (one, two * np.uint64(3), one * np.uint64(5) + two * np.uint64(7))]
+    leaf, (between, within), trained = leaves(hashes, classes), odds, weights.any()
+    contexts = contexts * CLASSES
+    for depth in range(TURNS):
+        node = (leaf >> (TURNS - depth)) | (1 << depth)
+        spread = _NODES.take(node)
+        places = [x ^ spread for x in before]
+        score = between.reshape(-1).take(contexts + node) if depth < CLASS_TURNS else within.take(node)
+        if trained:
+            for p in places:
+                score += weights[depth].take(p)
+        yield places, (leaf >> (TURNS - 1 - depth)) & 1, score
+
+
+def leaf_chances(tokens: tuple[np.ndarray, ...], odds: tuple[np.ndarray, np.ndarray], weights: np.ndarray) -> np.ndarray:
+    """The natural logarithm of each token's chance to fall on its leaf."""
+    total = np.zeros(len(tokens[0]))
+    for _, right, score in _turns(tokens, odds, weights):
+        total -= np.log1p(np.exp(np.where(right, -score, score)))
+    return total
+
+
+def word_slope(tokens: tuple[np.ndarray, ...], odds: tuple[np.ndarray, np.ndarray], weights: np.ndarray, curved: bool) -> np.ndarray:
+    """Slope, and if ``curved`` also curvature, of the tokens' log likelihood in each weight of the words before."""
+    out = np.zeros((1 + curved, *weights.shape))
+    for depth, (places, right, score) in enumerate(_turns(tokens, odds, weights)):
+        chance = 1 / (1 + np.exp(-score))
+        for total, x in zip(out[:, depth], (right - chance, chance * (1 - chance)), strict=False):
+            for p in places:
+                total += np.bincount(p, x, len(total))
+    return out
+
+
+def train_words(texts: DataFrame, size: int, grouped: np.ndarray, odds: tuple[np.ndarray, np.ndarray], steps: int = WORD_STEPS) -> np.ndarray:
+    """Weights of the words before at every turn, after so many gradient steps, scaled by the first one's curvature, over all ``texts``, which have ``size`` bytes."""
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, -(-size // STEP_BYTES))
+    texts, weights = texts.select("text").coalesce(tasks), np.zeros((TURNS, 1 << WEIGHT_BITS), np.float32)
+
+    def slope(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        out = np.zeros((1 + curved, *weights.shape))
+        for batch in batches:
+            for part in slices(batch, "text", SLICE_BYTES):
+                out += word_slope(_tokens(part.column("text"), grouped), odds, weights, curved)
+        return out
+
+    for step in range(steps):
+        curved = step == 0
+        gradient, *found = _summed(texts, slope, (1 + curved, *weights.shape))
+        curvature = found[0] if curved else curvature
+        weights = (weights + np.clip((gradient - 0.1 * weights) / (curvature + 1.0), -4, 4) / 3).astype(np.float32)
+    return weights
+
+
 def _gradient(triples: DataFrame, weights: np.ndarray) -> np.ndarray:
     """Slope and curvature of the training texts' log likelihood in each weight, summed over all blocks."""
 
@@ -199,19 +292,22 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     ``base_score`` is the log10 probability by word counts alone, ``score`` that of the model.
     """
     texts = docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = -(-size // BLOCK_BYTES) or 1
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = -(-text_bytes // BLOCK_BYTES) or 1
     placed = texts.withColumn("block", F.pmod(F.xxhash64("id", F.length("text")), F.lit(blocks)))
     grouped = group_endings(texts.where("train"))
     blocked = placed.select("block", "text", "train").repartition("block").sortWithinPartitions("block")
     counted = saved(blocked.mapInArrow(lambda batches: _count_block(batches, grouped), "block long, word long, class long, n long, triples binary"), "block_words")
 
-    chances = (class_chances(train_classes(counted.where("word is null").select("triples"))) / np.log(10)).astype(np.float32)
+    chances = class_chances(train_classes(counted.where("word is null").select("triples")))
     words = counted.where("word is not null").groupBy("word", "class").agg(F.sum("n").alias("n"), F.collect_list("block").alias("blocks"))
     words = saved(words.where("n > 0"), "vocabulary")
-    size, seen = np.zeros(CLASSES), np.zeros(CLASSES)
-    for row in words.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
-        size[row["class"]], seen[row["class"]] = row["n"], row["words"]
+    size, seen = np.zeros(1 << TURNS), np.zeros(1 << TURNS)
+    leaf = F.shiftleft("class", WORD_TURNS) + F.shiftrightunsigned("word", 64 - WORD_TURNS)
+    for row in words.groupBy(leaf.alias("leaf")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+        size[row["leaf"]], seen[row["leaf"]] = row["n"], row["words"]
+    odds = turn_odds(chances, size + seen + 1)
+    weights = train_words(texts.where("train"), text_bytes, grouped, odds)
     used = words.select(F.explode("blocks").alias("block"), "word", "n")
     total, base = int(size.sum()), np.log10(size.sum() + seen.sum() + 1)
     within = np.log10(size + seen + 1)
@@ -223,11 +319,11 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
         out = []
         for batch in texts.to_batches():
             for part in slices(batch, "text", SLICE_BYTES):
-                hashes, classes, contexts, first = _tokens(part.column("text"), grouped)
+                tokens = hashes, classes, _, first = _tokens(part.column("text"), grouped)
                 at = np.searchsorted(names, hashes)
                 count = np.where(names[at] == hashes, n[at], 0)
                 word = np.log10(count + 1.0)
-                sums = [np.add.reduceat(x, first) for x in (np.ones(len(word), np.int64), (count > 0).astype(np.int64), word - base, word - within[classes] + chances[contexts, classes])]
+                sums = [np.add.reduceat(x, first) for x in (np.ones(len(word), np.int64), (count > 0).astype(np.int64), word - base, word - within[leaves(hashes, classes)] + leaf_chances(tokens, odds, weights) / np.log(10))]
                 out.append(pa.table([part.column("id"), sums[0], sums[1], np.full(len(first), total), sums[2], sums[3]], names=fields))
         return pa.concat_tables(out)
 

@@ -339,6 +339,30 @@ def test_base_scores_equal_plain_counts(spark, texts):
         assert r["score"] < 0
 
 
+def test_language_model_learns_the_order_of_words(spark):
+    # Made up: words are swapped for others with the same ending, as often seen.
+    a, b = "red tram old hill", "wed cram bold mill"
+    made = [(i, (a, b)[i % 2]) for i in range(1, 200)] + [(0, f"{a} {b}"), (-1, "red cram old mill wed tram bold hill")]
+    docs = frame(spark, made)
+    got = {r["doc_id"]: r for r in language_model.score_texts(docs, docs["doc_id"] > 0).collect()}
+    assert math.isclose(got[0]["base_score"], got[-1]["base_score"], rel_tol=1e-9)
+    assert got[0]["score"] > got[-1]["score"] + 2
+
+
+def test_language_model_chances_sum_to_one():
+    rng = np.random.default_rng(5)
+    odds = language_model.turn_odds(language_model.class_chances(rng.normal(size=(language_model.BUCKETS, language_model.CLASSES))), rng.uniform(1, 9, 1 << language_model.TURNS))
+    weights = rng.normal(size=(language_model.TURNS, 1 << language_model.WEIGHT_BITS)).astype(np.float32)
+    # Every leaf once as the third word of a text that begins with the same two.
+    leaf = np.arange(1 << language_model.TURNS, dtype=np.uint64)
+    hashes, classes = np.zeros((len(leaf), 3), np.uint64), np.full((len(leaf), 3), 7)
+    hashes[:, 0], hashes[:, 1], hashes[:, 2] = 11, 12, leaf << np.uint64(64 - language_model.WORD_TURNS)
+    classes[:, 2] = leaf >> np.uint64(language_model.WORD_TURNS)
+    tokens = hashes.reshape(-1), classes.reshape(-1), np.full(hashes.size, 7 * language_model.CLASSES + 7), np.arange(0, hashes.size, 3)
+    found = language_model.leaf_chances(tokens, odds, weights).reshape(-1, 3)[:, 2]
+    assert math.isclose(np.exp(found).sum(), 1, rel_tol=1e-4)
+
+
 def test_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     truth = read_table(spark, folder, "documents").select("doc_id", "lang").join(read_table(spark, folder, "labels"), "doc_id", "left")
