@@ -1,11 +1,13 @@
 """Stacked-record framing: hand-written vectors and seeded round trips, for both decoders."""
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stackline.functions.framing import LEGACY, MPAC, Dialect, decode
+from stackline.functions.framing import LEGACY, MPAC, Dialect, decode, decode_batch
 from tests.plain_framing import decode_expr, walk_record
 
 # Made-up stacked lines, several deliberately broken, with the expected decoding.
@@ -103,3 +105,17 @@ def test_decoder_keeping_ids_checks_the_whole_line(spark):
     for (line, status, fields), row in zip(VECTORS, rows):
         assert row["a"]["status"] == status, line
         assert dict(row["a"]["fields"] or {}) == {k: v for k, v in (fields or {}).items() if k == "001"}
+
+
+def test_decoding_memory_is_that_of_a_slice():
+    line = _encode([(f"{i:03}", "x") for i in range(30)], MPAC)
+    peaks = []
+    for n in (2_000, 16_000):
+        lines = pa.array([line] * n)
+        kinds = pa.table({k: [v] * n for k, v in vars(MPAC).items()})
+        tracemalloc.start()
+        found = decode_batch(lines, kinds)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert len(found) == n and found[n - 1].as_py() == found[0].as_py()
+    assert peaks[1] < 2 * peaks[0]
