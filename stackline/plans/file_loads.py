@@ -12,6 +12,7 @@ from stackline.operators.conform import enforce_not_null, source_text
 from stackline.plans.generic import load_with_spec
 from stackline.plans.sections import current_sections
 from stackline.plans.warehouse import append_parquet, write_quarantine
+from stackline.session import small_files_together
 from stackline.sources.specs import TableSpec, read_spec, spec_text
 
 
@@ -40,9 +41,10 @@ def load_files(
     values = {name: F.lit(value) for name, value in (params or {}).items()}
     judged = load_with_spec(lines, table, params=values, strict=not fail_on_null, optional=True)
     accepted = judged.where(F.col("reject").isNull()).drop("file_path", "reject", "reject_detail")
-    append_parquet(enforce_not_null(accepted, table.columns) if fail_on_null else accepted, output)
-    if quarantine:
-        write_quarantine(judged.where(F.col("reject").isNotNull()).select("file_path", "reject"), quarantine)
+    with small_files_together(spark):
+        append_parquet(enforce_not_null(accepted, table.columns) if fail_on_null else accepted, output)
+        if quarantine:
+            write_quarantine(judged.where(F.col("reject").isNotNull()).select("file_path", "reject"), quarantine)
 
 
 def repeated_keys(decoded: DataFrame, spec: TableSpec, params: dict[str, Column]) -> DataFrame:

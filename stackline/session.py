@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +39,23 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def small_files_together(spark: SparkSession) -> Iterator[None]:
+    """Let the jobs run inside read many small files in one task.
+
+    Spark counts each file as 4 MB more than it has, so a task gets a few dozen at most, and a folder of many
+    small files takes longer to start its tasks than to read.  Here a file counts 64 KB more.  Large files are
+    split as ever, and the session's own setting is back afterwards.
+    """
+    name = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "64k")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def build_session(app_name: str = "stackline", master: str | None = None) -> SparkSession:
     builder = (
         SparkSession.builder.appName(app_name)

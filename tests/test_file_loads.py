@@ -51,6 +51,23 @@ def test_a_load_can_stop_at_a_missing_value(spark, tmp_path):
         load_files(spark, STACKED, str(tmp_path / "in"), str(tmp_path / "out"), {"year": 2001}, fail_on_null=True)
 
 
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
+    for i in range(400):
+        _write(tmp_path / "in", f"{i}.mpac", [_record(_001=f"p{i}", _002=str(i))])
+    context, cost = spark.sparkContext, spark.conf.get("spark.sql.files.openCostInBytes")
+    context.setJobGroup("small files", "a load of many small files")
+    try:
+        load_files(spark, STACKED, str(tmp_path / "in"), str(tmp_path / "out"), {"year": 2001})
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("small files") for s in tracker.getJobInfo(job).stageIds}
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert tasks and max(tasks) <= context.defaultParallelism + 1
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == cost
+    assert sorted(r["goals"] for r in spark.read.parquet(str(tmp_path / "out")).collect()) == list(range(400))
+
+
 def test_delimited_files_with_a_header(spark, tmp_path):
     spec = [{"name": "town", "dt": "string", "nullable": "True", "param": "town"},
             {"name": "lat", "dt": "double", "nullable": "True", "pos": 0}, {"name": "what", "dt": "string", "nullable": "True", "pos": 1}]
