Shuffle lines once per merge in latest_delivery_merge

Symptom: latest_delivery_merge moved many times its input between tasks.
Evidence: on 0.03 GB it wrote 727 MB and read 813 MB of shuffle data. Every merge shuffled its lines for the newest delivery, again for the deliveries held, and again only to size the files; the read after compaction resolved deliveries once more.
Fix: the held deliveries are joined to the list of files, not to the lines. Lines that come from a join are written as they are. A store with one commit is read without a join, as it holds one delivery of each file.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 754 -> 742 s, shuffle 8.96 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 2.18 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 487 -> 588 MB; at 6 GB of input CPU 3143 -> 1840 s, shuffle 48.86 -> 23.40 GB, spill 0.00 -> 0.00 GB, read 17.32 -> 11.77 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 891 -> 607 s, shuffle 8.96 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 2.18 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 487 -> 588 MB.

@@ -43,7 +43,7 @@ def delivery_inventory(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def merge_deliveries(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+def merge_deliveries(current: DataFrame | None, batch: DataFrame, held: DataFrame | None = None) -> DataFrame:
     """Apply a batch of deliveries to a table of current lines, as an upsert keyed by file and line.
 
     For every file the batch touches, its newest delivery (newer than the
@@ -51,10 +51,15 @@ def merge_deliveries(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     replaced and line numbers it lacks are deleted.  Exact repeats change
     nothing, and a batch delivery older than the stored one is ignored.
     Files the batch does not touch keep their lines.
+
+    With ``held`` (``table_name, file_path, held``, one row per file), only deliveries newer than the held ones
+    are returned.  They are left out of the list of newest deliveries, so the lines go through one join only.
     """
     key = ["table_name", "file_path"]
     candidates = batch if current is None else batch.unionByName(current)
     newest = candidates.groupBy(*key).agg(F.max("file_mtime").alias("file_mtime"))
+    if held is not None:
+        newest = newest.join(held, key, "left").where(F.col("held").isNull() | (F.col("file_mtime") > F.col("held"))).drop("held")
     return distinct_lines(candidates.join(newest, [*key, "file_mtime"], "left_semi"))
 
 
@@ -82,22 +87,18 @@ class CurrentLinesStore:
         stored = self._stored()
         if stored is None:
             raise RuntimeError("the store is empty")
-        return merge_deliveries(None, stored)
+        # A commit holds one delivery of a file at most, and each of its lines once.
+        return stored if self._tables.depth() == 1 else merge_deliveries(None, stored)
 
     def merge(self, batch: DataFrame) -> int:
         """Upsert a batch of deliveries; returns the committed version."""
-        incoming = merge_deliveries(None, batch)
         stored = self._stored()
-        if stored is not None:
-            held = stored.groupBy(*self.KEY).agg(F.max("file_mtime").alias("_held"))
-            incoming = incoming.join(held, self.KEY, "left").where(
-                F.col("_held").isNull() | (F.col("file_mtime") > F.col("_held"))
-            ).drop("_held")
-        return self._tables.commit({"lines": incoming})
+        held = None if stored is None else stored.groupBy(*self.KEY).agg(F.max("file_mtime").alias("held"))
+        return self._tables.commit({"lines": merge_deliveries(None, batch, held)}, shuffled=True)
 
     def compact(self) -> int:
         """Write the current lines as a new base; superseded lines are left behind."""
-        return self._tables.commit({"lines": self.current()}, base=True)
+        return self._tables.commit({"lines": self.current()}, base=True, shuffled=self._tables.depth() > 1)
 
 
 def latest_delivery_merge(spark: SparkSession, folder: str) -> DataFrame:

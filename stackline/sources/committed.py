@@ -50,16 +50,18 @@ class CommittedTables:
         versions = F.create_map(*(F.lit(x) for c in commits for x in (c["part"], c["version"])))
         return rows.withColumn("version", versions[F.col("part")]).drop("part")
 
-    def commit(self, tables: dict[str, DataFrame], base: bool = False, partition_by: list[str] | None = None) -> int:
+    def commit(self, tables: dict[str, DataFrame], base: bool = False, partition_by: list[str] | None = None, shuffled: bool = False) -> int:
         """Add rows to all ``tables`` at once.  With ``base``, they replace everything that was committed before.
 
-        Each table is partitioned by those columns of ``partition_by`` that it has.
+        Each table is partitioned by those columns of ``partition_by`` that it has.  Rows are shuffled once more to size
+        the files, unless they are ``shuffled``: they come from a join or grouping, whose tasks AQE has sized already.
         """
         version = max((c["version"] for c in self._commits()), default=0) + 1
         part = f"p{uuid.uuid4().hex}"
         for name, rows in tables.items():
             by = [c for c in partition_by or [] if c in rows.columns]
-            rows.hint("rebalance", *by).write.partitionBy(*by).parquet(f"{self.root}/{name}/part={part}")
+            sized = rows if shuffled else rows.hint("rebalance", *by)
+            sized.write.partitionBy(*by).parquet(f"{self.root}/{name}/part={part}")
         schemas = json.dumps({name: rows.schema.jsonValue() for name, rows in tables.items()})
         listed = self.spark.createDataFrame([(version, part, base, schemas)], self._LIST)
         listed.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")

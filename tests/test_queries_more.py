@@ -147,6 +147,40 @@ def test_current_lines_store_upserts_and_compacts(spark, odd):
     assert sorted(map(tuple, got.select(*lines.columns).collect())) == want
 
 
+def test_current_lines_are_shuffled_for_one_join_only(spark, tmp_path, monkeypatch):
+    from datetime import datetime
+
+    from stackline.sources.committed import CommittedTables
+
+    days = [None, *(datetime(2020, 1, d) for d in (1, 2, 3))]
+    schema = "table_name string, file_path string, file_mtime timestamp_ntz, line_no int, value string"
+    line = lambda path, day, no, value: ("t", path, days[day], no, value)
+    # Made-up deliveries, some with repeated lines or without a path, time, number or text.
+    first = [line("a", 1, 1, "old"), line("a", 1, 2, "old"), line("b", 2, 1, "b"), line("b", 2, 1, "b"), line("c", 1, None, None), line("c", 1, None, None)]
+    second = [line("a", 2, 1, "new"), line("a", 3, 1, "newest"), line("a", 3, 1, "newest"), line("b", 1, 1, "late"), line("b", 2, 2, "same time"),
+              line("d", 0, 1, "no time"), line(None, 1, 1, "no path")]
+    written, commit = [], CommittedTables.commit
+
+    def spied(tables, rows, base=False, **options):
+        written.append(rows["lines"])
+        return commit(tables, rows, base, **options)
+
+    monkeypatch.setattr(CommittedTables, "commit", spied)
+    store = deliveries.CurrentLinesStore(spark, str(tmp_path / "lines"))
+    for batch in (first, second, []):
+        store.merge(spark.createDataFrame(batch, schema))
+    want = {line("a", 3, 1, "newest"), line("b", 2, 1, "b"), line("c", 1, None, None)}
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    for compacted in (False, True):
+        got = [tuple(r) for r in store.current().collect()]
+        assert len(got) == len(want) and set(got) == want
+        if not compacted:
+            store.compact()
+    assert "Join" not in plan(store.current()) and "Aggregate" not in plan(store.current())
+    # The join with the held deliveries is on the list of files, below the one that picks the lines.
+    assert plan(written[1]).index("Join LeftSemi") < plan(written[1]).index("Join LeftOuter")
+
+
 def test_every_spec_of_the_table_is_loaded(spark, data_root):
     from stackline.plans.generic import generic_spec_ingest
     from stackline.sources.tables import read_table
