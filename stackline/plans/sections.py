Stage section text, not decoded fields, in section_warehouse_job

Symptom: section_warehouse_job moved many times its input between tasks.
Evidence: on 0.03 GB it shuffled 258 MB. 104 MB of that were decoded field maps, moved only to write them by section; the summary joined every table with the list of newest deliveries although there had been one load.
Fix: the lines are staged by section as text, straight from the join that picks the newest delivery, with one open file for each section in place of a sort. Each section then decodes its own lines. A warehouse with one commit is read without a join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1030 -> 804 s, shuffle 2.56 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.80 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 588 -> 588 MB; at 6 GB of input CPU 4650 -> 3380 s, shuffle 15.44 -> 9.00 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 4.86 GB, longest task 100 -> 76 s, peak JVM execution memory of a task 789 -> 487 MB; with hot keys, at 1 GB of input CPU 1083 -> 1098 s, shuffle 2.56 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.80 GB, longest task 26 -> 31 s, peak JVM execution memory of a task 588 -> 588 MB.

@@ -151,11 +151,11 @@ class SectionWarehouse:
         if held is not None:
             held = held.withColumnRenamed("file_mtime", "held")
             lines = lines.join(held, "file_path", "left").where(F.col("held").isNull() | (F.col("file_mtime") > F.col("held"))).drop("held")
-        # Lines are decoded once, and each section reads only its own.
-        framed = stage_by(lines.sparkSession, with_frame(lines).drop("value"), "section", new_work_dir(lines.sparkSession, "framed_sections"))
-        tables = {"files": framed.select("file_path", "file_mtime").distinct()}
+        # Each section reads and decodes only its own lines.  Their text is far smaller than their decoded fields.
+        staged = stage_by(lines.sparkSession, lines, "section", new_work_dir(lines.sparkSession, "section_lines"), len(SECTIONS))
+        tables = {"files": staged.select("file_path", "file_mtime").distinct()}
         for section in SECTIONS:
-            own = framed.where(F.col("section") == section).withColumn("fields", F.col("frame.fields"))
+            own = with_frame(staged.where(F.col("section") == section)).withColumn("fields", F.col("frame.fields"))
             tables[section] = judged_section(own, self._layouts[section]).withColumn("refused", F.col("reject").isNotNull())
         self._tables.commit(tables, partition_by=["refused", "season"])
         if self._tables.depth() > self._most_loads:
@@ -175,7 +175,9 @@ class SectionWarehouse:
         return None if files is None else files.groupBy("file_path").agg(F.max("file_mtime").alias("file_mtime"))
 
     def _current(self, section: str) -> DataFrame:
-        return self._tables.read(section).drop("version").join(self._newest(), ["file_path", "file_mtime"], "left_semi")
+        rows = self._tables.read(section).drop("version")
+        # A load adds one delivery of a file at most, so a single one has nothing to replace.
+        return rows if self._tables.depth() == 1 else rows.join(self._newest(), ["file_path", "file_mtime"], "left_semi")
 
     def read(self, section: str) -> DataFrame:
         """The accepted rows of a section."""

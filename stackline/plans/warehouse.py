@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stackline.functions.values import spark_type
+from stackline.session import files_open_together
 from stackline.sources.specs import TableSpec
 
 
@@ -23,13 +24,20 @@ def rebalanced(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return df.hint("rebalance", *(columns or []))
 
 
-def stage_by(spark: SparkSession, df: DataFrame, column: str, path: str) -> DataFrame:
+def stage_by(spark: SparkSession, df: DataFrame, column: str, path: str, values: int | None = None) -> DataFrame:
     """Write ``df`` once under ``path`` partitioned by ``column`` and read it back.
 
     Later per-value slices of the result read only their own partition, and
     the written table cuts the lineage of whatever produced ``df``.
+
+    Rows that come from a join or grouping need no further shuffle where ``column`` has a handful of ``values``,
+    however many rows there are: each task then writes a file for each value, all of them open at once.
     """
-    rebalanced(df, [column]).write.mode("overwrite").partitionBy(column).parquet(path)
+    if values is None:
+        rebalanced(df, [column]).write.mode("overwrite").partitionBy(column).parquet(path)
+    else:
+        with files_open_together(spark, values):
+            df.write.mode("overwrite").partitionBy(column).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

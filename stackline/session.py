@@ -56,6 +56,22 @@ def small_files_together(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+@contextmanager
+def files_open_together(spark: SparkSession, most: int) -> Iterator[None]:
+    """Let the partitioned writes inside keep up to ``most`` files open in a task.
+
+    Otherwise a task sorts all its rows by partition first, to write one file after the other, and needs the
+    memory for it.  The session's own setting is back afterwards.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(most))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def build_session(app_name: str = "stackline", master: str | None = None) -> SparkSession:
     builder = (
         SparkSession.builder.appName(app_name)

@@ -1,11 +1,13 @@
 """The section warehouse against plain Python, loaded at once and delivery by delivery."""
 
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from stackline.plans.sections import SectionWarehouse, section_table_columns, section_warehouse_job
+from stackline.sources.committed import CommittedTables
 from stackline.sources.tables import read_table
 from tests import brute
 
@@ -31,6 +33,28 @@ def test_all_sections_loaded_at_once(spark, odd):
     assert {(r[0], r[1]): (r[2], r[3]) for r in section_warehouse_job(spark, odd).collect()} == want
 
 
+def test_one_load_decodes_lines_once_and_reads_without_a_join(spark, odd, tmp_path, monkeypatch):
+    early, late = datetime(2020, 1, 1), datetime(2020, 1, 2)
+    goalies, roster = "nhl/AAA-2001-all_goalies.mpac", "nhl/AAA-2001-all_roster.mpac"
+    # Made-up lines: repeated and replaced ones, and some without a path, time, number or text.
+    lines = [(goalies, early, 1, "old"), (goalies, late, 1, "001{0001}a$"), (goalies, late, 1, "001{0001}a$"), (goalies, late, None, "broken"), (goalies, None, 2, "no time"),
+             (roster, early, 1, None), (roster, early, 1, None), (None, late, 1, "no path")]
+    written, commit = {}, CommittedTables.commit
+
+    def spied(tables, rows, base=False, **options):
+        written.update(rows)
+        return commit(tables, rows, base, **options)
+
+    monkeypatch.setattr(CommittedTables, "commit", spied)
+    warehouse = SectionWarehouse(spark, str(tmp_path / "w"), section_table_columns(spark, odd))
+    warehouse.load(spark.createDataFrame(lines, "file_path string, file_mtime timestamp_ntz, line_no int, value string"))
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan(warehouse.summary())
+    assert plan(written["all_goalies"]).count("ArrowEvalPython") == 1
+    assert {(r[0], r[1]): r[2] + r[3] for r in warehouse.summary().collect()} == {("all_goalies", 2001): 2, ("all_roster", 2001): 1}
+    assert {(r["file_path"], r["line_no"], r["file_mtime"]) for r in warehouse.quarantine().collect()} >= {(goalies, None, late), (roster, 1, early)}
+
+
 def test_later_deliveries_replace_a_files_rows(spark, odd, tmp_path):
     layouts = section_table_columns(spark, odd)
     rows, _ = _judged(odd, layouts)
