Rule out most vector pairs with one comparison in op2_near_vectors

Symptom: op2_near_vectors used most of its CPU time in Python, in the tiles that compare all pairs.
Evidence: on 0.02 GB Python took 564 seconds a GB. In a tile of 4,096 by 4,096 vectors with 64 components the 8-bit product took about 0.1 s and the whole comparison 0.3 s: the error bound of every pair was worked out in double precision.
Fix: each row has one limit, from the largest rounding error of the other block, and pairs meet it in 32 bits. Only rows and columns with a pair above it go on to the bound of each pair, and then to double precision as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 280 -> 311 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 7375 -> 3551 s, shuffle 53.13 -> 53.13 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 373 -> 359 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 0.6 GB of input CPU 344 -> 247 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -35,15 +35,23 @@ def quantise(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def linked(left: np.ndarray, right: np.ndarray, least: float) -> np.ndarray:
     """Which rows of length 1 have a cosine of at least ``least``, as a matrix."""
     (a, step_a, off_a), (b, step_b, off_b) = quantise(left), quantise(right)
+    # |cosine - product| <= off_a * |rounded b| + off_b, and |rounded b| <= 1 + off_b.  With the largest off_b, each row
+    # of a has one limit, which rules out most pairs; the others meet their own bound.  The 1e-6 also covers the rounding
+    # of steps and limits to 32 bits.
+    off = off_b.max(initial=0)
+    limit = (least - 1e-6 - off_a * (1 + off) - off) / step_a
     # 32-bit floats hold the sums of products exactly: 127 * 127 * 1,000 components stay below 2 ** 24.
-    b = b.astype(np.float32).T if b.shape[1] <= 1_000 else b.astype(np.float64).T
+    kind = np.float32 if b.shape[1] <= 1_000 else np.float64
+    b, step_b, limit = b.astype(kind).T, step_b.astype(kind), limit.astype(kind)
     out = np.zeros((len(left), len(right)), bool)
     for i in range(0, len(left), 512):
         rows = slice(i, i + 512)
-        product = (a[rows].astype(b.dtype) @ b) * step_b
-        # |cosine - product| <= off_a * |rounded b| + off_b, and |rounded b| <= 1 + off_b
-        possible = product * step_a[rows, None] + off_a[rows, None] * (1 + off_b) + off_b >= least - 1e-6
+        product = a[rows].astype(kind) @ b
+        product *= step_b
+        possible = product >= limit[rows, None]
         p, q = np.flatnonzero(possible.any(axis=1)), np.flatnonzero(possible.any(axis=0))
+        possible = product[np.ix_(p, q)] * step_a[i + p, None] + off_a[i + p, None] * (1 + off_b[q]) + off_b[q] >= least - 1e-6
+        p, q = p[possible.any(axis=1)], q[possible.any(axis=0)]
         if len(p):
             out[np.ix_(i + p, q)] = left[i + p] @ right[q].T >= least
     return out

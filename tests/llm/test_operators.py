@@ -289,6 +289,22 @@ def test_vectors_equal_all_pairs(spark):
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == expected
 
 
+@pytest.mark.parametrize("size", [24, 1_100])
+def test_tiles_equal_double_precision(size):
+    rng = np.random.default_rng(3)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    left = unit(rng.normal(size=(700, size)))
+    # Cosines right at the threshold, equal vectors, single components, and one vector with a large rounding error.
+    side = rng.normal(size=(200, size))
+    side = unit(side - (side * left[:200]).sum(axis=1, keepdims=True) * left[:200])
+    edge = 0.95 + rng.choice([-1e-9, 1e-9], (200, 1))
+    rough = np.full((1, size), 0.5 / 127)
+    rough[0, 0] = 1
+    right = np.concatenate([edge * left[:200] + np.sqrt(1 - edge**2) * side, left[200:300], np.eye(size)[:20], unit(rough)])
+    assert (near_vectors.linked(left, right, 0.95) == (left @ right.T >= 0.95)).all()
+    assert near_vectors.linked(left, right[:0], 0.95).shape == (700, 0)
+
+
 def test_license_blocks_equal_all_runs_of_words(spark):
     notices = (("a", "one two three four five six seven eight nine ten"), ("b", "two four six, two eight"), ("c", "Ten nine"))
     join = licenses.NoticeJoin(notices=notices, phrases=(), containment=0.75)
